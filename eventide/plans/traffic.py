@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import event_time
 from eventide.operators.joins import interval_join
-from eventide.operators.scan import TS_CHUNK_SECONDS, running
+from eventide.operators.patterns import first_later
 from eventide.operators.windows import per_window_rank, sliding_counts, tumbling
 from eventide.sources.tables import read_table
 
@@ -93,21 +93,6 @@ def view_buy_interval_join(spark: SparkSession, data_dir: str, lower_s: int = 0,
                         event_time("buy_ts").alias("buy_ts"), "view_seq", "buy_seq")
 
 
-def first_later(df: DataFrame, keys: list[str], is_start: F.Column, is_end: F.Column,
-                payload: dict[str, F.Column]) -> DataFrame:
-    """For each row, the first ``is_end`` row after it in ``(ts, seq)`` order.
-
-    A suffix minimum of ``struct(ts, seq, payload)`` over later end rows,
-    computed as a chunked scan. Returns the start rows with a ``_next``
-    struct (null when no end row follows).
-    """
-    packed = F.when(is_end, F.struct(F.col("ts").alias("ts"), F.col("seq").alias("seq"),
-                                      *[v.alias(k) for k, v in payload.items()]))
-    scanned = running(df, keys, ["ts", "seq"], F.floor(F.col("ts") / F.lit(TS_CHUNK_SECONDS)),
-                      {"_next": ("min", packed)}, exclusive=True, reverse=True)
-    return scanned.filter(is_start)
-
-
 def cart_to_buy_pattern(spark: SparkSession, data_dir: str, within_s: int = 86400) -> DataFrame:
     """Every add-to-cart with the first later purchase of the same item by
     the same user: ``matched`` when it comes less than ``within_s`` later,
