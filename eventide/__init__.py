@@ -22,3 +22,11 @@ Sub-packages:
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming", "sinks"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python tasks (pandas maps, table functions, stateful processors) get the
+# package's functions by value, so executors need no separate install.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
