@@ -36,7 +36,7 @@ def tag_access_log(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     reason = (F.when(~enough, F.lit("too_few_fields"))
               .when(ts.isNull(), F.lit("bad_time")))
     return lines.select(
-        "seq", "line",
+        *lines.columns,
         F.when(enough, f.getItem(0)).alias("ip"),
         F.when(enough, f.getItem(1)).alias("user_id"),
         F.when(enough, ts).alias("ts"),
