@@ -143,7 +143,8 @@ def sensor_rich_map(spark: SparkSession, data_dir: str, suffix: str = "temperatu
     return df.mapInPandas(lambda it: udfs.rich_map(it, suffix), "seq long, value string")
 
 
-def reading_text(df: DataFrame) -> F.Column:
+def reading_text() -> F.Column:
+    """``SensorReading(id,ts,temperature)`` text of a reading."""
     return F.concat(F.lit("SensorReading("), F.col("id"), F.lit(","), F.col("ts").cast("string"),
                     F.lit(","), shortest_double_text(F.col("temperature")), F.lit(")"))
 
