@@ -17,31 +17,24 @@ from pyspark.sql import functions as F
 
 # Java's String.hashCode over UTF-16 code units, then h * factor - 10000,
 # both wrapping at 32 bits. Each code unit is four hex digits of the
-# UTF-16BE encoding; the sum is kept in [0, 2^32) and mapped to a signed
-# 32-bit value at the end.
-_HASH_BODY = """
-  CAST(
-    pmod(
-      (CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END) * factor - 10000,
-      4294967296) - CASE WHEN pmod(
-      (CASE WHEN h >= 2147483648 THEN h - 4294967296 ELSE h END) * factor - 10000,
-      4294967296) >= 2147483648 THEN 4294967296 ELSE 0 END
-  AS INT)
-"""
-
+# UTF-16BE encoding; the running value is kept in [0, 2^32) and mapped to
+# a signed 32-bit value at the end.
 _UNITS_HASH = """
-  CASE WHEN length(s) = 0 THEN CAST(0 AS BIGINT) ELSE
-    aggregate(sequence(0, length(hex(encode(s, 'UTF-16BE'))) DIV 4 - 1), CAST(0 AS BIGINT),
-              (acc, i) -> pmod(acc * 31 + CAST(conv(substr(hex(encode(s, 'UTF-16BE')), i * 4 + 1, 4),
+  CASE WHEN length({s}) = 0 THEN CAST(0 AS BIGINT) ELSE
+    aggregate(sequence(0, length(hex(encode({s}, 'UTF-16BE'))) DIV 4 - 1), CAST(0 AS BIGINT),
+              (acc, i) -> pmod(acc * 31 + CAST(conv(substr(hex(encode({s}, 'UTF-16BE')), i * 4 + 1, 4),
                                                      16, 10) AS BIGINT), 4294967296))
   END
 """
 
+_SIGNED = "(CASE WHEN ({x}) >= 2147483648 THEN ({x}) - 4294967296 ELSE ({x}) END)"
+
 
 def hash_code_sql(arg: str, factor: str) -> str:
     """SQL text of the hash of string ``arg`` scaled by ``factor``."""
-    units = _UNITS_HASH.replace("s,", f"{arg},").replace("(s)", f"({arg})")
-    return _HASH_BODY.replace("h ", f"({units}) ").replace("factor", f"CAST({factor} AS BIGINT)")
+    h = _SIGNED.format(x=_UNITS_HASH.format(s=arg))
+    scaled = f"pmod({h} * CAST({factor} AS BIGINT) - 10000, 4294967296)"
+    return f"CAST({_SIGNED.format(x=scaled)} AS INT)"
 
 
 def hash_code(col: str, factor: int = 23) -> Column:

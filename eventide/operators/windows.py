@@ -61,11 +61,6 @@ def sliding_counts(df: DataFrame, ts: str, size_s: int, slide_s: int,
             .select(F.col("_w.end").alias(end_name), *keys, count_name))
 
 
-def count_window_groups(rank: Column, size: int) -> Column:
-    """1-based number of the count window holding the rank-th row."""
-    return F.floor((rank - 1) / F.lit(size)) + 1
-
-
 def sessionize(df: DataFrame, keys: Sequence[str], ts: str, seq: str, gap_s: int,
                bucket_s: int | None = None) -> DataFrame:
     """Number the sessions of each key (gaps and islands).

@@ -93,7 +93,7 @@ def top_ads_hourly(spark: SparkSession, data_dir: str, n: int = 3,
     return ranked.select("window_end", F.col("rank").cast("int"), "ad_id", "clicks")
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Independent SQL statement of each result (DuckDB dialect) over views named after the tables.
 AD_CLICK_COUNTS_SQL = """
 SELECT make_timestamp((ts // 5 + k) * 5 * 1000000) AS window_end, user_id, ad_id, count(*) AS clicks
 FROM ad_clicks, range(1, 121) AS t(k) GROUP BY 1, 2, 3

@@ -77,7 +77,7 @@ def login_fail_strict_next(spark: SparkSession, data_dir: str, within_s: int = 3
                        event_time("prev_ts").alias("first_ts"), event_time("ts").alias("second_ts"))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Independent SQL statement of each result (DuckDB dialect) over views named after the tables.
 LOGIN_FAIL_ALERT_SQL = """
 WITH f AS (
   SELECT user_id, ts, seq, row_number() OVER (PARTITION BY user_id ORDER BY ts, seq) AS rn,

@@ -113,7 +113,7 @@ def reconciliation_exceptions(spark: SparkSession, data_dir: str, lower_s: int =
     return lone_pays.unionByName(lone_recs)
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Independent SQL statement of each result (DuckDB dialect) over views named after the tables.
 ORDER_TIMEOUT_SQL = """
 WITH o AS (
   SELECT order_id, min(ts) FILTER (WHERE event_type = 'create') AS c,

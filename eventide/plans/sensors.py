@@ -304,7 +304,7 @@ def parse_sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                   SENSOR_LINE_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Independent SQL statement of each result (DuckDB dialect) over views named after the tables.
 _SR = "sensor_readings"
 _KNOWN_PREFIXED = f"SELECT * FROM {_SR} WHERE temperature IS NOT NULL AND starts_with(id, 'sensor_1')"
 

@@ -110,7 +110,7 @@ def cart_to_buy_pattern(spark: SparkSession, data_dir: str, within_s: int = 8640
         F.when(ok, F.lit("matched")).otherwise(F.lit("timeout")).alias("status"))
 
 
-# Reference SQL (DuckDB dialect) for the analyses above, over views named
+# Independent SQL statement of each result (DuckDB dialect) for the analyses above, over views named
 # after the tables. Used by the tests as an independent statement of each
 # result.
 PAGE_VIEWS_HOURLY_SQL = """

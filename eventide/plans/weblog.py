@@ -49,7 +49,7 @@ def page_unique_ips_hourly(spark: SparkSession, data_dir: str, size_s: int = HOU
         F.count(F.lit(1)).alias("views"), F.count_distinct("ip").alias("unique_ips")])
 
 
-# Reference SQL (DuckDB dialect). The parse keeps lines with at least seven
+# Independent SQL statement of each result (DuckDB dialect). The parse keeps lines with at least seven
 # space-separated fields whose field 3 is a valid dd/MM/yyyy:HH:mm:ss time.
 _PARSED_LOG_SQL = """
   SELECT seq, f[1] AS ip, f[2] AS user_id, t AS ts, f[6] AS method, f[7] AS url

@@ -46,7 +46,7 @@ def word_count_running_nonempty(spark: SparkSession, data_dir: str) -> DataFrame
     return word_count_running(spark, data_dir, skip_empty=True)
 
 
-# Reference SQL (DuckDB dialect). DuckDB's string_split keeps trailing empty
+# Independent SQL statement of each result (DuckDB dialect). DuckDB's string_split keeps trailing empty
 # parts, so they are trimmed from the line first.
 _TOKENS_SQL = """
   SELECT seq, u.pos::INTEGER AS pos, u.word

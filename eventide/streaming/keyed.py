@@ -101,6 +101,6 @@ def payment_reconciliation_stream(spark: SparkSession, data_dir: str, lower_s: i
     return spark.read.parquet(out)
 
 
-# Reference SQL (DuckDB dialect): the final documents equal the per-id row
+# Independent SQL statement of each result (DuckDB dialect): the final documents equal the per-id row
 # counts of the readings.
 SENSOR_COUNT_DOCUMENTS_SQL = "SELECT id, count(*) AS count FROM sensor_readings GROUP BY id"

@@ -80,7 +80,7 @@ def duck_rows(sql, data_dir, tables=TABLES):
 
 def assert_same(df, sql, data_dir):
     got, want = rows_of(df), duck_rows(sql, data_dir)
-    assert sum(want.values()) > 0, "reference result is empty"
+    assert sum(want.values()) > 0, "SQL result is empty"
     missing = want - got
     extra = got - want
     assert not missing and not extra, (

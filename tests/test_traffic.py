@@ -15,7 +15,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_sql_statement(spark, sf001, name, sql):
     assert_same(getattr(traffic, name)(spark, sf001), sql, sf001)
 
 
