@@ -35,3 +35,17 @@ def words_of(text: str | None) -> list[bytes]:
     wanted here; other letters and Unicode spaces stay as they are.
     """
     return text.encode().lower().split() if text else []
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, most: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of up to ``most`` labelled documents for training.
+
+    ``held_out`` is a condition on ``doc_id`` that excludes documents.
+    The choice is by a hash of the id, the same in every run. An id with
+    both labels counts as 1. ``most`` bounds what is sent to every task.
+    """
+    chosen = (labels.where(~held_out & F.col(label).isNotNull())
+              .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("int").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
+        .join(F.broadcast(chosen), "doc_id")
