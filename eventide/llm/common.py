@@ -37,15 +37,24 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode().lower().split() if text else []
 
 
+def hashed_sample(rows: DataFrame, key: str, most: int, count: int) -> DataFrame:
+    """About ``most`` of ``count`` rows, chosen by a hash of ``key``; all of them if there are no more.
+
+    Each row is judged by itself, so nothing is sorted or gathered, and
+    every run chooses the same rows.
+    """
+    return rows if count <= most else rows.where(F.pmod(F.xxhash64(key), F.lit(count)) < most)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, most: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of up to ``most`` labelled documents for training.
+    """``doc_id``, ``text`` and ``label`` of about ``most`` labelled documents for training.
 
-    ``held_out`` is a condition on ``doc_id`` that excludes documents.
-    The choice is by a hash of the id, the same in every run. An id with
-    both labels counts as 1. ``most`` bounds what is sent to every task.
+    ``held_out`` is a condition on ``doc_id`` that excludes documents. An
+    id with both labels counts as 1. ``most`` bounds what is sent to every
+    task.
     """
-    chosen = (labels.where(~held_out & F.col(label).isNotNull())
-              .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    known = (labels.where(~held_out & F.col(label).isNotNull())
+             .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("int").alias("label")))
+    chosen = hashed_sample(known, "doc_id", most, known.count())
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
         .join(F.broadcast(chosen), "doc_id")

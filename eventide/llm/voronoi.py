@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventide.llm.common import corpus_table
+from eventide.llm.common import corpus_table, hashed_sample
 from eventide.llm.vectors import (QUERY_ROWS, TILE_DATA, TILE_QUERIES, best_of_each, block_of, blocks,
                                   data_blocks, every_block, matrix, usable_vectors)
 
-# Vectors that the space is cut by. They and the summaries of their cells are all that the driver gets.
+# About how many vectors the space is cut by. They and the summaries of their cells are all that the driver gets.
 PIVOTS = 128
 LEVELS = 256
 
@@ -134,7 +134,7 @@ def _by_cells(vectors: DataFrame, is_query: Column, k: int, pivots: int) -> Data
     """Candidates of each query among vectors of one length."""
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     rows, longest = vectors.agg(F.count(F.lit(1)), F.max(square)).first()
-    chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("vector").collect()
+    chosen = hashed_sample(vectors, "vec_id", pivots, rows).select("vector").collect() or vectors.select("vector").take(1)
     cells = Cells(np.unique(np.array([row.vector for row in chosen]), axis=0), longest)
 
     def placed(queries: bool):
