@@ -188,6 +188,24 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(vocabulary: DataFrame, most: int) -> dict[bytes, int]:
+    """At most ``most`` words with their counts, the most frequent first.
+
+    The count from which a word belongs to them is read off a short
+    histogram, so only the chosen words reach the driver. Words about as
+    frequent as the last one go in or stay out together.
+    """
+    band = F.floor(F.log2("n") * 32).cast("int")
+    room, least = most, None
+    for row in vocabulary.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.band
+    chosen = vocabulary.where(band >= least).collect() if least is not None else []
+    return {bytes(word): n for word, n in sorted(chosen, key=lambda row: (-row.n, row.word))}
+
+
 def class_totals(vocabulary: DataFrame, frequent: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Tokens and distinct words of each class."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,8 +301,7 @@ def text_scores(docs: DataFrame, held_out: Column, states: int = STATES, iterati
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), held_out.alias("held_out"))
     vocabulary = word_counts(docs.where("NOT held_out")).checkpoint()
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = {bytes(word): n for word, n in
-                vocabulary.orderBy(F.desc("n"), "word").limit(carried_words).collect()}
+    frequent = most_frequent(vocabulary, carried_words)
     # The end of texts has its own class already.
     names = {b"": frequent.pop(b"")} if b"" in frequent else {}
     class_tokens, class_words = class_totals(vocabulary, list(frequent))
