@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 # a signed 32-bit value at the end.
 _UNITS_HASH = """
   CASE WHEN length({s}) = 0 THEN CAST(0 AS BIGINT) ELSE
-    aggregate(sequence(0, length(hex(encode({s}, 'UTF-16BE'))) DIV 4 - 1), CAST(0 AS BIGINT),
-              (acc, i) -> pmod(acc * 31 + CAST(conv(substr(hex(encode({s}, 'UTF-16BE')), i * 4 + 1, 4),
-                                                     16, 10) AS BIGINT), 4294967296))
+    aggregate(regexp_extract_all(hex(encode({s}, 'UTF-16BE')), '[0-9A-F]{{4}}', 0), CAST(0 AS BIGINT),
+              (acc, unit) -> pmod(acc * 31 + CAST(conv(unit, 16, 10) AS BIGINT), 4294967296))
   END
 """
 

@@ -15,20 +15,20 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     ``left_ts + lower_s <= right_ts <= left_ts + upper_s`` (both inclusive).
 
     Both time columns are epoch seconds. The band is turned into an
-    equi-join key: the right side is cut into time buckets of
-    ``bucket_s`` seconds (default: the band width) and each left row is
+    equi-join key: the left side is cut into time buckets of
+    ``bucket_s`` seconds (default: the band width) and each right row is
     copied to the few buckets its band overlaps (two when the bucket is as
-    wide as the band). Each pair is found in exactly one bucket, and a key
+    wide as the band), so the smaller side belongs on the right. Each pair is found in exactly one bucket, and a key
     with many rows over a long time span is spread over many join
     partitions instead of one. Columns other than ``keys`` must have
     distinct names on the two sides.
     """
     width = bucket_s or max(upper_s - lower_s, 1)
     w = F.lit(width)
-    r = right.withColumn("_jb", F.floor(F.col(right_ts) / w))
-    lcol = F.col(left_ts)
-    l = left.withColumn("_jb", F.explode(F.sequence(
-        F.floor((lcol + F.lit(lower_s)) / w), F.floor((lcol + F.lit(upper_s)) / w))))
+    l = left.withColumn("_jb", F.floor(F.col(left_ts) / w))
+    rcol = F.col(right_ts)
+    r = right.withColumn("_jb", F.explode(F.sequence(
+        F.floor((rcol - F.lit(upper_s)) / w), F.floor((rcol - F.lit(lower_s)) / w))))
     cond = (F.col(right_ts) >= F.col(left_ts) + F.lit(lower_s)) & \
            (F.col(right_ts) <= F.col(left_ts) + F.lit(upper_s))
     return l.join(r, on=[*keys, "_jb"], how="inner").filter(cond).drop("_jb")

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.sinks.files import write_and_read
+
 
 def tag_by_threshold(value: Column, threshold: float, above: str = "high",
                      other: str = "low") -> Column:
@@ -27,8 +29,7 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def write_branches(tagged: DataFrame, tag_col: str, output_dir: str,
-                   tags: Sequence[str]) -> dict[str, str]:
-    """Write every branch of a tagged frame in one pass, one folder per tag."""
-    tagged.write.partitionBy(tag_col).parquet(output_dir)
-    return {t: f"{output_dir}/{tag_col}={t}" for t in tags}
+def write_branches(tagged: DataFrame, tag_col: str, output_dir: str) -> DataFrame:
+    """Write every branch of a tagged frame in one pass, one folder per
+    tag (``<tag_col>=<tag>``), and return the written rows."""
+    return write_and_read(tagged, output_dir, by=tag_col)

@@ -39,23 +39,28 @@ def sliding_counts(df: DataFrame, ts: str, size_s: int, slide_s: int,
     """Row counts per key and sliding window.
 
     When the size is a multiple of the slide, rows are first counted per
-    slide-long pane (one partial/final hash aggregate), and only the pane
-    counts are fanned out to the ``size / slide`` windows that contain the
-    pane before being summed. A hot key therefore collapses to one row
-    per pane before the fan-out, and the fan-out multiplies pane counts,
-    not raw rows. Otherwise Spark's ``window`` expansion is used.
+    slide-long pane (one partial/final hash aggregate). Window ends are cut
+    into blocks as long as a window, so a pane matters to two blocks at
+    most: two copies of its count are shuffled by key and block, and the
+    ``size / slide`` windows that hold it are built and summed where they
+    arrive. Otherwise Spark's ``window`` expansion is used.
     """
     sec = to_epoch_seconds(F.col(ts), df.schema[ts].dataType)
     if size_s % slide_s == 0:
         n = size_s // slide_s
         panes = (df.select(F.floor(sec / F.lit(slide_s)).alias("_pane"), *keys)
                  .groupBy("_pane", *keys).agg(F.count(F.lit(1)).alias("_n")))
-        fanned = panes.select(
-            F.explode(F.sequence(F.col("_pane") + 1, F.col("_pane") + n)).alias("_k"),
-            *keys, "_n")
-        return (fanned.groupBy(
-                    F.timestamp_seconds(F.col("_k") * F.lit(slide_s)).alias(end_name), *keys)
-                .agg(F.sum("_n").alias(count_name)))
+        first, last = F.col("_pane") + 1, F.col("_pane") + n
+        blocks = panes.select(
+            F.explode(F.sequence(F.floor(first / n), F.floor(last / n))).alias("_block"),
+            "_pane", *keys, "_n").repartition(*keys, "_block")
+        start = F.col("_block") * n
+        fanned = blocks.select(
+            F.explode(F.sequence(F.greatest(first, start), F.least(last, start + n - 1))).alias("_k"),
+            "_block", *keys, "_n")
+        return (fanned.groupBy(*keys, "_block", "_k").agg(F.sum("_n").alias(count_name))
+                .select(F.timestamp_seconds(F.col("_k") * F.lit(slide_s)).alias(end_name), *keys,
+                        count_name))
     w = F.window(F.timestamp_seconds(sec), f"{size_s} seconds", f"{slide_s} seconds")
     return (df.groupBy(w.alias("_w"), *keys).agg(F.count(F.lit(1)).alias(count_name))
             .select(F.col("_w.end").alias(end_name), *keys, count_name))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import event_time, local_day
+from eventide.operators.routing import write_branches
 from eventide.operators.scan import TS_CHUNK_SECONDS, row_number
 from eventide.operators.windows import per_window_rank, sliding_counts, tumbling
+from eventide.session import new_folder
 from eventide.sources.tables import read_table
 
 HOUR = 3600
@@ -51,29 +53,30 @@ def capped_clicks(spark: SparkSession, data_dir: str, cap: int = 100,
 
 
 def click_blacklist_alerts(spark: SparkSession, data_dir: str, cap: int = 100,
-                           zone: str = "UTC") -> DataFrame:
-    """One alert per (user, ad, day) that reaches click ``cap + 1``."""
-    clicks = read_table(spark, data_dir, "ad_clicks").select("user_id", "ad_id", "ts", "seq")
-    numbered = numbered_clicks(clicks, zone)
-    return numbered.filter(F.col("click_no") == cap + 1).select(
+                           zone: str = "UTC", output_dir: str | None = None) -> DataFrame:
+    """One alert per (user, ad, day) that reaches click ``cap + 1``.
+
+    Passed clicks and alerts are written apart (see ``write_click_cap``),
+    below ``output_dir`` or a new folder."""
+    written = write_click_cap(spark, data_dir, output_dir or new_folder(spark, "click-cap"), cap, zone)
+    return written.where("output = 'alert'").select(
         "user_id", "ad_id", "day", event_time("ts").alias("alert_ts"),
         F.col("seq").alias("alert_seq"))
 
 
 def write_click_cap(spark: SparkSession, data_dir: str, output_dir: str, cap: int = 100,
-                    zone: str = "UTC") -> dict[str, str]:
+                    zone: str = "UTC") -> DataFrame:
     """Write passed clicks and blacklist alerts as two outputs in one pass.
 
     The numbered clicks are tagged ``passed`` / ``alert`` / ``dropped`` and
     written once, partitioned by that tag, so the numbering runs once;
-    dropped clicks are not written. Returns the two output folders.
+    dropped clicks are not written. Returns the written rows.
     """
     numbered = numbered_clicks(read_table(spark, data_dir, "ad_clicks"), zone)
     tagged = numbered.withColumn(
         "output", F.when(F.col("click_no") <= cap, F.lit("passed"))
         .when(F.col("click_no") == cap + 1, F.lit("alert"))).filter(F.col("output").isNotNull())
-    tagged.write.partitionBy("output").parquet(output_dir)
-    return {"passed": f"{output_dir}/output=passed", "alerts": f"{output_dir}/output=alert"}
+    return write_branches(tagged, "output", output_dir)
 
 
 def capped_click_counts(spark: SparkSession, data_dir: str, cap: int = 100,

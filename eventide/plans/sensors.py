@@ -12,10 +12,13 @@ from eventide.functions.time import event_time
 from eventide.operators.rolling import (count_windows, over_last_rows, retract_changelog,
                                         rising_alerts)
 from eventide.operators.lateness import classify_lateness
-from eventide.operators.routing import select_branches, tag_by_threshold, union_all
+from eventide.operators.routing import select_branches, tag_by_threshold, union_all, write_branches
 from eventide.operators.scan import SEQ_CHUNK, TS_CHUNK_SECONDS, neighbour, running
 from eventide.operators.windows import sessionize, tumbling
-from eventide.sources.parsing import SENSOR_LINE_COLUMNS, parsed, tag_sensor_lines
+from eventide.session import new_folder
+from eventide.sinks.files import write_and_read
+from eventide.sources.parsing import (SENSOR_LINE_COLUMNS, tag_sensor_lines,
+                                      write_parsed_and_quarantine)
 from eventide.sources.tables import read_table
 
 READINGS = "sensor_readings"
@@ -47,12 +50,13 @@ def sensor_prefix_filter(spark: SparkSession, data_dir: str, prefix: str = "sens
 
 
 def sensor_select_where(spark: SparkSession, data_dir: str, sensor: str = "sensor_1",
-                        use_sql: bool = False) -> DataFrame:
+                        use_sql: bool = True) -> DataFrame:
     """id and temperature of one sensor, as a relational query over the
-    readings registered as a named table (``use_sql``) or as expressions."""
+    readings, which are registered as a named table (``use_sql``), or as
+    expressions."""
     df = readings(spark, data_dir)
+    df.createOrReplaceTempView(READINGS)
     if use_sql:
-        df.createOrReplaceTempView(READINGS)
         return spark.sql(f"SELECT id, temperature FROM {READINGS} WHERE id = :sensor",
                          args={"sensor": sensor})
     return df.select("id", "temperature").where(F.col("id") == sensor)
@@ -73,12 +77,15 @@ def sensor_split_select(spark: SparkSession, data_dir: str, prefix: str = "senso
     return select_branches(tagged, tags)
 
 
-def sensor_side_output(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
-    """Main output (above ``threshold``) and side output ``low``, as one
-    frame with a ``branch`` column; ``write_branches`` writes them apart."""
-    return known_readings(spark, data_dir).select(
+def sensor_side_output(spark: SparkSession, data_dir: str, threshold: float = 30.0,
+                       output_dir: str | None = None) -> DataFrame:
+    """Write the main output (above ``threshold``) and the side output
+    ``low`` apart, below ``output_dir`` or a new folder, and return the
+    written rows with their ``branch``."""
+    tagged = known_readings(spark, data_dir).select(
         "seq", "id", "ts", "temperature",
         tag_by_threshold(F.col("temperature"), threshold).alias("branch"))
+    return write_branches(tagged, "branch", output_dir or new_folder(spark, "side-output"))
 
 
 def sensor_warning_comap(spark: SparkSession, data_dir: str, prefix: str = "sensor_1",
@@ -110,11 +117,11 @@ def sensor_union_all(spark: SparkSession, data_dir: str, prefix: str = "sensor_1
 # --- functions ----------------------------------------------------------
 
 def sensor_hash_code(spark: SparkSession, data_dir: str, factor: int = 23,
-                     use_sql: bool = False) -> DataFrame:
+                     use_sql: bool = True) -> DataFrame:
     """Scaled 32-bit hash of each id through the registered function."""
     df = readings(spark, data_dir).select("seq", "id")
+    name = udfs.register_hash_code(spark)
     if use_sql:
-        name = udfs.register_hash_code(spark)
         df.createOrReplaceTempView("sensor_ids")
         return spark.sql(f"SELECT seq, id, {name}(id, {int(factor)}) AS hash_code FROM sensor_ids")
     return df.select("seq", "id", udfs.hash_code("id", factor).alias("hash_code"))
@@ -122,10 +129,13 @@ def sensor_hash_code(spark: SparkSession, data_dir: str, factor: int = 23,
 
 def sensor_id_split(spark: SparkSession, data_dir: str, sep: str = "_",
                     use_sql: bool = False) -> DataFrame:
-    """Each reading joined to the parts of its id and their lengths."""
+    """Each reading joined to the parts of its id and their lengths.
+
+    The table function is registered for SQL use; ``use_sql`` applies it,
+    otherwise a native expression gives the same rows faster."""
     df = readings(spark, data_dir).select("seq", "id", "ts")
+    name = udfs.register_split_udtf(spark)
     if use_sql:
-        name = udfs.register_split_udtf(spark)
         df.createOrReplaceTempView("sensor_ids")
         return spark.sql(
             f"SELECT r.seq, r.id, timestamp_seconds(r.ts) AS ts, p.pos, p.word, p.length "
@@ -166,10 +176,9 @@ def sensor_rolling_min(spark: SparkSession, data_dir: str, prefix: str = "sensor
     """Running minimum per id in arrival order, other fields from the id's
     first reading."""
     base = prefixed_known(spark, data_dir, prefix).select("id", "ts", "temperature", "seq")
-    first_ts = base.groupBy("id").agg(F.min_by("ts", "seq").alias("first_ts"))
-    run = running(base, ["id"], ["seq"], _seq_bucket(), {"run_min": ("min", F.col("temperature"))})
-    return run.join(first_ts, "id").select(
-        "id", F.col("first_ts").alias("ts"), F.col("run_min").alias("temperature"), "seq")
+    run = running(base, ["id"], ["seq"], _seq_bucket(), {
+        "run_min": ("min", F.col("temperature")), "first": ("min", F.struct("seq", "ts"))})
+    return run.select("id", "first.ts", F.col("run_min").alias("temperature"), "seq")
 
 
 def sensor_rolling_min_by(spark: SparkSession, data_dir: str, prefix: str = "sensor_1") -> DataFrame:
@@ -289,19 +298,25 @@ def sensor_window_min_late(spark: SparkSession, data_dir: str, delay_s: int = 3,
 
 
 def sensor_too_late_rows(spark: SparkSession, data_dir: str, delay_s: int = 3, size_s: int = 15,
-                         lateness_s: int = 60) -> DataFrame:
-    """The readings that arrive after their window's allowed lateness."""
+                         lateness_s: int = 60, output_dir: str | None = None) -> DataFrame:
+    """The readings that arrive after their window's allowed lateness,
+    written to an output of their own (``output_dir`` or a new folder)."""
     late = _classified_known(spark, data_dir, delay_s, size_s, lateness_s) \
         .filter(F.col("class") == "too_late")
-    return late.select("seq", "id", "temperature", event_time("ts").alias("ts"))
+    return write_and_read(late.select("seq", "id", "temperature", event_time("ts").alias("ts")),
+                          output_dir or new_folder(spark, "too-late"))
 
 
 # --- parsing -------------------------------------------------------------------
 
-def parse_sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed water-level readings from the lines that parse strictly."""
-    return parsed(tag_sensor_lines(read_table(spark, data_dir, "sensor_lines")),
-                  SENSOR_LINE_COLUMNS)
+def parse_sensor_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed water-level readings from the lines that parse strictly.
+
+    Readings and quarantined lines are written apart, below ``output_dir``
+    or a new folder; the readings are returned as written."""
+    tagged = tag_sensor_lines(read_table(spark, data_dir, "sensor_lines"))
+    return write_parsed_and_quarantine(tagged, SENSOR_LINE_COLUMNS,
+                                       output_dir or new_folder(spark, "sensor-lines"))[0]
 
 
 # Independent SQL statement of each result (DuckDB dialect) over views named after the tables.

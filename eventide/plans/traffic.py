@@ -93,6 +93,25 @@ def view_buy_interval_join(spark: SparkSession, data_dir: str, lower_s: int = 0,
                         event_time("buy_ts").alias("buy_ts"), "view_seq", "buy_seq")
 
 
+def item_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who viewed each item, then put it in the cart, then bought it.
+
+    A step counts only after the one before it, in (ts, seq) order, with
+    anything in between. ``conversion`` is buyers by viewers.
+    """
+    at = F.struct("ts", "seq")
+    steps = read_table(spark, data_dir, "user_behavior").select("user_id", "item_id", "behavior", at.alias("at"))
+    pair = ["user_id", "item_id"]
+    reached = steps.where("behavior = 'pv'").groupBy(*pair).agg(F.min("at").alias("pv"))
+    for before, step in (("pv", "cart"), ("cart", "buy")):
+        after = (steps.where(F.col("behavior") == step).join(reached, pair).where(F.col("at") > F.col(before))
+                 .groupBy(*pair).agg(F.min("at").alias(step)))
+        reached = reached.join(after, pair, "left")
+    return (reached.groupBy("item_id")
+            .agg(F.count("pv").alias("viewers"), F.count("cart").alias("carted"), F.count("buy").alias("bought"))
+            .withColumn("conversion", F.col("bought") / F.col("viewers")))
+
+
 def cart_to_buy_pattern(spark: SparkSession, data_dir: str, within_s: int = 86400) -> DataFrame:
     """Every add-to-cart with the first later purchase of the same item by
     the same user: ``matched`` when it comes less than ``within_s`` later,
@@ -177,3 +196,14 @@ SELECT user_id, item_id, make_timestamp(ts * 1000000) AS cart_ts, seq AS cart_se
        CASE WHEN nb.ts - ts < 86400 THEN 'matched' ELSE 'timeout' END AS status
 FROM nx
 """
+
+ITEM_CONVERSION_FUNNEL_SQL = """
+WITH v AS (SELECT user_id, item_id, min((ts, seq)) AS p FROM user_behavior WHERE behavior = 'pv' GROUP BY 1, 2),
+c AS (SELECT u.user_id, u.item_id, min((ts, seq)) AS p FROM user_behavior u JOIN v USING (user_id, item_id)
+      WHERE behavior = 'cart' AND (ts, seq) > v.p GROUP BY 1, 2),
+b AS (SELECT DISTINCT u.user_id, u.item_id FROM user_behavior u JOIN c USING (user_id, item_id)
+      WHERE behavior = 'buy' AND (ts, seq) > c.p)
+SELECT v.item_id, count(*) AS viewers, count(c.user_id) AS carted, count(b.user_id) AS bought,
+       count(b.user_id) / count(*) AS conversion
+FROM v LEFT JOIN c USING (user_id, item_id) LEFT JOIN b USING (user_id, item_id) GROUP BY 1
+"""

@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.scan import neighbour, ts_bucket
 from eventide.operators.windows import per_window_rank, sliding_counts, tumbling
+from eventide.session import new_folder
 from eventide.sources.parsing import (ACCESS_LOG_COLUMNS, parsed, quarantined,
                                       tag_access_log, write_parsed_and_quarantine)
 from eventide.sources.tables import read_table
@@ -14,8 +16,20 @@ from eventide.sources.tables import read_table
 HOUR = 3600
 
 
-def parse_access_log(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
-    """Typed records of the access-log lines that parse."""
+def parse_access_log(spark: SparkSession, data_dir: str, zone: str = "UTC",
+                     output_dir: str | None = None) -> DataFrame:
+    """Typed records of the access-log lines that parse.
+
+    The log is read and parsed once; records and quarantined lines are
+    written apart, below ``output_dir`` or a new folder, and the records
+    are returned as written."""
+    tagged = tag_access_log(read_table(spark, data_dir, "access_log"), zone)
+    return write_parsed_and_quarantine(tagged, ACCESS_LOG_COLUMNS,
+                                       output_dir or new_folder(spark, "access-log"))[0]
+
+
+def parsed_log(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
+    """The records that parse, for analyses that write no log table."""
     return parsed(tag_access_log(read_table(spark, data_dir, "access_log"), zone),
                   ACCESS_LOG_COLUMNS)
 
@@ -25,17 +39,28 @@ def access_log_quarantine(spark: SparkSession, data_dir: str, zone: str = "UTC")
     return quarantined(tag_access_log(read_table(spark, data_dir, "access_log"), zone))
 
 
-def write_access_log(spark: SparkSession, data_dir: str, output_dir: str,
-                     zone: str = "UTC") -> dict:
-    """Parse the log once and write records and quarantine side by side."""
-    tagged = tag_access_log(read_table(spark, data_dir, "access_log"), zone)
-    return write_parsed_and_quarantine(tagged, ACCESS_LOG_COLUMNS, output_dir)
+def page_transitions(spark: SparkSession, data_dir: str, within_s: int = 1800) -> DataFrame:
+    """How often visitors go straight from one page to the next.
+
+    A visitor is a client address. Each request and the visitor's next one
+    make a transition if at most ``within_s`` seconds lie between them;
+    ``share`` is the transition's part of all that leave the same page.
+    """
+    log = parsed_log(spark, data_dir).select("ip", F.unix_timestamp("ts").alias("ts"), "seq", "url")
+    steps = neighbour(log, ["ip"], ["ts", "seq"], ts_bucket(), {"url": F.col("url"), "ts": F.col("ts")},
+                      following=True, prefix="next_")
+    counts = (steps.where(F.col("next_ts") - F.col("ts") <= within_s)
+              .groupBy(F.col("url").alias("from_url"), F.col("next_url").alias("to_url"))
+              .agg(F.count(F.lit(1)).alias("transitions")))
+    leaving = counts.groupBy("from_url").agg(F.sum("transitions").alias("_all"))
+    return counts.join(leaving, "from_url").select(
+        "from_url", "to_url", "transitions", (F.col("transitions") / F.col("_all")).alias("share"))
 
 
 def hot_pages(spark: SparkSession, data_dir: str, n: int = 3, size_s: int = 600,
               slide_s: int = 5) -> DataFrame:
     """Top ``n`` URLs by requests per sliding window (10 min every 5 s)."""
-    logs = parse_access_log(spark, data_dir).select("ts", "url")
+    logs = parsed_log(spark, data_dir).select("ts", "url")
     counts = sliding_counts(logs, "ts", size_s, slide_s, ["url"], "views")
     ranked = per_window_rank(counts, ["window_end"],
                              [F.col("views").desc(), F.col("url").asc()], n)
@@ -44,7 +69,7 @@ def hot_pages(spark: SparkSession, data_dir: str, n: int = 3, size_s: int = 600,
 
 def page_unique_ips_hourly(spark: SparkSession, data_dir: str, size_s: int = HOUR) -> DataFrame:
     """Requests and exact distinct client addresses per URL and hour."""
-    logs = parse_access_log(spark, data_dir).select("ts", "url", "ip")
+    logs = parsed_log(spark, data_dir).select("ts", "url", "ip")
     return tumbling(logs, "ts", size_s, ["url"], [
         F.count(F.lit(1)).alias("views"), F.count_distinct("ip").alias("unique_ips")])
 
@@ -55,14 +80,24 @@ _PARSED_LOG_SQL = """
   SELECT seq, f[1] AS ip, f[2] AS user_id, t AS ts, f[6] AS method, f[7] AS url
   FROM (
     SELECT seq, f, try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS t
-    FROM (SELECT seq, string_split(CASE WHEN suffix(line, chr(13))
-                                        THEN line[1:length(line) - 1] ELSE line END, ' ') AS f
+    FROM (SELECT seq, string_split(rtrim(CASE WHEN suffix(line, chr(13))
+                                        THEN line[1:length(line) - 1] ELSE line END, ' '), ' ') AS f
           FROM access_log))
   WHERE len(f) >= 7 AND t IS NOT NULL
 """
 
 PARSE_ACCESS_LOG_SQL = _PARSED_LOG_SQL
 
+PAGE_TRANSITIONS_SQL = f"""
+WITH p AS ({_PARSED_LOG_SQL}),
+s AS (SELECT url, ts, lead(url) OVER w AS next_url, lead(ts) OVER w AS next_ts
+      FROM p WINDOW w AS (PARTITION BY ip ORDER BY ts, seq)),
+c AS (SELECT url, next_url, count(*) AS n FROM s
+      WHERE epoch(next_ts) - epoch(ts) <= 1800 GROUP BY 1, 2)
+SELECT url AS from_url, next_url AS to_url, n AS transitions, n / sum(n) OVER (PARTITION BY url) AS share
+FROM c
+"""
+
 HOT_PAGES_SQL = f"""
 WITH p AS ({_PARSED_LOG_SQL}),
 c AS (SELECT (epoch(ts)::BIGINT // 5 + k) * 5 AS e, url, count(*) AS views

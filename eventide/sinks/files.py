@@ -11,6 +11,14 @@ def _check_new(folder: str, *inputs: str) -> None:
             raise ValueError("a sink never writes to its own input path")
 
 
+def write_and_read(df: DataFrame, folder: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` once, a folder for each value of ``by`` if given, and
+    return the written rows. An empty result keeps its columns."""
+    writer = df.write.partitionBy(by) if by else df.write
+    writer.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(*df.columns)
+
+
 def write_text_lines(df: DataFrame, line_col: str, folder: str, inputs: tuple[str, ...] = ()) -> str:
     """Append one line per row to part files in ``folder``."""
     _check_new(folder, *inputs)

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.strings import (drop_one_trailing_cr, split_dropping_trailing_empty,
-                                        split_keep_all)
+from eventide.functions.strings import drop_one_trailing_cr, split_dropping_trailing_empty
 from eventide.functions.time import parse_local_time
+from eventide.sinks.files import write_and_read
 
 ACCESS_LOG_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
 ACCESS_LOG_COLUMNS = ["seq", "ip", "user_id", "ts", "method", "url"]
@@ -26,11 +26,11 @@ def tag_access_log(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     """Parse ``IP - USER dd/MM/yyyy:HH:mm:ss ZONE METHOD URL`` lines.
 
     One trailing carriage return is removed and the line is split at each
-    single space. Valid lines have at least 7 fields and a real date-time
+    single space, trailing empty fields dropped. Valid lines have at least 7 fields and a real date-time
     in field 3, read in ``zone`` (field 4, the written offset, is
     ignored). Text fields are kept exactly.
     """
-    f = split_keep_all(drop_one_trailing_cr(F.col("line")), " ")
+    f = split_dropping_trailing_empty(drop_one_trailing_cr(F.col("line")), " ")
     ts = parse_local_time(f.getItem(3), ACCESS_LOG_TIME_PATTERN, zone)
     enough = F.size(f) >= 7
     reason = (F.when(~enough, F.lit("too_few_fields"))
@@ -79,8 +79,9 @@ def quarantined(tagged: DataFrame) -> DataFrame:
     return tagged.filter(F.col("reason").isNotNull()).select("seq", "line", "reason")
 
 
-def write_parsed_and_quarantine(tagged: DataFrame, columns: list[str], output_dir: str) -> dict:
-    """Write good rows and quarantined lines in one pass.
+def write_parsed_and_quarantine(tagged: DataFrame, columns: list[str],
+                                output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write good rows and quarantined lines in one pass; return both as written.
 
     Rows are written once, partitioned by outcome: ``outcome=parsed``
     holds the typed columns, ``outcome=quarantine`` the seq, raw line and
@@ -93,6 +94,6 @@ def write_parsed_and_quarantine(tagged: DataFrame, columns: list[str], output_di
         "reason",
         F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantine"))
         .alias("outcome"))
-    out.write.partitionBy("outcome").parquet(output_dir)
-    return {"parsed": f"{output_dir}/outcome=parsed",
-            "quarantine": f"{output_dir}/outcome=quarantine"}
+    written = write_and_read(out, output_dir, by="outcome")
+    return (written.where("outcome = 'parsed'").select(*columns),
+            written.where("outcome = 'quarantine'").select("seq", "line", "reason"))

@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 
 from eventide.sources.tables import SOURCE_PARTITION_SPAN
 
-# Event time of the end-of-input marker: 1 January 3000, UTC.
-END_OF_INPUT_SECONDS = 32503680000
+# Event time of the end-of-input marker: close to the last second that a timestamp can hold,
+# so that even times stored in a finer unit by mistake lie before it.
+END_OF_INPUT_SECONDS = 9_000_000_000_000
 EOS = "_eos"
 
 
@@ -62,8 +63,8 @@ def marked_event_time(event_ts: Column) -> Column:
 def drop_marker(stream: DataFrame, event_col: str) -> DataFrame:
     """Drop the end marker after the watermark has seen it.
 
-    The predicate is on the event-time column on purpose: Spark does not
+    The predicate names the event-time column on purpose: Spark does not
     push such a filter below the watermark, so the marker still advances
-    it.
+    it. Real rows stay, whatever their time.
     """
-    return stream.filter(F.col(event_col) < F.timestamp_seconds(F.lit(END_OF_INPUT_SECONDS)))
+    return stream.filter(~F.col(EOS) | (F.col(event_col) < F.timestamp_seconds(F.lit(END_OF_INPUT_SECONDS))))

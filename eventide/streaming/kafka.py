@@ -9,12 +9,13 @@ checkpoint, so a restarted job resumes after the last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.strings import shortest_double_text
 
-SENSOR_CSV_SCHEMA = "id STRING, timestamp BIGINT, temperature DOUBLE"
+# The last two fields are numbers; all before them is the id, exactly as written.
+_SENSOR_MESSAGE = r"(?s)^(.*),([^,]*),([^,]*)\z"
 
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str, group_id: str,
@@ -38,8 +39,11 @@ def write_messages(df: DataFrame, servers: str, topic: str, checkpoint: str):
 
 def parse_sensor_messages(messages: DataFrame) -> DataFrame:
     """Typed readings from ``id,ts,temperature`` message values."""
-    parsed = messages.select("seq", F.from_csv("value", SENSOR_CSV_SCHEMA).alias("r"))
-    return parsed.select("seq", "r.id", "r.timestamp", "r.temperature")
+    def field(n: int) -> Column:
+        return F.when(F.col("value").rlike(_SENSOR_MESSAGE), F.regexp_extract("value", _SENSOR_MESSAGE, n))
+
+    return messages.select("seq", field(1).alias("id"), field(2).try_cast("bigint").alias("timestamp"),
+                           field(3).try_cast("double").alias("temperature"))
 
 
 def relay_sensor_messages(messages: DataFrame) -> DataFrame:

@@ -155,8 +155,9 @@ def unique_visitors_stream(spark: SparkSession, data_dir: str, size_s: int = HOU
 
     def build(stream: DataFrame):
         ev = _event_stream(stream.filter((F.col("behavior") == "pv") | F.col(EOS)), delay)
-        firsts = ev.withColumn("window_end", F.window("event_ts", f"{size_s} seconds").end) \
-            .dropDuplicatesWithinWatermark(["window_end", "user_id"])
+        # With the window itself in the key, a user is remembered until the window closes.
+        firsts = ev.withColumn("w", F.window("event_ts", f"{size_s} seconds")) \
+            .dropDuplicates(["w", "user_id"]).select(F.col("w.end").alias("window_end"), "user_id")
         return firsts.writeStream.outputMode("append").foreachBatch(apply)
 
     run_replayed(spark, table, ws, build)

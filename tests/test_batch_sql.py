@@ -4,7 +4,7 @@ the sample tables and on the small tables with nulls and repeated rows."""
 import pytest
 from conftest import assert_same
 
-from eventide.plans import ads, logins, orders, weblog, words
+from eventide.plans import ads, logins, orders, traffic, weblog, words
 
 CASES = [
     (ads.ad_click_counts, ads.AD_CLICK_COUNTS_SQL),
@@ -15,6 +15,8 @@ CASES = [
     (ads.top_ads_hourly, ads.TOP_ADS_HOURLY_SQL),
     (weblog.parse_access_log, weblog.PARSE_ACCESS_LOG_SQL),
     (weblog.hot_pages, weblog.HOT_PAGES_SQL),
+    (weblog.page_transitions, weblog.PAGE_TRANSITIONS_SQL),
+    (traffic.item_conversion_funnel, traffic.ITEM_CONVERSION_FUNNEL_SQL),
     (weblog.page_unique_ips_hourly, weblog.PAGE_UNIQUE_IPS_HOURLY_SQL),
     (logins.login_fail_alert, logins.LOGIN_FAIL_ALERT_SQL),
     (logins.login_fail_pattern, logins.LOGIN_FAIL_PATTERN_SQL),

@@ -35,6 +35,32 @@ def java_split(s: str, sep: str) -> list[str]:
 ODD_STRINGS = ["sensor_1", "", "a\U0001F600b", "__x__", "___", "_a", "z" * 40, "é_ü", "x"]
 
 
+def test_repeated_long_separator_is_cut_from_the_left(spark):
+    from pyspark.sql import functions as F
+    rows = spark.createDataFrame([("a___",), ("a____",), ("__a__b__",), ("____",)], "s string") \
+        .select("s", split_dropping_trailing_empty(F.col("s"), "__").alias("p")).collect()
+    assert all(r.p == java_split(r.s, "__") for r in rows)
+
+
+def test_numbers_are_written_without_exponent(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+    values = [5e-4, 1.5e7, -1.5e7, 1e7, -2.25e-9, 123456789.125, 1e22, 1.25e300, 0.0, -3.5, 10.0, 35.8]
+    rows = spark.createDataFrame([(v,) for v in values], "v double") \
+        .select("v", shortest_double_text(F.col("v")).alias("s")).collect()
+    for r in rows:
+        assert float(r.s) == r.v and "E" not in r.s and "." in r.s
+        assert Decimal(r.s) == Decimal(repr(r.v))
+
+
+def test_message_ids_are_kept_as_written(spark):
+    from eventide.streaming.kafka import relay_sensor_messages
+    rows = spark.createDataFrame([(1, '"a",5,1.5'), (2, ",6,2.0"), (3, "a,b,7,3.0")], "seq long, value string")
+    assert {r.seq: r.value for r in relay_sensor_messages(rows).collect()} == {
+        1: 'SensorReading("a",5,1.5)', 2: "SensorReading(,6,2.0)", 3: "SensorReading(a,b,7,3.0)"}
+
+
 def test_hash_code_matches_model(spark):
     df = spark.createDataFrame([(s,) for s in ODD_STRINGS], "id string")
     got = {r.id: r.h for r in df.select("id", udfs.hash_code("id", 23).alias("h")).collect()}
