@@ -6,6 +6,7 @@ from conftest import rows_of
 from pyspark.sql import functions as F
 
 from eventide.plans import ads, logins, orders, sensors, traffic, words
+from eventide.sources.tables import read_table
 from eventide.streaming import alerts, keyed, windows
 
 
@@ -41,3 +42,18 @@ def test_word_count_stream(spark, small):
 def test_document_upsert_counts(spark, small):
     want = rows_of(sensors.sensor_group_count(spark, small))
     assert rows_of(keyed.sensor_count_document_upsert(spark, small)) == want
+
+
+def test_visitors_of_long_windows_are_counted_once(spark, small):
+    want = rows_of(traffic.unique_visitors_hourly(spark, small, size_s=86400))
+    assert rows_of(windows.unique_visitors_stream(spark, small, size_s=86400)) == want
+
+
+def test_rows_dated_far_ahead_survive(spark, small, tmp_path):
+    """The last row's time is made up for the test: it is in milliseconds, as if by mistake."""
+    rows = read_table(spark, small, "user_behavior").where("behavior = 'pv'")
+    offset = F.col("seq") % 10**12
+    late = F.when(offset == rows.agg(F.max(offset)).first()[0], F.col("ts") * 1000).otherwise(F.col("ts"))
+    rows.withColumn("ts", late).write.parquet(f"{tmp_path}/user_behavior.parquet")
+    streamed = windows.page_views_stream_upsert(spark, str(tmp_path))
+    assert streamed.agg(F.sum("pv")).first()[0] == rows.count()
