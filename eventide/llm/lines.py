@@ -29,21 +29,24 @@ _PARTS, _SHORT = 16, 48
 _PLACE = ("doc_id", "line_no")
 
 
-def _surroundings(text: Column, parts: int) -> Column:
-    """What surrounds each part of a text, hashed, with the part itself.
+def _around(text: Column, parts: int, longer: bool, n: Column) -> Column:
+    """Part ``n`` of a text, with a key of what surrounds it.
 
-    The shorter of two texts sets where the parts lie. So a text has parts
-    for its own length (``longer`` false), and parts as it has them
-    beside a text one character shorter (``longer`` true).
+    The shorter of two texts sets where the parts lie: the text itself, or
+    one that is a character shorter if this is the ``longer`` one.
     """
-    def part(size: Column, longer: bool, n: int) -> Column:
-        start, rest = F.floor(size * n / parts).cast("int"), (size - F.floor(size * (n + 1) / parts)).cast("int")
-        key = F.xxhash64(size, F.lit(n), F.left(text, start), F.right(text, rest))
-        return F.struct(key.alias("key"), F.lit(longer).alias("longer"),
-                        F.substring(text, start + 1, F.length(text) - start - rest).alias("part"))
+    size = F.length(text) - int(longer)
+    start, rest = F.floor(size * n / parts).cast("int"), (size - F.floor(size * (n + 1) / parts)).cast("int")
+    key = F.xxhash64(size, n, F.left(text, start), F.right(text, rest))
+    return F.struct(key.alias("key"), F.lit(longer).alias("longer"),
+                    F.substring(text, start + 1, F.length(text) - start - rest).alias("part"))
+
 
-    size = F.length(text)
-    return F.array(*[part(size, False, n) for n in range(parts)], *[part(size - 1, True, n) for n in range(parts)])
+def _surroundings(text: Column, parts: int) -> Column:
+    """All parts of a text, as the shorter and as the longer of two."""
+    every = F.sequence(F.lit(0), F.lit(parts - 1))
+    return F.concat(F.transform(every, lambda n: _around(text, parts, False, n)),
+                    F.transform(every, lambda n: _around(text, parts, True, n)))
 
 
 def _matched(rows: DataFrame) -> DataFrame:
@@ -111,10 +114,10 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     """
     slim = docs.where("doc_id IS NOT NULL").select("doc_id", F.split("text", "\n").alias("lines"))
     every = slim.select("doc_id", F.posexplode("lines").alias("line_no", "line")).where(F.length("line") >= min_chars)
-    halves = _surroundings(F.col("line"), 2)
+    halves = [_around(F.col("line"), 2, longer, F.lit(n)) for longer in (False, True) for n in (0, 1)]
     # Two hashes name a line; its text stays behind.
     distinct = (every.select(F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"),
-                             F.struct(*_PLACE, *[halves[n]["key"].alias(f"half_{n}") for n in range(4)]).alias("first"))
+                             F.struct(*_PLACE, *[half["key"].alias(f"half_{n}") for n, half in enumerate(halves)]).alias("first"))
                 .groupBy("one", "two").agg(F.min("first").alias("first")).select("first.*").checkpoint())
 
     half = F.explode(F.array(*[F.struct(F.col(f"half_{n}").alias("key"), F.lit(n > 1).alias("longer")) for n in range(4)]))
