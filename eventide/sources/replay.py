@@ -55,16 +55,29 @@ class ArrivalReplay:
                 .option("recursiveFileLookup", "true").parquet(self.folder))
 
 
-def marked_event_time(event_ts: Column) -> Column:
-    """Event time of a replayed row; the end marker gets the far future."""
-    return F.when(F.col(EOS), F.timestamp_seconds(F.lit(END_OF_INPUT_SECONDS))).otherwise(event_ts)
+def rows_where(stream: DataFrame, condition: Column) -> DataFrame:
+    """Rows that satisfy ``condition``, and the end marker if ``stream`` is a replay."""
+    return stream.filter(condition | F.col(EOS) if EOS in stream.columns else condition)
 
 
-def drop_marker(stream: DataFrame, event_col: str) -> DataFrame:
-    """Drop the end marker after the watermark has seen it.
+def without_marker(stream: DataFrame) -> DataFrame:
+    """The stream's own rows, for jobs without event time."""
+    return stream.filter(~F.col(EOS)).drop(EOS) if EOS in stream.columns else stream
 
-    The predicate names the event-time column on purpose: Spark does not
-    push such a filter below the watermark, so the marker still advances
-    it. Real rows stay, whatever their time.
+
+def with_event_time(stream: DataFrame, delay: str, event_ts: Column | None = None,
+                    name: str = "event_ts") -> DataFrame:
+    """Add the event time (epoch seconds in ``ts`` by default) with its watermark.
+
+    A live stream gets just that. In a replay the end marker gets the far
+    future as its time and is dropped right after the watermark has seen it.
+    That filter names the event time on purpose: Spark does not push such a
+    filter below the watermark, so the marker still advances it. Real rows
+    stay, whatever their time.
     """
-    return stream.filter(~F.col(EOS) | (F.col(event_col) < F.timestamp_seconds(F.lit(END_OF_INPUT_SECONDS))))
+    event_ts = F.timestamp_seconds("ts") if event_ts is None else event_ts
+    if EOS not in stream.columns:
+        return stream.withColumn(name, event_ts).withWatermark(name, delay)
+    end = F.timestamp_seconds(F.lit(END_OF_INPUT_SECONDS))
+    marked = stream.withColumn(name, F.when(F.col(EOS), end).otherwise(event_ts))
+    return marked.withWatermark(name, delay).filter(~F.col(EOS) | (F.col(name) < end)).drop(EOS)

@@ -1,156 +1,252 @@
-"""Streaming keyed alerts and statuses built on stateful processors."""
+"""Streaming keyed alerts, patterns and statuses built on stateful processors.
+
+Each ``..._job`` takes a stream of its table's rows and returns the writer to
+start; the caller adds the checkpoint and the trigger. The other functions run
+these jobs over a stored table in arrival order and return what they wrote.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor
 
 from eventide.functions.time import event_time, local_day
 from eventide.sinks.upsert import UpsertTable
-from eventide.sources.replay import drop_marker, marked_event_time
+from eventide.sources.replay import rows_where, with_event_time, without_marker
 from eventide.sources.tables import read_table
-from eventide.streaming.processors import (DailyClickCap, FailedLoginPairs, LastValueJump,
+from eventide.streaming.processors import (CountChanges, CountWindow, CreateThenPay, DailyClickCap,
+                                           FailedLoginPairs, FailureRuns, LastRows, LastValueJump,
                                            OrderStatus, RisingTimer)
-from eventide.streaming.runner import StreamWorkspace, run_replayed, use_rocksdb_state
+from eventide.streaming.runner import StreamWorkspace, run_replayed
 
+ORDER_STATUS = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType()),
+                             T.StructField("create_ts", T.LongType()), T.StructField("pay_ts", T.LongType())])
 
-def _watermarked(stream: DataFrame, delay: str) -> DataFrame:
-    s = stream.withColumn("event_ts", marked_event_time(F.timestamp_seconds("ts")))
-    return drop_marker(s.withWatermark("event_ts", delay), "event_ts")
 
+def _appended(rows: DataFrame, keys: list[str], processor: StatefulProcessor, schema: str, folder: str,
+              time_mode: str = "EventTime", by: str | None = None) -> DataStreamWriter:
+    """Append a processor's output to ``folder``, a folder for each value of ``by`` if given."""
+    found = rows.groupBy(*keys).transformWithStateInPandas(processor, schema, "append", time_mode)
+    writer = found.writeStream.format("parquet").option("path", folder)
+    return writer.partitionBy(by) if by else writer
 
-def login_fail_alert_stream(spark: SparkSession, data_dir: str, within_s: int = 2,
-                            delay: str = "2 minutes") -> DataFrame:
+
+def _failures(logins: DataFrame, delay: str) -> DataFrame:
+    fails = with_event_time(rows_where(logins, F.col("event_type") == "fail"), delay)
+    return fails.select("user_id", "ts", "seq", "event_ts")
+
+
+def login_fail_alert_job(logins: DataFrame, folder: str, within_s: int = 2, delay: str = "2 minutes"
+                         ) -> DataStreamWriter:
     """Failed-login pair alerts; each user's failures are paired in
     (ts, seq) order once the watermark has passed them."""
-    use_rocksdb_state(spark)
+    return _appended(_failures(logins, delay), ["user_id"], FailedLoginPairs(within_s),
+                     "user_id LONG, first_ts LONG, second_ts LONG, first_seq LONG, second_seq LONG", folder)
+
+
+def login_fail_alert_stream(spark: SparkSession, data_dir: str, within_s: int = 2,
+                            delay: str = "2 minutes") -> DataFrame:
+    """Failed-login pair alerts from the login table in arrival order."""
     ws = StreamWorkspace(spark, "login-fail-stream")
     table = read_table(spark, data_dir, "logins").select("user_id", "event_type", "ts", "seq")
     out = ws.output("alerts")
-    schema = "user_id LONG, first_ts LONG, second_ts LONG, first_seq LONG, second_seq LONG"
+    run_replayed(spark, table, ws, lambda rows: login_fail_alert_job(rows, out, within_s, delay))
+    return spark.read.parquet(out).select(
+        "user_id", event_time("first_ts").alias("first_ts"), event_time("second_ts").alias("second_ts"),
+        "first_seq", "second_seq")
 
-    def build(stream: DataFrame):
-        fails = _watermarked(stream, delay).filter(F.col("event_type") == "fail") \
-            .select("user_id", "ts", "seq", "event_ts")
-        alerts = fails.groupBy("user_id").transformWithStateInPandas(
-            FailedLoginPairs(within_s), schema, "append", "EventTime")
-        return alerts.writeStream.format("parquet").option("path", out)
 
-    run_replayed(spark, table, ws, build)
-    a = spark.read.parquet(out)
-    return a.select("user_id", event_time("first_ts").alias("first_ts"),
-                    event_time("second_ts").alias("second_ts"), "first_seq", "second_seq")
+def login_fail_pattern_job(logins: DataFrame, folder: str, within_s: int = 3, delay: str = "2 minutes"
+                           ) -> DataStreamWriter:
+    """Runs of two or three successive failures within ``within_s`` seconds."""
+    return _appended(_failures(logins, delay), ["user_id"], FailureRuns(within_s),
+                     "user_id LONG, first_seq LONG, length INT, first_ts_s LONG, last_ts_s LONG, seqs ARRAY<LONG>",
+                     folder)
+
+
+def login_fail_pattern_stream(spark: SparkSession, data_dir: str, within_s: int = 3,
+                              delay: str = "2 minutes") -> DataFrame:
+    """Runs of successive failures from the login table in arrival order."""
+    ws = StreamWorkspace(spark, "login-pattern-stream")
+    table = read_table(spark, data_dir, "logins").select("user_id", "event_type", "ts", "seq")
+    out = ws.output("matches")
+    run_replayed(spark, table, ws, lambda rows: login_fail_pattern_job(rows, out, within_s, delay))
+    return spark.read.parquet(out).select(
+        "user_id", "first_seq", "length", event_time("first_ts_s").alias("first_ts"),
+        event_time("last_ts_s").alias("last_ts"), "seqs")
+
+
+def order_pay_pattern_job(orders: DataFrame, folder: str, within_s: int = 900, delay: str = "2 hours"
+                          ) -> DataStreamWriter:
+    """Creates matched with their payment, and creates that timed out, each
+    appended below ``folder`` to the output named by its ``status``."""
+    events = with_event_time(rows_where(orders, F.col("event_type").isin("create", "pay")), delay)
+    return _appended(events.select("order_id", "ts", "seq", "event_type", "tx_id", "event_ts"), ["order_id"],
+                     CreateThenPay(within_s),
+                     "order_id LONG, status STRING, create_ts_s LONG, create_seq LONG, pay_ts_s LONG, "
+                     "pay_seq LONG, tx_id STRING", folder, by="status")
+
+
+def order_pay_pattern_stream(spark: SparkSession, data_dir: str, within_s: int = 900,
+                             delay: str = "2 hours") -> DataFrame:
+    """Matched and timed-out creates from the order table in arrival order."""
+    ws = StreamWorkspace(spark, "order-pay-stream")
+    table = read_table(spark, data_dir, "order_events").select("order_id", "event_type", "tx_id", "ts", "seq")
+    out = ws.output("creates")
+    run_replayed(spark, table, ws, lambda rows: order_pay_pattern_job(rows, out, within_s, delay))
+    return spark.read.parquet(out).select(
+        "order_id", "status", event_time("create_ts_s").alias("create_ts"), "create_seq",
+        event_time("pay_ts_s").alias("pay_ts"), "pay_seq", "tx_id")
+
+
+def click_cap_job(clicks: DataFrame, folder: str, cap: int = 100, delay: str = "2 hours",
+                  zone: str = "UTC") -> DataStreamWriter:
+    """Daily click cap: passed clicks and alerts, each appended below
+    ``folder`` to the output named by its ``kind``."""
+    day = F.datediff(local_day(F.col("ts"), zone), F.lit("1970-01-01").cast("date")).cast("long")
+    rows = with_event_time(clicks, delay).select("user_id", "ad_id", "province", "city", "ts", "seq", "event_ts",
+                                                 day.alias("day"))
+    return _appended(rows, ["user_id", "ad_id"], DailyClickCap(cap),
+                     "user_id LONG, ad_id LONG, province STRING, city STRING, ts LONG, seq LONG, day LONG, "
+                     "click_no INT, kind STRING", folder, by="kind")
+
+
+def _capped(spark: SparkSession, data_dir: str, kind: str, cap: int, delay: str, zone: str) -> DataFrame:
+    ws = StreamWorkspace(spark, "click-cap-stream")
+    out = ws.output("clicks")
+    run_replayed(spark, read_table(spark, data_dir, "ad_clicks"), ws,
+                 lambda rows: click_cap_job(rows, out, cap, delay, zone))
+    day = F.date_from_unix_date(F.col("day").cast("int"))
+    return spark.read.parquet(out).filter(F.col("kind") == kind).withColumn("day", day)
 
 
 def click_blacklist_stream(spark: SparkSession, data_dir: str, cap: int = 100,
                            delay: str = "2 hours", zone: str = "UTC") -> DataFrame:
-    """Daily click cap as a stream: passed clicks to the main output,
-    alerts to a side output; returns the alerts."""
-    use_rocksdb_state(spark)
-    ws = StreamWorkspace(spark, "click-blacklist-stream")
-    table = read_table(spark, data_dir, "ad_clicks")
-    passed_dir, alert_dir = ws.output("passed"), ws.output("alerts")
-    schema = "user_id LONG, ad_id LONG, ts LONG, seq LONG, day LONG, click_no LONG, kind STRING"
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        batch.filter(F.col("kind") == "passed").drop("kind").write.mode("overwrite") \
-            .parquet(f"{passed_dir}/batch={batch_id}")
-        batch.filter(F.col("kind") == "alert").drop("kind").write.mode("overwrite") \
-            .parquet(f"{alert_dir}/batch={batch_id}")
-
-    def build(stream: DataFrame):
-        clicks = _watermarked(stream, delay).select(
-            "user_id", "ad_id", "ts", "seq", "event_ts",
-            F.datediff(local_day(F.col("ts"), zone), F.lit("1970-01-01").cast("date"))
-            .cast("long").alias("d"))
-        tagged = clicks.groupBy("user_id", "ad_id").transformWithStateInPandas(
-            DailyClickCap(cap), schema, "append", "EventTime")
-        return tagged.writeStream.outputMode("append").foreachBatch(split)
-
-    run_replayed(spark, table, ws, build)
-    a = spark.read.parquet(alert_dir)
-    return a.select("user_id", "ad_id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
-                    event_time("ts").alias("alert_ts"), F.col("seq").alias("alert_seq"))
-
-
-def click_blacklist_passed(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a click-cap job's main output in the shape of the batch form."""
-    p = spark.read.parquet(folder)
-    return p.select("user_id", "ad_id", "ts", "seq",
-                    F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
-                    F.col("click_no").cast("int"))
+    """Alerts of the daily click cap from the click table in arrival order."""
+    return _capped(spark, data_dir, "alert", cap, delay, zone).select(
+        "user_id", "ad_id", "day", event_time("ts").alias("alert_ts"), F.col("seq").alias("alert_seq"))
+
+
+def capped_clicks_stream(spark: SparkSession, data_dir: str, cap: int = 100,
+                         delay: str = "2 hours", zone: str = "UTC") -> DataFrame:
+    """Clicks that pass the daily cap, from the click table in arrival order."""
+    return _capped(spark, data_dir, "passed", cap, delay, zone).select(
+        "user_id", "ad_id", "province", "city", "ts", "seq", "day", "click_no")
+
+
+def rising_alert_job(readings: DataFrame, folder: str, interval_s: int = 10, delay: str = "15 minutes"
+                     ) -> DataStreamWriter:
+    """Rising-temperature timers per sensor with event-time timers."""
+    rows = with_event_time(rows_where(readings, F.col("temperature").isNotNull()), delay)
+    return _appended(rows.select("id", "ts", "seq", "temperature", "event_ts"), ["id"], RisingTimer(interval_s),
+                     "id STRING, armed_seq LONG, armed_ts_s LONG", folder)
 
 
 def sensor_rising_alert_stream(spark: SparkSession, data_dir: str, interval_s: int = 10,
                                delay: str = "15 minutes") -> DataFrame:
-    """Rising-temperature timers per sensor with event-time timers."""
-    use_rocksdb_state(spark)
+    """Rising-temperature alerts from the readings in arrival order."""
     ws = StreamWorkspace(spark, "rising-alert-stream")
-    table = read_table(spark, data_dir, "sensor_readings").filter(F.col("temperature").isNotNull())
     out = ws.output("alerts")
+    run_replayed(spark, read_table(spark, data_dir, "sensor_readings"), ws,
+                 lambda rows: rising_alert_job(rows, out, interval_s, delay))
+    return spark.read.parquet(out).select(
+        "id", "armed_seq", event_time("armed_ts_s").alias("armed_ts"),
+        event_time(F.col("armed_ts_s") + F.lit(interval_s)).alias("alert_ts"))
+
 
-    def build(stream: DataFrame):
-        rows = _watermarked(stream, delay).select("id", "ts", "seq", F.col("temperature").alias("v"),
-                                                  "event_ts")
-        alerts = rows.groupBy("id").transformWithStateInPandas(
-            RisingTimer(interval_s), "id STRING, armed_seq LONG, armed_ts_s LONG", "append",
-            "EventTime")
-        return alerts.writeStream.format("parquet").option("path", out)
+def over_rows_job(readings: DataFrame, folder: str, rows: int = 2, delay: str = "15 minutes"
+                  ) -> DataStreamWriter:
+    """Count and mean temperature over each reading and the ``rows`` before it."""
+    events = with_event_time(readings, delay).select("id", "ts", "seq", "temperature", "event_ts")
+    return _appended(events, ["id"], LastRows(rows),
+                     "id STRING, seq LONG, ts_s LONG, cnt LONG, avg_temperature DOUBLE", folder)
 
-    run_replayed(spark, table, ws, build)
-    a = spark.read.parquet(out)
-    return a.select("id", "armed_seq", event_time("armed_ts_s").alias("armed_ts"),
-                    event_time(F.col("armed_ts_s") + F.lit(interval_s)).alias("alert_ts"))
+
+def sensor_over_rows_stream(spark: SparkSession, data_dir: str, rows: int = 2,
+                            delay: str = "15 minutes") -> DataFrame:
+    """Frames of the last readings per sensor, from the readings in arrival order."""
+    ws = StreamWorkspace(spark, "over-rows-stream")
+    out = ws.output("frames")
+    run_replayed(spark, read_table(spark, data_dir, "sensor_readings"), ws,
+                 lambda readings: over_rows_job(readings, out, rows, delay))
+    return spark.read.parquet(out).select("id", "seq", event_time("ts_s").alias("ts"), "cnt", "avg_temperature")
+
+
+def _known(readings: DataFrame) -> DataFrame:
+    return without_marker(readings).filter(F.col("temperature").isNotNull())
+
+
+def jump_alert_job(readings: DataFrame, folder: str, threshold: float = 10.0) -> DataStreamWriter:
+    """Jump alerts with the last reading per sensor in checkpointed state."""
+    return _appended(_known(readings).select("id", "seq", "temperature"), ["id"], LastValueJump(threshold),
+                     "id STRING, seq LONG, previous_temperature DOUBLE, temperature DOUBLE", folder, "None")
 
 
 def sensor_jump_alert_resumable(spark: SparkSession, data_dir: str, threshold: float = 10.0
                                 ) -> DataFrame:
-    """Jump alerts from a stream with the last reading per sensor in
-    checkpointed state; the job stops and resumes after every slice."""
-    use_rocksdb_state(spark)
+    """Jump alerts from the readings in arrival order; the job stops and
+    resumes after every slice."""
     ws = StreamWorkspace(spark, "jump-alert-stream")
-    table = read_table(spark, data_dir, "sensor_readings").filter(F.col("temperature").isNotNull())
     out = ws.output("alerts")
-    schema = "id STRING, seq LONG, previous_temperature DOUBLE, temperature DOUBLE"
+    run_replayed(spark, read_table(spark, data_dir, "sensor_readings"), ws,
+                 lambda rows: jump_alert_job(rows, out, threshold))
+    return spark.read.parquet(out)
+
+
+def count_window_job(readings: DataFrame, folder: str, size: int = 10) -> DataStreamWriter:
+    """One row for every ``size`` known readings of a sensor, in order of arrival."""
+    return _appended(_known(readings).select("id", "seq", "ts", "temperature"), ["id"], CountWindow(size),
+                     "id STRING, window_no LONG, min_temperature DOUBLE, last_ts_s LONG", folder, "None")
+
+
+def sensor_count_window_stream(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """Count windows per sensor, from the readings in arrival order."""
+    ws = StreamWorkspace(spark, "count-window-stream")
+    out = ws.output("windows")
+    run_replayed(spark, read_table(spark, data_dir, "sensor_readings"), ws,
+                 lambda rows: count_window_job(rows, out, size))
+    return spark.read.parquet(out).select("id", "window_no", "min_temperature", event_time("last_ts_s").alias("last_ts"))
 
-    def build(stream: DataFrame):
-        rows = stream.filter(~F.col("_eos")).select("id", "seq", "temperature")
-        alerts = rows.groupBy("id").transformWithStateInPandas(
-            LastValueJump(threshold), schema, "append", "None")
-        return alerts.writeStream.format("parquet").option("path", out)
 
-    run_replayed(spark, table, ws, build)
+def count_changelog_job(readings: DataFrame, folder: str) -> DataStreamWriter:
+    """Retract-style changes of the running count of readings per sensor."""
+    return _appended(without_marker(readings).select("id", "seq"), ["id"], CountChanges(),
+                     "id STRING, seq LONG, op STRING, cnt LONG", folder, "None")
+
+
+def sensor_retract_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of the running counts, from the readings in arrival order."""
+    ws = StreamWorkspace(spark, "changelog-stream")
+    out = ws.output("changes")
+    table = read_table(spark, data_dir, "sensor_readings").select("id", "seq")
+    run_replayed(spark, table, ws, lambda rows: count_changelog_job(rows, out))
     return spark.read.parquet(out)
 
 
-def order_timeout_stream(spark: SparkSession, data_dir: str, timeout_s: int = 900,
-                         delay: str = "2 hours", horizon_s: int = 86400) -> DataFrame:
-    """Latest order status per order in an upsert table."""
-    use_rocksdb_state(spark)
-    ws = StreamWorkspace(spark, "order-timeout-stream")
-    table = read_table(spark, data_dir, "order_events").filter(
-        F.col("event_type").isin("create", "pay")).select("order_id", "event_type", "ts", "seq")
-    schema = T.StructType([T.StructField("order_id", T.LongType()),
-                           T.StructField("status", T.StringType()),
-                           T.StructField("create_ts", T.LongType()),
-                           T.StructField("pay_ts", T.LongType())])
-    target = UpsertTable(ws.output("status"), ["order_id"], schema)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
+def order_timeout_job(orders: DataFrame, target: UpsertTable, timeout_s: int = 900, delay: str = "2 hours",
+                      horizon_s: int = 86400) -> DataStreamWriter:
+    """Keep each order's latest status current in ``target`` (schema ``ORDER_STATUS``)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("order_id").agg(
             F.max_by(F.struct("status", "create_ts", "pay_ts"), "version").alias("r"))
         target.write_batch(latest.select("order_id", "r.*"), batch_id)
 
-    def build(stream: DataFrame):
-        ev = _watermarked(stream, delay).select("order_id", "event_type", "ts", "event_ts")
-        st = ev.groupBy("order_id").transformWithStateInPandas(
+    events = with_event_time(rows_where(orders, F.col("event_type").isin("create", "pay")), delay)
+    statuses = events.select("order_id", "event_type", "ts", "event_ts").groupBy("order_id") \
+        .transformWithStateInPandas(
             OrderStatus(timeout_s, horizon_s),
-            "order_id LONG, status STRING, create_ts LONG, pay_ts LONG, version LONG",
-            "append", "EventTime")
-        return st.writeStream.outputMode("append").foreachBatch(apply)
-
-    run_replayed(spark, table, ws, build)
-    cur = target.current(spark)
-    return cur.select("order_id", "status", event_time("create_ts").alias("create_ts"),
-                      event_time("pay_ts").alias("pay_ts"))
+            "order_id LONG, status STRING, create_ts LONG, pay_ts LONG, version LONG", "append", "EventTime")
+    return statuses.writeStream.outputMode("append").foreachBatch(write)
+
+
+def order_timeout_stream(spark: SparkSession, data_dir: str, timeout_s: int = 900,
+                         delay: str = "2 hours", horizon_s: int = 86400) -> DataFrame:
+    """Latest status per order, from the order table in arrival order."""
+    ws = StreamWorkspace(spark, "order-timeout-stream")
+    table = read_table(spark, data_dir, "order_events").select("order_id", "event_type", "ts", "seq")
+    target = UpsertTable(ws.output("status"), ["order_id"], ORDER_STATUS)
+    run_replayed(spark, table, ws, lambda rows: order_timeout_job(rows, target, timeout_s, delay, horizon_s))
+    return target.current(spark).select("order_id", "status", event_time("create_ts").alias("create_ts"),
+                                        event_time("pay_ts").alias("pay_ts"))

@@ -1,103 +1,103 @@
 """Streaming keyed counts kept current in upsert targets, and the
-payment-to-receipt stream-stream interval join."""
+payment-to-receipt stream-stream interval join.
+
+Each ``..._job`` takes streams of its tables' rows and returns the writer to
+start; the caller adds the checkpoint and the trigger. The other functions run
+these jobs over stored tables in arrival order and return what they wrote.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from eventide.functions.strings import split_dropping_trailing_empty
 from eventide.sinks.upsert import UpsertTable
-from eventide.sources.replay import EOS, ArrivalReplay, drop_marker, marked_event_time
+from eventide.sources.replay import ArrivalReplay, rows_where, with_event_time, without_marker
 from eventide.sources.tables import read_table
-from eventide.streaming.runner import StreamWorkspace, run_replayed
+from eventide.streaming.runner import StreamWorkspace, run_available, run_replayed
 
+WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
+COUNT_DOCUMENTS = T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("id", T.StringType()),
+                                T.StructField("count", T.LongType()), T.StructField("body", T.StringType())])
 
-def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running word totals in an upsert target keyed by word.
+
+def word_count_job(lines: DataFrame, target: UpsertTable) -> DataStreamWriter:
+    """Keep word totals of a stream of lines current in ``target`` (schema ``WORD_TOTALS``).
 
     The streaming aggregate runs in update mode, so each micro-batch hands
     over only the words it changed, with their new totals; the target
     replaces those rows. State lives in the checkpoint, so a restart
     neither loses nor double counts lines.
     """
-    ws = StreamWorkspace(spark, "word-count-stream")
-    table = read_table(spark, data_dir, "word_lines")
-    target = UpsertTable(ws.output("counts"), ["word"], T.StructType([
-        T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())]))
+    words = without_marker(lines).select(
+        F.explode(split_dropping_trailing_empty(F.col("line"), " ")).alias("word"))
+    counts = words.filter(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.writeStream.outputMode("update").foreachBatch(target.write_batch)
 
-    def build(stream: DataFrame):
-        words = stream.filter(~F.col(EOS)).select(
-            F.explode(split_dropping_trailing_empty(F.col("line"), " ")).alias("word"))
-        counts = words.filter(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-        return counts.writeStream.outputMode("update").foreachBatch(target.write_batch)
 
-    run_replayed(spark, table, ws, build)
+def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running word totals in an upsert target keyed by word."""
+    ws = StreamWorkspace(spark, "word-count-stream")
+    target = UpsertTable(ws.output("counts"), ["word"], WORD_TOTALS)
+    run_replayed(spark, read_table(spark, data_dir, "word_lines"), ws, lambda lines: word_count_job(lines, target))
     return target.current(spark)
 
 
-def sensor_count_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per sensor with its current reading count.
+def sensor_count_job(readings: DataFrame, target: UpsertTable) -> DataStreamWriter:
+    """Keep one document per sensor with its reading count in ``target``
+    (schema ``COUNT_DOCUMENTS``): its id is the sensor id, its body
+    ``{"id", "count"}`` JSON. Each micro-batch replaces those it changed."""
+    counts = without_marker(readings).groupBy("id").agg(F.count(F.lit(1)).alias("count"))
+    docs = counts.select(F.col("id").alias("doc_id"), "id", "count", F.to_json(F.struct("id", "count")).alias("body"))
+    return docs.writeStream.outputMode("update").foreachBatch(target.write_batch)
 
-    Each micro-batch replaces the documents of the sensors it changed; the
-    document id is the sensor id and the body is ``{"id", "count"}`` JSON.
-    Returns the final documents as rows.
-    """
+
+def sensor_count_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final count documents of the readings, as rows."""
     ws = StreamWorkspace(spark, "sensor-count-docs")
     table = read_table(spark, data_dir, "sensor_readings").select("id", "seq")
-    target = UpsertTable(ws.output("docs"), ["doc_id"], T.StructType([
-        T.StructField("doc_id", T.StringType()), T.StructField("id", T.StringType()),
-        T.StructField("count", T.LongType()), T.StructField("body", T.StringType())]))
-
-    def build(stream: DataFrame):
-        counts = stream.filter(~F.col(EOS)).groupBy("id").agg(F.count(F.lit(1)).alias("count"))
-        docs = counts.select(F.col("id").alias("doc_id"), "id", "count",
-                             F.to_json(F.struct("id", "count")).alias("body"))
-        return docs.writeStream.outputMode("update").foreachBatch(target.write_batch)
-
-    run_replayed(spark, table, ws, build)
+    target = UpsertTable(ws.output("docs"), ["doc_id"], COUNT_DOCUMENTS)
+    run_replayed(spark, table, ws, lambda rows: sensor_count_job(rows, target))
     return target.current(spark).select("id", "count")
 
 
-def payment_reconciliation_stream(spark: SparkSession, data_dir: str, lower_s: int = -300,
-                                  upper_s: int = 300, delay: str = "2 hours") -> DataFrame:
-    """Payments joined with receipts of the same transaction within the
-    band, as a stream-stream inner join with watermarks on both sides.
+def payment_reconciliation_job(orders: DataFrame, receipts: DataFrame, folder: str, lower_s: int = -300,
+                               upper_s: int = 300, delay: str = "2 hours") -> DataStreamWriter:
+    """Append payments joined with receipts of the same transaction within
+    the band, as a stream-stream inner join with watermarks on both sides.
 
     The band on event time lets Spark drop buffered rows once the other
-    side's watermark has moved past their reach; every pair is appended
-    once to a file sink.
+    side's watermark has moved past their reach; every pair is appended once.
     """
-    ws = StreamWorkspace(spark, "payment-reconciliation-stream")
-    pays_t = read_table(spark, data_dir, "order_events").filter(
-        (F.col("event_type") == "pay") & (F.col("tx_id") != "")).select("order_id", "tx_id", "ts", "seq")
-    recs_t = read_table(spark, data_dir, "receipts").filter(F.col("tx_id") != "") \
-        .select("tx_id", "pay_channel", "ts", "seq")
-    rp = ArrivalReplay(spark, pays_t, f"{ws.input}/pays")
-    rr = ArrivalReplay(spark, recs_t, f"{ws.input}/receipts")
-    out = ws.output("pairs")
+    paid = (F.col("event_type") == "pay") & (F.col("tx_id") != "")
+    pays = with_event_time(rows_where(orders, paid), delay, name="pay_ts").select(
+        "order_id", F.col("tx_id").alias("pay_tx"), "pay_ts", F.col("seq").alias("pay_seq"))
+    recs = with_event_time(rows_where(receipts, F.col("tx_id") != ""), delay, name="receipt_ts").select(
+        "pay_channel", F.col("tx_id").alias("receipt_tx"), "receipt_ts", F.col("seq").alias("receipt_seq"))
+    in_band = ((F.col("pay_tx") == F.col("receipt_tx"))
+               & (F.col("receipt_ts") >= F.col("pay_ts") + F.expr(f"INTERVAL {lower_s} SECONDS"))
+               & (F.col("receipt_ts") <= F.col("pay_ts") + F.expr(f"INTERVAL {upper_s} SECONDS")))
+    pairs = pays.join(recs, in_band, "inner").select(
+        F.col("pay_tx").alias("tx_id"), "order_id", "pay_ts", "receipt_ts", "pay_channel", "pay_seq", "receipt_seq")
+    return pairs.writeStream.format("parquet").option("path", folder)
 
-    def side(replay: ArrivalReplay, prefix: str) -> DataFrame:
-        s = replay.stream().withColumn(f"{prefix}_ts", marked_event_time(F.timestamp_seconds("ts")))
-        s = drop_marker(s.withWatermark(f"{prefix}_ts", delay), f"{prefix}_ts")
-        return s.withColumnRenamed("seq", f"{prefix}_seq").withColumnRenamed("tx_id", f"{prefix}_tx") \
-            .drop("ts", EOS)
 
-    steps = [lambda k=k: (rp.stage(k), rr.stage(k)) for k in range(rp.slices)]
-    steps.append(lambda: (rp.stage_end(), rr.stage_end()))
+def payment_reconciliation_stream(spark: SparkSession, data_dir: str, lower_s: int = -300,
+                                  upper_s: int = 300, delay: str = "2 hours") -> DataFrame:
+    """Matched payments and receipts, from both tables in arrival order."""
+    ws = StreamWorkspace(spark, "payment-reconciliation-stream")
+    orders = ArrivalReplay(spark, read_table(spark, data_dir, "order_events"), f"{ws.input}/orders")
+    receipts = ArrivalReplay(spark, read_table(spark, data_dir, "receipts"), f"{ws.input}/receipts")
+    out = ws.output("pairs")
+    steps = [lambda k=k: (orders.stage(k), receipts.stage(k)) for k in range(orders.slices)]
+    steps.append(lambda: (orders.stage_end(), receipts.stage_end()))
     for stage in steps:
         stage()
-        p, r = side(rp, "pay"), side(rr, "receipt")
-        cond = ((F.col("pay_tx") == F.col("receipt_tx"))
-                & (F.col("receipt_ts") >= F.col("pay_ts") + F.expr(f"INTERVAL {lower_s} SECONDS"))
-                & (F.col("receipt_ts") <= F.col("pay_ts") + F.expr(f"INTERVAL {upper_s} SECONDS")))
-        pairs = p.join(r, cond, "inner").select(
-            F.col("pay_tx").alias("tx_id"), "order_id", "pay_ts", "receipt_ts", "pay_channel",
-            "pay_seq", "receipt_seq")
-        q = pairs.writeStream.format("parquet").option("path", out) \
-            .option("checkpointLocation", ws.checkpoint).trigger(availableNow=True).start()
-        q.awaitTermination()
+        job = payment_reconciliation_job(orders.stream(), receipts.stream(), out, lower_s, upper_s, delay)
+        run_available(job, ws.checkpoint)
     return spark.read.parquet(out)
 
 

@@ -17,23 +17,29 @@ import pandas as pd
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
                                                       StatefulProcessorHandle, TimerValues)
 
-_BUFFER_SCHEMA = "ts LONG, seq LONG, v DOUBLE, d LONG, s STRING"
+def _plain_rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    """Rows as tuples of plain Python values, with None for nulls."""
+    picked = pdf[columns].astype(object)
+    return list(picked.where(picked.notna(), None).itertuples(index=False, name=None))
 
 
 class OrderedRelease(StatefulProcessor):
     """Buffer rows per key; release them in (ts, seq) order once the
     watermark has passed them. Subclasses implement ``start`` (initial
     fold state), ``step`` (one released row) and optionally ``on_watermark``
-    (after a release, e.g. to fire due deadlines); each returns output
-    tuples. Input columns: ``ts`` (epoch s), ``seq`` and optional ``v``
-    (number), ``d`` (long) and ``s`` (text) payloads."""
+    (after a release, e.g. to fire due deadlines); ``step`` and
+    ``on_watermark`` add output tuples to ``out``. A row is ``(ts, seq,
+    *payload)``, with ``ts`` in epoch seconds."""
 
+    payload = ""
     fold_schema = "x LONG"
     output_columns: list[str] = []
 
     def init(self, handle: StatefulProcessorHandle) -> None:
+        fields = ["ts LONG", "seq LONG"] + [f.strip() for f in self.payload.split(",") if f]
+        self.columns = [f.split()[0] for f in fields]
         self.handle = handle
-        self.buffer = handle.getListState("buffer", _BUFFER_SCHEMA)
+        self.buffer = handle.getListState("buffer", ", ".join(fields))
         self.fold = handle.getValueState("fold", self.fold_schema)
         self.timer = handle.getValueState("timer", "at LONG")
 
@@ -51,41 +57,30 @@ class OrderedRelease(StatefulProcessor):
         """Extra event time (s) at which the key needs a callback."""
         return None
 
-    # -- plumbing ------------------------------------------------------------
-    def _arm(self, at_s: int | None) -> None:
-        current = self.timer.get()
-        if current is not None:
-            self.handle.deleteTimer(current[0])
-        if at_s is None:
-            self.timer.clear()
-        else:
-            self.handle.registerTimer(at_s * 1000)
-            self.timer.update((at_s * 1000,))
+    def is_over(self, state: tuple, watermark_s: int) -> bool:
+        """Whether no later row can depend on ``state``, so that it can go."""
+        return False
 
+    # -- plumbing ------------------------------------------------------------
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues
                         ) -> Iterator[pd.DataFrame]:
-        fresh = []
+        earliest = None
         for pdf in rows:
-            for col in ("v", "d", "s"):
-                if col not in pdf:
-                    pdf[col] = None
-            fresh.extend(pdf[["ts", "seq", "v", "d", "s"]].itertuples(index=False, name=None))
-        if fresh:
-            self.buffer.appendList([(int(t), int(q), None if v is None or pd.isna(v) else float(v),
-                                     None if d is None or pd.isna(d) else int(d),
-                                     None if s is None or (not isinstance(s, str) and pd.isna(s))
-                                     else str(s)) for t, q, v, d, s in fresh])
-            self._schedule()
+            fresh = _plain_rows(pdf, self.columns)
+            if fresh:
+                self.buffer.appendList(fresh)
+                first = min(r[0] for r in fresh)
+                earliest = first if earliest is None else min(earliest, first)
+        armed = self.timer.get()
+        if earliest is not None and (armed is None or earliest < armed[0]):
+            if armed is not None:
+                self.handle.deleteTimer(armed[0] * 1000)
+            self._arm(earliest)
         return iter([])
 
-    def _schedule(self) -> None:
-        pending = [r[0] for r in self.buffer.get()] if self.buffer.exists() else []
-        state = self.fold.get()
-        wake = [min(pending)] if pending else []
-        extra = self.next_wakeup(state) if state is not None else None
-        if extra is not None:
-            wake.append(extra)
-        self._arm(min(wake) if wake else None)
+    def _arm(self, at_s: int) -> None:
+        self.handle.registerTimer(at_s * 1000)
+        self.timer.update((at_s,))
 
     def handleExpiredTimer(self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
                            ) -> Iterator[pd.DataFrame]:
@@ -93,7 +88,7 @@ class OrderedRelease(StatefulProcessor):
         wm_s = timerValues.getCurrentWatermarkInMs() // 1000
         rows = sorted(self.buffer.get(), key=lambda r: (r[0], r[1])) if self.buffer.exists() else []
         due = [r for r in rows if r[0] <= wm_s]
-        keep = [r for r in rows if r[0] > wm_s]
+        keep = rows[len(due):]
         state = self.fold.get()
         if state is None:
             state = self.start()
@@ -101,11 +96,19 @@ class OrderedRelease(StatefulProcessor):
         for r in due:
             state = self.step(key, state, r, out)
         state = self.on_watermark(key, state, wm_s, out)
-        self.fold.update(state)
-        self.buffer.clear()
-        if keep:
-            self.buffer.put(keep)
-        self._schedule()
+        if due:
+            self.buffer.clear()
+            if keep:
+                self.buffer.put(keep)
+        wake = [keep[0][0]] if keep else []
+        if self.is_over(state, wm_s):
+            self.fold.clear()
+        else:
+            self.fold.update(state)
+            extra = self.next_wakeup(state)
+            wake += [] if extra is None else [extra]
+        if wake:
+            self._arm(min(wake))
         if out:
             yield pd.DataFrame(out, columns=self.output_columns)
 
@@ -134,28 +137,120 @@ class FailedLoginPairs(OrderedRelease):
         return (False, None, None)
 
 
+class FailureRuns(OrderedRelease):
+    """Every run of two or three successive failures that spans less than
+    ``within_s`` seconds; the state holds the last two failures."""
+
+    fold_schema = "ts1 LONG, seq1 LONG, ts2 LONG, seq2 LONG"
+    output_columns = ["user_id", "first_seq", "length", "first_ts_s", "last_ts_s", "seqs"]
+
+    def __init__(self, within_s: int = 3):
+        self.within_s = within_s
+
+    def start(self):
+        return (None, None, None, None)
+
+    def step(self, key, state, row, out):
+        ts1, seq1, ts2, seq2 = state
+        ts, seq = row[0], row[1]
+        if ts1 is not None and ts - ts1 < self.within_s:
+            out.append((key[0], seq1, 2, ts1, ts, [seq1, seq]))
+        if ts2 is not None and ts - ts2 < self.within_s:
+            out.append((key[0], seq2, 3, ts2, ts, [seq2, seq1, seq]))
+        return (ts, seq, ts1, seq1)
+
+    def is_over(self, state, watermark_s):
+        return state[0] is None or watermark_s - state[0] >= self.within_s
+
+
+class CreateThenPay(OrderedRelease):
+    """Match each create with the first later pay of its order if that comes
+    less than ``within_s`` seconds later; otherwise the create times out, at
+    the latest when the watermark reaches its deadline."""
+
+    payload = "event_type STRING, tx_id STRING"
+    fold_schema = "open ARRAY<STRUCT<ts: LONG, seq: LONG>>"
+    output_columns = ["order_id", "status", "create_ts_s", "create_seq", "pay_ts_s", "pay_seq", "tx_id"]
+
+    def __init__(self, within_s: int = 900):
+        self.within_s = within_s
+
+    def start(self):
+        return ([],)
+
+    def step(self, key, state, row, out):
+        ts, seq, kind, tx_id = row
+        if kind == "create":
+            return ([*state[0], (ts, seq)],)
+        for c_ts, c_seq in state[0]:
+            if ts - c_ts < self.within_s:
+                out.append((key[0], "matched", c_ts, c_seq, ts, seq, tx_id))
+            else:
+                out.append((key[0], "timeout", c_ts, c_seq, None, None, None))
+        return ([],)
+
+    def on_watermark(self, key, state, watermark_s, out):
+        due = [c for c in state[0] if c[0] + self.within_s <= watermark_s]
+        out.extend((key[0], "timeout", c[0], c[1], None, None, None) for c in due)
+        return ([(c[0], c[1]) for c in state[0][len(due):]],)
+
+    def next_wakeup(self, state):
+        return state[0][0][0] + self.within_s if state[0] else None
+
+    def is_over(self, state, watermark_s):
+        return not state[0]
+
+
 class DailyClickCap(OrderedRelease):
     """Per (user, ad): clicks numbered per day pass up to ``cap``; click
-    ``cap + 1`` of a day raises one alert; later clicks that day drop.
-    ``d`` carries the click's day number."""
+    ``cap + 1`` of a day raises one alert; later clicks that day drop. A
+    day's count is cleared once no click of that day can follow."""
+
+    DAY_AT_MOST_S = 25 * 3600
 
-    fold_schema = "day LONG, n LONG"
-    output_columns = ["user_id", "ad_id", "ts", "seq", "day", "click_no", "kind"]
+    payload = "day LONG, province STRING, city STRING"
+    fold_schema = "day LONG, n LONG, ts LONG"
+    output_columns = ["user_id", "ad_id", "province", "city", "ts", "seq", "day", "click_no", "kind"]
 
     def __init__(self, cap: int = 100):
         self.cap = cap
 
     def start(self):
-        return (None, 0)
+        return (None, 0, None)
+
+    def step(self, key, state, row, out):
+        ts, seq, day, province, city = row
+        n = state[1] + 1 if day == state[0] else 1
+        if n <= self.cap + 1:
+            kind = "passed" if n <= self.cap else "alert"
+            out.append((key[0], key[1], province, city, ts, seq, day, n, kind))
+        return (day, n, ts)
+
+    def next_wakeup(self, state):
+        return None if state[2] is None else state[2] + self.DAY_AT_MOST_S
+
+    def is_over(self, state, watermark_s):
+        return state[2] is None or state[2] + self.DAY_AT_MOST_S <= watermark_s
+
+
+class LastRows(OrderedRelease):
+    """Count and mean temperature over each row and the ``rows`` before it."""
+
+    payload = "temperature DOUBLE"
+    fold_schema = "recent ARRAY<DOUBLE>"
+    output_columns = ["id", "seq", "ts_s", "cnt", "avg_temperature"]
+
+    def __init__(self, rows: int = 2):
+        self.rows = rows
+
+    def start(self):
+        return ([],)
 
     def step(self, key, state, row, out):
-        day, n = state
-        n = n + 1 if day == row[3] else 1
-        if n <= self.cap:
-            out.append((key[0], key[1], row[0], row[1], row[3], n, "passed"))
-        elif n == self.cap + 1:
-            out.append((key[0], key[1], row[0], row[1], row[3], n, "alert"))
-        return (row[3], n)
+        frame = [row[2], *state[0]]
+        known = [v for v in frame if v is not None]
+        out.append((key[0], row[1], row[0], len(frame), sum(known) / len(known) if known else None))
+        return (frame[:self.rows],)
 
 
 class RisingTimer(OrderedRelease):
@@ -163,6 +258,7 @@ class RisingTimer(OrderedRelease):
     cancels; an equal reading does nothing; the first never arms. Rows at
     or before a deadline are handled before it fires."""
 
+    payload = "temperature DOUBLE"
     fold_schema = "has_prev BOOLEAN, prev DOUBLE, armed BOOLEAN, armed_ts LONG, armed_seq LONG"
     output_columns = ["id", "armed_seq", "armed_ts_s"]
 
@@ -264,28 +360,88 @@ class OrderStatus(StatefulProcessor):
         pass
 
 
-class LastValueJump(StatefulProcessor):
-    """Per key, compare each reading with the previous one in seq order and
-    emit a jump above ``threshold``; the last value is kept as state."""
+class ArrivalFold(StatefulProcessor):
+    """Fold each key's rows in order of arrival: micro-batch by micro-batch,
+    and by ``seq`` inside one. A row is ``(seq, *columns)``."""
 
-    output_columns = ["id", "seq", "previous_temperature", "temperature"]
+    columns: list[str] = []
+    fold_schema = "x LONG"
+    output_columns: list[str] = []
 
-    def __init__(self, threshold: float = 10.0):
-        self.threshold = threshold
+    def start(self) -> tuple:
+        raise NotImplementedError
+
+    def step(self, key, state: tuple, row: tuple, out: list) -> tuple:
+        raise NotImplementedError
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "seq LONG, v DOUBLE")
+        self.fold = handle.getValueState("fold", self.fold_schema)
 
     def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        prev = self.last.get()
-        out = []
-        for q, v in zip(batch["seq"], batch["temperature"]):
-            if prev is not None and abs(v - prev[1]) > self.threshold:
-                out.append((key[0], int(q), prev[1], float(v)))
-            prev = (int(q), float(v))
-        self.last.update(prev)
+        batch = [r for pdf in rows for r in _plain_rows(pdf, ["seq", *self.columns])]
+        state = self.fold.get() or self.start()
+        out: list = []
+        for row in sorted(batch, key=lambda r: r[0]):
+            state = self.step(key, state, row, out)
+        self.fold.update(state)
         return iter([pd.DataFrame(out, columns=self.output_columns)] if out else [])
 
     def close(self) -> None:
         pass
+
+
+class LastValueJump(ArrivalFold):
+    """A reading more than ``threshold`` away from the previous one alerts."""
+
+    columns = ["temperature"]
+    fold_schema = "v DOUBLE"
+    output_columns = ["id", "seq", "previous_temperature", "temperature"]
+
+    def __init__(self, threshold: float = 10.0):
+        self.threshold = threshold
+
+    def start(self):
+        return (None,)
+
+    def step(self, key, state, row, out):
+        if state[0] is not None and abs(row[1] - state[0]) > self.threshold:
+            out.append((key[0], row[0], state[0], row[1]))
+        return (row[1],)
+
+
+class CountWindow(ArrivalFold):
+    """One result for every ``size`` readings, when the last of them arrives."""
+
+    columns = ["temperature", "ts"]
+    fold_schema = "n LONG, low DOUBLE"
+    output_columns = ["id", "window_no", "min_temperature", "last_ts_s"]
+
+    def __init__(self, size: int = 10):
+        self.size = size
+
+    def start(self):
+        return (0, None)
+
+    def step(self, key, state, row, out):
+        n, low = state[0] + 1, row[1] if state[1] is None else min(state[1], row[1])
+        if n % self.size:
+            return (n, low)
+        out.append((key[0], n // self.size, low, row[2]))
+        return (n, None)
+
+
+class CountChanges(ArrivalFold):
+    """Changes of a running count: the old value is retracted, the new one added."""
+
+    fold_schema = "n LONG"
+    output_columns = ["id", "seq", "op", "cnt"]
+
+    def start(self):
+        return (0,)
+
+    def step(self, key, state, row, out):
+        n = state[0]
+        if n:
+            out.append((key[0], row[0], "retract", n))
+        out.append((key[0], row[0], "add", n + 1))
+        return (n + 1,)

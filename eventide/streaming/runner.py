@@ -37,16 +37,21 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a job from its checkpoint over all input there is, then stop."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_replayed(spark: SparkSession, table: DataFrame, ws: StreamWorkspace,
-                 build: Callable[[DataFrame], DataStreamWriter], slices: int = 4) -> None:
-    """Stage ``table`` slice by slice and run the query after each slice,
-    then once more after the end marker."""
+                 *jobs: Callable[[DataFrame], DataStreamWriter], slices: int = 4) -> None:
+    """Stage ``table`` slice by slice and run the jobs after each slice,
+    then once more after the end marker. Each job has its own checkpoint."""
     replay = ArrivalReplay(spark, table, ws.input, slices)
     steps = [lambda k=k: replay.stage(k) for k in range(slices)] + [replay.stage_end]
     for stage in steps:
         stage()
-        writer = build(replay.stream())
-        query = writer.option("checkpointLocation", ws.checkpoint).trigger(availableNow=True).start()
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        for number, job in enumerate(jobs):
+            run_available(job(replay.stream()), f"{ws.checkpoint}/{number}")

@@ -1,5 +1,8 @@
 """Streaming sensor windows: arrival-time windows, and event-time window
-minima with allowed lateness plus a side output of too-late rows."""
+minima with allowed lateness plus a side output of too-late rows.
+
+Each ``..._job`` takes a stream of readings and returns the writer to start.
+"""
 
 from __future__ import annotations
 
@@ -9,86 +12,82 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.sinks.upsert import UpsertTable
-from eventide.sources.replay import EOS, ArrivalReplay, drop_marker, marked_event_time
+from eventide.sources.replay import rows_where, with_event_time, without_marker
 from eventide.sources.tables import read_table
 from eventide.streaming.runner import StreamWorkspace, run_replayed
 
-_MIN_SCHEMA = T.StructType([T.StructField("id", T.StringType()),
-                            T.StructField("window_end", T.TimestampType()),
-                            T.StructField("min_temperature", T.DoubleType())])
+MINIMA = T.StructType([T.StructField("id", T.StringType()),
+                       T.StructField("window_end", T.TimestampType()),
+                       T.StructField("min_temperature", T.DoubleType())])
 
 
-def sensor_processing_time_window(spark: SparkSession, data_dir: str, size_s: int = 15
-                                  ) -> DataFrame:
+def _keep_minima(rows: DataFrame, time: str, size_s: int, target: UpsertTable) -> DataStreamWriter:
+    mins = rows.groupBy("id", F.window(time, f"{size_s} seconds").alias("w")) \
+        .agg(F.min("temperature").alias("min_temperature")) \
+        .select("id", F.col("w.end").alias("window_end"), "min_temperature")
+    return mins.writeStream.outputMode("update").foreachBatch(target.write_batch)
+
+
+def arrival_minima_job(readings: DataFrame, target: UpsertTable, size_s: int = 15) -> DataStreamWriter:
     """Minimum temperature per sensor in windows of arrival (wall-clock)
     time: each row is stamped when its micro-batch runs, so the result
-    depends on when data arrives, not on its event time."""
-    ws = StreamWorkspace(spark, "processing-time-window")
-    table = read_table(spark, data_dir, "sensor_readings").filter(F.col("temperature").isNotNull())
-    target = UpsertTable(ws.output("minima"), ["id", "window_end"], _MIN_SCHEMA)
+    depends on when data arrives, not on its event time. Arrival times only
+    grow, so a watermark without delay frees every window that has passed."""
+    rows = without_marker(readings).filter(F.col("temperature").isNotNull()) \
+        .withColumn("arrival", F.current_timestamp()).withWatermark("arrival", "0 seconds")
+    return _keep_minima(rows, "arrival", size_s, target)
 
-    def build(stream: DataFrame):
-        rows = stream.filter(~F.col(EOS)).withColumn("arrival", F.current_timestamp())
-        mins = rows.groupBy("id", F.window("arrival", f"{size_s} seconds").alias("w")) \
-            .agg(F.min("temperature").alias("min_temperature")) \
-            .select("id", F.col("w.end").alias("window_end"), "min_temperature")
-        return mins.writeStream.outputMode("update").foreachBatch(target.write_batch)
 
-    run_replayed(spark, table, ws, build)
+def sensor_processing_time_window(spark: SparkSession, data_dir: str, size_s: int = 15
+                                  ) -> DataFrame:
+    """Minima per sensor and arrival-time window, from the readings in arrival order."""
+    ws = StreamWorkspace(spark, "processing-time-window")
+    target = UpsertTable(ws.output("minima"), ["id", "window_end"], MINIMA)
+    run_replayed(spark, read_table(spark, data_dir, "sensor_readings"), ws,
+                 lambda rows: arrival_minima_job(rows, target, size_s))
     return target.current(spark)
 
 
-def sensor_late_data_stream(spark: SparkSession, data_dir: str, size_s: int = 15,
-                            delay_s: int = 3, lateness_s: int = 60) -> DataFrame:
+def late_minima_job(readings: DataFrame, target: UpsertTable, size_s: int = 15, delay_s: int = 3,
+                    lateness_s: int = 60) -> DataStreamWriter:
     """Window minima that accept late rows for ``lateness_s`` after the
-    watermark (largest ts minus ``delay_s``) passes a window, kept current
-    in an upsert table; rows later than that go to a side output.
-
-    The aggregate's watermark is the delay plus the lateness, so a window
-    is updated by late rows until then and dropped after. A second query
-    on the same input tags the rows that arrive beyond the lateness: its
-    grouped state function sees the watermark and keeps no state.
-    """
-    ws = StreamWorkspace(spark, "late-data-stream")
-    table = read_table(spark, data_dir, "sensor_readings").filter(F.col("temperature").isNotNull())
-    target = UpsertTable(ws.output("minima"), ["id", "window_end"], _MIN_SCHEMA)
-    too_late_dir = ws.output("too_late")
-    replay = ArrivalReplay(spark, table, ws.input)
-
-    def watermarked(stream: DataFrame, delay: int) -> DataFrame:
-        s = stream.withColumn("event_ts", marked_event_time(F.timestamp_seconds("ts")))
-        return drop_marker(s.withWatermark("event_ts", f"{delay} seconds"), "event_ts")
-
-    def minima(stream: DataFrame):
-        rows = watermarked(stream, delay_s + lateness_s)
-        mins = rows.groupBy("id", F.window("event_ts", f"{size_s} seconds").alias("w")) \
-            .agg(F.min("temperature").alias("min_temperature")) \
-            .select("id", F.col("w.end").alias("window_end"), "min_temperature")
-        return mins.writeStream.outputMode("update").foreachBatch(target.write_batch)
+    watermark passes a window: the aggregate's own watermark is the delay
+    plus the lateness, so late rows update a window until then."""
+    known = rows_where(readings, F.col("temperature").isNotNull())
+    return _keep_minima(with_event_time(known, f"{delay_s + lateness_s} seconds"), "event_ts", size_s, target)
 
+
+def too_late_job(readings: DataFrame, folder: str, size_s: int = 15, delay_s: int = 3,
+                 lateness_s: int = 60) -> DataStreamWriter:
+    """Append the rows that arrive beyond the allowed lateness. The grouped
+    state function sees the watermark and keeps no state."""
     def tag(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        wm_s = state.getCurrentWatermarkMs() // 1000 + delay_s
+        watermark_s = state.getCurrentWatermarkMs() // 1000
         for pdf in pdfs:
             end = (pdf["ts"] // size_s + 1) * size_s
-            late = pdf[end + lateness_s <= wm_s - delay_s]
+            late = pdf[end + lateness_s <= watermark_s]
             if len(late):
                 yield late[["seq", "id", "temperature", "ts"]]
 
-    def side(stream: DataFrame):
-        rows = watermarked(stream, delay_s).select("id", "seq", "temperature", "ts", "event_ts")
-        late = rows.groupBy("id").applyInPandasWithState(
-            tag, "seq LONG, id STRING, temperature DOUBLE, ts LONG", "ts LONG", "append",
-            GroupStateTimeout.NoTimeout)
-        return late.writeStream.format("parquet").option("path", too_late_dir)
-
-    steps = [lambda k=k: replay.stage(k) for k in range(replay.slices)] + [replay.stage_end]
-    for stage in steps:
-        stage()
-        for name, build in (("minima", minima), ("too_late", side)):
-            q = build(replay.stream()).option("checkpointLocation", f"{ws.checkpoint}/{name}") \
-                .trigger(availableNow=True).start()
-            q.awaitTermination()
+    known = with_event_time(rows_where(readings, F.col("temperature").isNotNull()), f"{delay_s} seconds")
+    late = known.select("id", "seq", "temperature", "ts", "event_ts").groupBy("id").applyInPandasWithState(
+        tag, "seq LONG, id STRING, temperature DOUBLE, ts LONG", "ts LONG", "append", GroupStateTimeout.NoTimeout)
+    return late.writeStream.format("parquet").option("path", folder)
+
+
+def sensor_late_data_stream(spark: SparkSession, data_dir: str, size_s: int = 15,
+                            delay_s: int = 3, lateness_s: int = 60) -> DataFrame:
+    """Window minima with allowed lateness, kept current in an upsert table;
+    rows later than that go to a side output. Both from the readings in
+    arrival order."""
+    ws = StreamWorkspace(spark, "late-data-stream")
+    target = UpsertTable(ws.output("minima"), ["id", "window_end"], MINIMA)
+    too_late = ws.output("too_late")
+    run_replayed(spark, read_table(spark, data_dir, "sensor_readings"), ws,
+                 lambda rows: late_minima_job(rows, target, size_s, delay_s, lateness_s),
+                 lambda rows: too_late_job(rows, too_late, size_s, delay_s, lateness_s))
     return target.current(spark)

@@ -1,164 +1,200 @@
 """Streaming windowed analyses: closed windows appended once, or window
-aggregates kept current in an upsert table."""
+aggregates kept current in an upsert table.
+
+Each ``..._job`` takes a stream of its table's rows (a topic, a growing
+folder, a replay) and returns the writer to start; the caller adds the
+checkpoint and the trigger. The ``..._stream`` functions run these jobs over
+a stored table in arrival order and return what they wrote.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from eventide.operators.windows import per_window_rank
 from eventide.sinks.upsert import UpsertTable
 from eventide.sources.parsing import quarantined, tag_access_log
-from eventide.sources.replay import EOS, ArrivalReplay, drop_marker, marked_event_time
+from eventide.sources.replay import rows_where, with_event_time, without_marker
 from eventide.sources.tables import read_table
 from eventide.streaming.runner import StreamWorkspace, run_replayed
 
 HOUR = 3600
 
+PAGE_VIEWS = T.StructType([T.StructField("window_end", T.TimestampType()), T.StructField("pv", T.LongType())])
+VISITORS = T.StructType([T.StructField("window_end", T.TimestampType()), T.StructField("uv", T.LongType())])
 
-def _event_stream(stream: DataFrame, delay: str, ts_expr=None) -> DataFrame:
-    ts = ts_expr if ts_expr is not None else F.timestamp_seconds(F.col("ts"))
-    marked = stream.withColumn("event_ts", marked_event_time(ts))
-    return drop_marker(marked.withWatermark("event_ts", delay), "event_ts")
 
+def pane_counts(events: DataFrame, size_s: int, slide_s: int, keys: Sequence[str],
+                block_s: int | None = None) -> DataFrame:
+    """Row counts per key and slide-long pane, grouped in blocks of sliding windows.
 
-def _top_n_closed_windows(counts: DataFrame, key: str, value: str, n: int, out: str):
-    """foreachBatch writer: rank the windows closed in this micro-batch.
-
-    In append mode every row of a window arrives in the batch where the
-    watermark passes its end, so ranking a batch's windows is exact. Each
-    batch overwrites its own folder, so a replayed batch writes the same
-    rows again instead of adding them.
+    A sliding window of ten minutes every five seconds would put each row
+    into 120 windows of state. Here a block covers all windows that end
+    within ``block_s`` seconds (by default the window's size), and state holds
+    one count per key and pane in each of the two blocks that need it. A
+    block is emitted once the watermark passes its end, so results come up to
+    ``block_s`` after their window closed; a shorter block brings them earlier
+    and keeps more copies. ``sliding_from_panes`` builds the windows.
+    """
+    block_s = block_s or size_s
+    if size_s % slide_s or block_s % slide_s:
+        raise ValueError("the window's size and its block must be multiples of the slide")
+    block = F.window("event_ts", f"{size_s + block_s} seconds", f"{block_s} seconds")
+    pane = F.floor(F.unix_seconds("event_ts") / F.lit(slide_s)) * F.lit(slide_s)
+    return events.groupBy(block.alias("_block"), pane.alias("_pane"), *keys).agg(F.count(F.lit(1)).alias("_n")) \
+        .select(F.unix_seconds("_block.start").alias("_start"), "_pane", *keys, "_n")
+
+
+def sliding_from_panes(panes: DataFrame, size_s: int, slide_s: int, keys: Sequence[str], count_name: str,
+                       block_s: int | None = None) -> DataFrame:
+    """The sliding windows of the blocks in ``panes``, one micro-batch of ``pane_counts``."""
+    start, pane = F.col("_start"), F.col("_pane")
+    first = F.greatest(pane, start + F.lit(size_s)) + F.lit(slide_s)
+    last = F.least(pane, start + F.lit(block_s or size_s)) + F.lit(size_s)
+    ends = panes.withColumn("_first", first).withColumn("_last", last).filter("_first <= _last") \
+        .select(F.explode(F.sequence("_first", "_last", F.lit(slide_s).cast("bigint"))).alias("_end"), *keys, "_n")
+    return ends.groupBy("_end", *keys).agg(F.sum("_n").alias(count_name)) \
+        .select(F.timestamp_seconds("_end").alias("window_end"), *keys, count_name)
+
+
+def _top_windows_job(events: DataFrame, folder: str, key: str, value: str, n: int, size_s: int, slide_s: int,
+                     block_s: int | None) -> DataStreamWriter:
+    """Append the ``n`` largest keys of every closed window to ``folder``.
+
+    All panes of a block arrive in the micro-batch in which the watermark
+    passes its end, so ranking a batch's windows is exact. Each batch
+    overwrites its own folder, so a replayed batch writes the same rows again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        ranked = per_window_rank(batch, ["window_end"], [F.col(value).desc(), F.col(key).asc()], n)
+        counts = sliding_from_panes(batch, size_s, slide_s, [key], value, block_s)
+        ranked = per_window_rank(counts, ["window_end"], [F.col(value).desc(), F.col(key).asc()], n)
         ranked.select("window_end", F.col("rank").cast("int"), key, value) \
-            .write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-    return write
+            .write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
+    return pane_counts(events, size_s, slide_s, [key], block_s).writeStream.outputMode("append").foreachBatch(write)
 
-def _sliding(stream: DataFrame, size_s: int, slide_s: int, keys: list[str], name: str) -> DataFrame:
-    w = F.window("event_ts", f"{size_s} seconds", f"{slide_s} seconds")
-    return stream.groupBy(w.alias("w"), *keys).agg(F.count(F.lit(1)).alias(name)) \
-        .select(F.col("w.end").alias("window_end"), *keys, name)
+
+def hot_items_job(behavior: DataFrame, folder: str, n: int = 3, size_s: int = HOUR, slide_s: int = 300,
+                  delay: str = "4 hours", block_s: int | None = None) -> DataStreamWriter:
+    """Top viewed items per sliding window from a stream of user behaviour."""
+    views = with_event_time(rows_where(behavior, F.col("behavior") == "pv"), delay)
+    return _top_windows_job(views, folder, "item_id", "clicks", n, size_s, slide_s, block_s)
 
 
 def hot_items_stream(spark: SparkSession, data_dir: str, n: int = 3, size_s: int = HOUR,
                      slide_s: int = 300, delay: str = "4 hours") -> DataFrame:
-    """Top items per sliding window, each window appended once it closes."""
+    """Top items per sliding window, each window appended once after it closes."""
     ws = StreamWorkspace(spark, "hot-items-stream")
     table = read_table(spark, data_dir, "user_behavior").select("item_id", "behavior", "ts", "seq")
     out = ws.output("top")
+    run_replayed(spark, table, ws, lambda rows: hot_items_job(rows, out, n, size_s, slide_s, delay))
+    return spark.read.parquet(out).select("window_end", "rank", "item_id", "clicks")
 
-    def build(stream: DataFrame):
-        ev = _event_stream(stream.filter((F.col("behavior") == "pv") | F.col(EOS)), delay)
-        counts = _sliding(ev, size_s, slide_s, ["item_id"], "clicks")
-        return counts.writeStream.outputMode("append").foreachBatch(
-            _top_n_closed_windows(counts, "item_id", "clicks", n, out))
 
-    run_replayed(spark, table, ws, build)
-    return spark.read.parquet(out).select("window_end", "rank", "item_id", "clicks")
+def ad_click_counts_job(clicks: DataFrame, folder: str, size_s: int = 600, slide_s: int = 5,
+                        delay: str = "2 hours", block_s: int | None = None) -> DataStreamWriter:
+    """Sliding click counts per user and ad from a stream of clicks."""
+    keys = ["user_id", "ad_id"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sliding_from_panes(batch, size_s, slide_s, keys, "clicks", block_s) \
+            .write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    panes = pane_counts(with_event_time(clicks, delay), size_s, slide_s, keys, block_s)
+    return panes.writeStream.outputMode("append").foreachBatch(write)
 
 
 def ad_click_counts_stream(spark: SparkSession, data_dir: str, size_s: int = 600,
                            slide_s: int = 5, delay: str = "2 hours") -> DataFrame:
-    """Sliding click counts per user and ad, appended as windows close."""
+    """Sliding click counts per user and ad, appended after windows close."""
     ws = StreamWorkspace(spark, "ad-click-counts-stream")
     table = read_table(spark, data_dir, "ad_clicks").select("user_id", "ad_id", "ts", "seq")
     out = ws.output("counts")
+    run_replayed(spark, table, ws, lambda rows: ad_click_counts_job(rows, out, size_s, slide_s, delay))
+    return spark.read.parquet(out).select("window_end", "user_id", "ad_id", "clicks")
 
-    def build(stream: DataFrame):
-        counts = _sliding(_event_stream(stream, delay), size_s, slide_s, ["user_id", "ad_id"], "clicks")
-        return counts.writeStream.outputMode("append").format("parquet").option("path", out)
 
-    run_replayed(spark, table, ws, build)
-    return spark.read.parquet(out)
+def hot_pages_job(log: DataFrame, folder: str, n: int = 3, size_s: int = 600, slide_s: int = 5,
+                  delay: str = "15 minutes", block_s: int | None = None) -> DataStreamWriter:
+    """Top URLs per sliding window from a stream of raw access-log lines."""
+    good = rows_where(tag_access_log(log), F.col("reason").isNull())
+    views = with_event_time(good, delay, F.col("ts"))
+    return _top_windows_job(views, folder, "url", "views", n, size_s, slide_s, block_s)
+
+
+def access_log_quarantine_job(log: DataFrame, folder: str) -> DataStreamWriter:
+    """Append the lines of a raw access log that do not parse, with a reason."""
+    return quarantined(tag_access_log(without_marker(log))).writeStream.format("parquet").option("path", folder)
 
 
 def hot_pages_stream(spark: SparkSession, data_dir: str, n: int = 3, size_s: int = 600,
                      slide_s: int = 5, delay: str = "15 minutes") -> DataFrame:
     """Top URLs per sliding window from the raw log as a stream.
 
-    Two queries share the replayed log: one appends unparsable lines to a
-    quarantine, the other watermarks the parsed time and appends each
-    closed window's top URLs.
+    Two jobs share the log: one appends unparsable lines to a quarantine,
+    the other appends each closed window's top URLs.
     """
     ws = StreamWorkspace(spark, "hot-pages-stream")
-    table = read_table(spark, data_dir, "access_log")
     out, bad = ws.output("top"), ws.output("quarantine")
-    replay = ArrivalReplay(spark, table, ws.input)
-
-    def ranked(stream: DataFrame):
-        tagged = tag_access_log(stream)
-        good = tagged.filter(F.col("reason").isNull() | F.col(EOS))
-        ev = _event_stream(good, delay, ts_expr=F.col("ts"))
-        counts = _sliding(ev, size_s, slide_s, ["url"], "views")
-        return counts.writeStream.outputMode("append").foreachBatch(
-            _top_n_closed_windows(counts, "url", "views", n, out))
-
-    def quarantine(stream: DataFrame):
-        rejected = quarantined(tag_access_log(stream.filter(~F.col(EOS))))
-        return rejected.writeStream.format("parquet").option("path", bad)
-
-    steps = [lambda k=k: replay.stage(k) for k in range(replay.slices)] + [replay.stage_end]
-    for stage in steps:
-        stage()
-        for name, build in (("rank", ranked), ("quarantine", quarantine)):
-            q = build(replay.stream()).option("checkpointLocation", f"{ws.checkpoint}/{name}") \
-                .trigger(availableNow=True).start()
-            q.awaitTermination()
+    run_replayed(spark, read_table(spark, data_dir, "access_log"), ws,
+                 lambda log: hot_pages_job(log, out, n, size_s, slide_s, delay),
+                 lambda log: access_log_quarantine_job(log, bad))
     return spark.read.parquet(out).select("window_end", "rank", "url", "views")
 
 
+def page_views_job(behavior: DataFrame, target: UpsertTable, size_s: int = HOUR,
+                   delay: str = "4 hours") -> DataStreamWriter:
+    """Keep page views per window current in ``target`` (schema ``PAGE_VIEWS``)."""
+    views = with_event_time(rows_where(behavior, F.col("behavior") == "pv"), delay)
+    counts = views.groupBy(F.window("event_ts", f"{size_s} seconds").alias("w")) \
+        .agg(F.count(F.lit(1)).alias("pv")).select(F.col("w.end").alias("window_end"), "pv")
+    return counts.writeStream.outputMode("update").foreachBatch(target.write_batch)
+
+
 def page_views_stream_upsert(spark: SparkSession, data_dir: str, size_s: int = HOUR,
                              delay: str = "4 hours") -> DataFrame:
     """Hourly page views kept as one document per window in an upsert
     table; every micro-batch replaces the windows it changed."""
     ws = StreamWorkspace(spark, "page-views-upsert")
     table = read_table(spark, data_dir, "user_behavior").select("behavior", "ts", "seq")
-    target = UpsertTable(ws.output("docs"), ["window_end"], T.StructType([
-        T.StructField("window_end", T.TimestampType()), T.StructField("pv", T.LongType())]))
-
-    def build(stream: DataFrame):
-        ev = _event_stream(stream.filter((F.col("behavior") == "pv") | F.col(EOS)), delay)
-        counts = ev.groupBy(F.window("event_ts", f"{size_s} seconds").alias("w")) \
-            .agg(F.count(F.lit(1)).alias("pv")).select(F.col("w.end").alias("window_end"), "pv")
-        return counts.writeStream.outputMode("update").foreachBatch(target.write_batch)
-
-    run_replayed(spark, table, ws, build)
+    target = UpsertTable(ws.output("docs"), ["window_end"], PAGE_VIEWS)
+    run_replayed(spark, table, ws, lambda rows: page_views_job(rows, target, size_s, delay))
     return target.current(spark)
 
 
-def unique_visitors_stream(spark: SparkSession, data_dir: str, size_s: int = HOUR,
-                           delay: str = "4 hours") -> DataFrame:
-    """Exact hourly distinct visitors kept current in an upsert table.
+def unique_visitors_job(behavior: DataFrame, target: UpsertTable, size_s: int = HOUR,
+                        delay: str = "4 hours") -> DataStreamWriter:
+    """Keep exact distinct visitors per window current in ``target`` (schema ``VISITORS``).
 
     A user's first page view in a window passes a streaming de-duplication
-    on ``(window_end, user_id)`` whose state the watermark expires; each
-    micro-batch counts the new users per window and adds them to the
+    on the window and the user, which is remembered until the window closes.
+    Each micro-batch counts the new users per window and adds them to the
     window's previous value as of the batches before it, so a replayed
     batch recomputes the same rows.
     """
-    ws = StreamWorkspace(spark, "unique-visitors-upsert")
-    table = read_table(spark, data_dir, "user_behavior").select("user_id", "behavior", "ts", "seq")
-    schema = T.StructType([T.StructField("window_end", T.TimestampType()),
-                           T.StructField("uv", T.LongType())])
-    target = UpsertTable(ws.output("uv"), ["window_end"], schema)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         new = batch.groupBy("window_end").agg(F.count(F.lit(1)).alias("_new"))
         before = target.current(batch.sparkSession, before_batch=batch_id)
         rows = new.join(before, "window_end", "left").select(
             "window_end", (F.coalesce(F.col("uv"), F.lit(0)) + F.col("_new")).alias("uv"))
         target.write_batch(rows, batch_id)
 
-    def build(stream: DataFrame):
-        ev = _event_stream(stream.filter((F.col("behavior") == "pv") | F.col(EOS)), delay)
-        # With the window itself in the key, a user is remembered until the window closes.
-        firsts = ev.withColumn("w", F.window("event_ts", f"{size_s} seconds")) \
-            .dropDuplicates(["w", "user_id"]).select(F.col("w.end").alias("window_end"), "user_id")
-        return firsts.writeStream.outputMode("append").foreachBatch(apply)
+    views = with_event_time(rows_where(behavior, F.col("behavior") == "pv"), delay)
+    firsts = views.withColumn("w", F.window("event_ts", f"{size_s} seconds")) \
+        .dropDuplicates(["w", "user_id"]).select(F.col("w.end").alias("window_end"), "user_id")
+    return firsts.writeStream.outputMode("append").foreachBatch(add)
+
 
-    run_replayed(spark, table, ws, build)
+def unique_visitors_stream(spark: SparkSession, data_dir: str, size_s: int = HOUR,
+                           delay: str = "4 hours") -> DataFrame:
+    """Exact hourly distinct visitors kept current in an upsert table."""
+    ws = StreamWorkspace(spark, "unique-visitors-upsert")
+    table = read_table(spark, data_dir, "user_behavior").select("user_id", "behavior", "ts", "seq")
+    target = UpsertTable(ws.output("uv"), ["window_end"], VISITORS)
+    run_replayed(spark, table, ws, lambda rows: unique_visitors_job(rows, target, size_s, delay))
     return target.current(spark)

@@ -5,9 +5,10 @@ import pytest
 from conftest import rows_of
 from pyspark.sql import functions as F
 
-from eventide.plans import ads, logins, orders, sensors, traffic, words
+from eventide.plans import ads, logins, orders, sensors, traffic, weblog, words
 from eventide.sources.tables import read_table
 from eventide.streaming import alerts, keyed, windows
+from eventide.streaming.runner import run_available, use_rocksdb_state
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +26,13 @@ PAIRS = [
     (alerts.sensor_jump_alert_resumable, sensors.sensor_jump_alert),
     (alerts.order_timeout_stream, orders.order_timeout),
     (alerts.click_blacklist_stream, ads.click_blacklist_alerts),
+    (alerts.capped_clicks_stream, ads.capped_clicks),
+    (alerts.login_fail_pattern_stream, logins.login_fail_pattern),
+    (alerts.sensor_over_rows_stream, sensors.sensor_over_rows),
+    (alerts.sensor_count_window_stream, sensors.sensor_count_window),
+    (alerts.sensor_retract_changelog_stream, sensors.sensor_retract_changelog),
+    (windows.ad_click_counts_stream, ads.ad_click_counts),
+    (windows.hot_pages_stream, weblog.hot_pages),
 ]
 
 
@@ -57,3 +65,26 @@ def test_rows_dated_far_ahead_survive(spark, small, tmp_path):
     rows.withColumn("ts", late).write.parquet(f"{tmp_path}/user_behavior.parquet")
     streamed = windows.page_views_stream_upsert(spark, str(tmp_path))
     assert streamed.agg(F.sum("pv")).first()[0] == rows.count()
+
+
+def test_creates_are_matched_or_time_out(spark, small):
+    found = alerts.order_pay_pattern_stream(spark, small)
+    matched = found.filter("status = 'matched'").select("order_id", "create_ts", "pay_ts", "create_seq", "pay_seq", "tx_id")
+    assert rows_of(matched) == rows_of(orders.order_pay_matches(spark, small))
+    timeouts = found.filter("status = 'timeout'").select("order_id", "create_ts", "create_seq")
+    assert rows_of(timeouts) == rows_of(orders.order_pay_timeouts(spark, small).drop("deadline_ts"))
+
+
+def test_job_follows_a_growing_folder(spark, tmp_path):
+    """A live stream has no end marker: windows appear as later rows close them. Rows are made up."""
+    use_rocksdb_state(spark)
+    source, out, state = f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/state"
+    schema = "item_id LONG, behavior STRING, ts LONG"
+    for rows in ([(1, "pv", 10), (1, "pv", 70), (2, "pv", 80), (2, "buy", 81)], [(3, "pv", 130)],
+                 [(4, "pv", 900)], [(5, "pv", 2000)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        live = spark.readStream.schema(schema).parquet(source)
+        run_available(windows.hot_items_job(live, out, n=1, size_s=120, slide_s=60, delay="1 minute"), state)
+    got = spark.read.parquet(out).select(F.unix_seconds("window_end"), "rank", "item_id", "clicks")
+    assert rows_of(got) == {(60, 1, 1, 1): 1, (120, 1, 1, 2): 1, (180, 1, 1, 1): 1, (240, 1, 3, 1): 1,
+                            (960, 1, 4, 1): 1, (1020, 1, 4, 1): 1}
