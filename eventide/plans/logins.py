@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import event_time
-from eventide.operators.scan import TS_CHUNK_SECONDS, neighbour, running
+from eventide.operators.patterns import with_recent
+from eventide.operators.scan import TS_CHUNK_SECONDS, running
 from eventide.sources.tables import read_table
 
 
@@ -43,34 +44,30 @@ def login_fail_pattern(spark: SparkSession, data_dir: str, within_s: int = 3) ->
     """Every run of two or three successive failures of a user whose span
     is less than ``within_s`` seconds; matches overlap.
 
-    Each failure is taken as the end of a run: its previous failure and
-    that one's previous give the runs of length 2 and 3.
+    Each failure is taken as the end of a run: the two failures before it
+    give the runs of length 2 and 3.
     """
-    fails = failures(spark, data_dir)
-    p1 = neighbour(fails, ["user_id"], ["ts", "seq"], _bucket(),
-                   {"ts": F.col("ts"), "seq": F.col("seq")}, prefix="p1_")
-    p2 = neighbour(p1, ["user_id"], ["ts", "seq"], _bucket(),
-                   {"ts": F.col("p1_ts"), "seq": F.col("p1_seq")}, prefix="p2_")
-    pairs = p2.filter(F.col("p1_ts").isNotNull()
-                      & (F.col("ts") - F.col("p1_ts") < F.lit(within_s))).select(
-        "user_id", F.col("p1_seq").alias("first_seq"), F.lit(2).alias("length"),
-        event_time("p1_ts").alias("first_ts"), event_time("ts").alias("last_ts"),
-        F.array("p1_seq", "seq").alias("seqs"))
-    triples = p2.filter(F.col("p2_ts").isNotNull()
-                        & (F.col("ts") - F.col("p2_ts") < F.lit(within_s))).select(
-        "user_id", F.col("p2_seq").alias("first_seq"), F.lit(3).alias("length"),
-        event_time("p2_ts").alias("first_ts"), event_time("ts").alias("last_ts"),
-        F.array("p2_seq", "p1_seq", "seq").alias("seqs"))
-    return pairs.unionByName(triples)
+    rows, w = with_recent(failures(spark, data_dir), ["user_id"], within_s)
+    back = rows.select("user_id", "ts", "seq", "_recent", *[
+        F.lag(c, n).over(w).alias(f"{c}{n}") for n in (1, 2) for c in ("ts", "seq")])
+
+    def run(length: int, seqs: list[str]) -> F.Column:
+        first = F.col(f"ts{length - 1}")
+        return F.when(F.col("ts") - first < F.lit(within_s), F.struct(
+            F.col(seqs[0]).alias("first_seq"), F.lit(length).alias("length"),
+            event_time(first).alias("first_ts"), event_time("ts").alias("last_ts"), F.array(*seqs).alias("seqs")))
+
+    runs = F.array_compact(F.array(run(2, ["seq1", "seq"]), run(3, ["seq2", "seq1", "seq"])))
+    return back.filter(~F.col("_recent")).select("user_id", F.inline(runs))
 
 
 def login_fail_strict_next(spark: SparkSession, data_dir: str, within_s: int = 3) -> DataFrame:
     """Neighbouring attempts of a user (successes included) that are both
     failures less than ``within_s`` seconds apart."""
     logins = read_table(spark, data_dir, "logins").select("user_id", "event_type", "ts", "seq")
-    prev = neighbour(logins, ["user_id"], ["ts", "seq"], _bucket(),
-                     {"type": F.col("event_type"), "ts": F.col("ts"), "seq": F.col("seq")})
-    hits = prev.filter((F.col("event_type") == "fail") & (F.col("prev_type") == "fail")
+    rows, w = with_recent(logins, ["user_id"], within_s)
+    prev = rows.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in ("event_type", "ts", "seq")])
+    hits = prev.filter(~F.col("_recent") & (F.col("event_type") == "fail") & (F.col("prev_event_type") == "fail")
                        & (F.col("ts") - F.col("prev_ts") < F.lit(within_s)))
     return hits.select("user_id", F.col("prev_seq").alias("first_seq"),
                        F.col("seq").alias("second_seq"),

@@ -3,7 +3,7 @@ to provider-receipt reconciliation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import event_time
@@ -92,25 +92,38 @@ def reconciliation_exceptions(spark: SparkSession, data_dir: str, lower_s: int =
                               upper_s: int = 300) -> DataFrame:
     """Payments without a receipt in range and receipts without a payment
     in range, each classified by whether its transaction exists at all on
-    the other side."""
-    pays, recs = _payments(spark, data_dir), _receipts(spark, data_dir)
-    pairs = _matched_pairs(spark, data_dir, lower_s, upper_s)
-    pay_hit = pairs.select("pay_seq").distinct()
-    rec_hit = pairs.select("receipt_seq").distinct()
-    rec_tx = recs.select("tx_id").distinct().withColumn("_other", F.lit(True))
-    pay_tx = pays.select("tx_id").distinct().withColumn("_other", F.lit(True))
-    lone_pays = (pays.join(pay_hit, "pay_seq", "left_anti").join(rec_tx, "tx_id", "left")
-                 .select(F.when(F.col("_other"), F.lit("payment_out_of_range"))
-                         .otherwise(F.lit("payment_no_receipt")).alias("kind"),
-                         "tx_id", F.col("pay_seq").alias("seq"), event_time("pay_ts").alias("ts"),
-                         "order_id"))
-    lone_recs = (recs.join(rec_hit, "receipt_seq", "left_anti").join(pay_tx, "tx_id", "left")
-                 .select(F.when(F.col("_other"), F.lit("receipt_out_of_range"))
-                         .otherwise(F.lit("receipt_no_payment")).alias("kind"),
-                         "tx_id", F.col("receipt_seq").alias("seq"),
-                         event_time("receipt_ts").alias("ts"),
-                         F.lit(None).cast("bigint").alias("order_id")))
-    return lone_pays.unionByName(lone_recs)
+    the other side.
+
+    Both sides are shuffled once, cut into time buckets as wide as the band.
+    Each row stands in its own bucket, and as a candidate in the few that it
+    may match in; a range frame counts a row's candidates of the other side.
+    """
+    pays = _payments(spark, data_dir).select(
+        "tx_id", "order_id", F.col("pay_ts").alias("ts"), F.col("pay_seq").alias("seq"), F.lit(True).alias("_pay"))
+    recs = _receipts(spark, data_dir).select(
+        "tx_id", F.lit(None).cast("bigint").alias("order_id"), F.col("receipt_ts").alias("ts"),
+        F.col("receipt_seq").alias("seq"), F.lit(False).alias("_pay"))
+    both = pays.unionByName(recs)
+
+    width = F.lit(max(upper_s - lower_s, 1))
+    low = F.when(F.col("_pay"), F.lit(lower_s)).otherwise(F.lit(-upper_s))
+    high = F.when(F.col("_pay"), F.lit(upper_s)).otherwise(F.lit(-lower_s))
+    matching = F.sequence(F.floor((F.col("ts") + low) / width), F.floor((F.col("ts") + high) / width))
+    candidates = F.transform(matching, lambda b: F.struct(b.alias("_bucket"), F.lit(False).alias("_own")))
+    own = F.array(F.struct(F.floor(F.col("ts") / width).alias("_bucket"), F.lit(True).alias("_own")))
+    placed = both.select("*", F.inline(F.concat(own, F.coalesce(candidates, F.slice(own, 1, 0)))))
+
+    w = Window.partitionBy("tx_id", "_bucket").orderBy("ts")
+    receipts = F.count(F.when(~F.col("_own") & ~F.col("_pay"), 1)).over(w.rangeBetween(lower_s, upper_s))
+    payments = F.count(F.when(~F.col("_own") & F.col("_pay"), 1)).over(w.rangeBetween(-upper_s, -lower_s))
+    lone = placed.select("*", receipts.alias("_receipts"), payments.alias("_payments")).filter(
+        F.col("_own") & (F.when(F.col("_pay"), F.col("_receipts")).otherwise(F.col("_payments")) == 0))
+
+    sides = both.groupBy("tx_id").agg((F.min("_pay") != F.max("_pay")).alias("_on_both"))
+    kind = F.concat(F.when(F.col("_pay"), "payment").otherwise("receipt"),
+                    F.when(F.col("_on_both"), "_out_of_range")
+                    .otherwise(F.when(F.col("_pay"), "_no_receipt").otherwise("_no_payment")))
+    return lone.join(sides, "tx_id").select(kind.alias("kind"), "tx_id", "seq", event_time("ts").alias("ts"), "order_id")
 
 
 # Independent SQL statement of each result (DuckDB dialect) over views named after the tables.

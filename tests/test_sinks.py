@@ -31,49 +31,54 @@ def test_csv_sink_round_trip(spark, sf001, tmp_path):
 
 
 class FakeTable:
-    """A made-up DB-API connection over a JSON file of rows, for tests."""
+    """A made-up DB-API connection for tests: each row is a file named by its
+    key, so that tasks and later connections see what was committed."""
 
     def __init__(self, folder):
-        self.folder = folder
-        path = os.path.join(folder, "table.json")
-        self.rows = json.load(open(path)) if os.path.exists(path) else {}
-        self.rowcount = 0
+        self.folder, self.pending, self.rowcount = folder, {}, 0
 
     def cursor(self):
         return self
 
     def execute(self, sql, params):
-        if sql.startswith("UPDATE"):
-            value, key = params
-            self.rowcount = 1 if key in self.rows else 0
-            if key in self.rows:
-                self.rows[key] = value
-        else:
-            key, value = params
-            self.rows[key] = value
+        updates = sql.startswith("UPDATE")
+        value, key = params if updates else params[::-1]
+        exists = key in self.pending or os.path.exists(os.path.join(self.folder, key))
+        self.rowcount = int(exists) if updates else 1
+        if not updates and exists:
+            raise ValueError(f"duplicate key {key}")
+        if self.rowcount:
+            self.pending[key] = value
 
     def commit(self):
-        with open(os.path.join(self.folder, f"part-{uuid.uuid4().hex}.json"), "w") as f:
-            json.dump(self.rows, f)
+        for key, value in self.pending.items():
+            with open(os.path.join(self.folder, key), "w") as f:
+                json.dump(value, f)
+        self.pending = {}
 
     def close(self):
         pass
 
 
-def _merged(folder):
-    out = {}
-    for name in sorted(os.listdir(folder)):
-        if name.startswith("part-"):
-            out.update(json.load(open(os.path.join(folder, name))))
-    return out
+def _stored(folder):
+    return {key: json.load(open(os.path.join(folder, key))) for key in os.listdir(folder)}
 
 
-def test_jdbc_upsert_is_idempotent(spark, sf001, tmp_path):
-    folder = str(tmp_path)
+def test_relational_rows_are_inserted_then_updated(spark, tmp_path):
+    for temps in ({"a": 1.0, "b": 2.0}, {"b": 3.0, "c": 4.0}):
+        rows = spark.createDataFrame(list(temps.items()), "id STRING, temp DOUBLE")
+        stores.jdbc_upsert(rows, lambda: FakeTable(str(tmp_path)), "sensor_temp", "id", "temp")
+    assert _stored(str(tmp_path)) == {"a": 1.0, "b": 3.0, "c": 4.0}
+
+
+def test_latest_temperature_is_the_last_known_reading(spark, sf001, tmp_path):
+    want = {}
+    readings = spark.read.parquet(f"{sf001}/sensor_readings.parquet").select("id", "seq", "temperature")
+    for r in sorted(readings.collect(), key=lambda r: r.seq):
+        if r.temperature is not None:
+            want[r.id] = r.temperature
     latest = sensor_sinks.sensor_jdbc_upsert(spark, sf001)
-    for _ in range(2):
-        stores.jdbc_upsert(latest, lambda: FakeTable(folder), "sensor_temp", "id", "temp")
-    assert _merged(folder) == {r.id: r.temp for r in latest.collect()}
+    assert {r.id: r.temp for r in latest.collect()} == want
 
 
 class FakeHashClient:
