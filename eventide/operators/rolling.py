@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import event_time
-from eventide.operators.scan import neighbour, row_number, running
+from eventide.operators.scan import nearby_rows, neighbour, row_number, running
+
+DAY_SECONDS = 86_400
 
 
 def retract_changelog(df: DataFrame, keys: Sequence[str], seq: str, bucket: Column) -> DataFrame:
@@ -32,22 +34,15 @@ def over_last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], buc
     """Count and mean of ``value`` over each row and up to ``rows`` rows
     before it (a ``ROWS BETWEEN rows PRECEDING AND CURRENT ROW`` frame).
 
-    Each pass of ``neighbour`` hands every row its predecessor's view, so
-    ``rows`` passes give the whole frame without sorting a key in one task.
     Nulls do not count toward the mean.
     """
-    cur = df
-    for step in range(1, rows + 1):
-        src_v = F.col(value) if step == 1 else F.col(f"_p{step - 1}_v")
-        src_e = F.lit(1) if step == 1 else F.col(f"_p{step - 1}_e")
-        cur = neighbour(cur, keys, order, bucket, {"v": src_v, "e": src_e}, prefix=f"_p{step}_")
-    vals = [F.col(value)] + [F.col(f"_p{s}_v") for s in range(1, rows + 1)]
-    exists = [F.lit(1)] + [F.coalesce(F.col(f"_p{s}_e"), F.lit(0)) for s in range(1, rows + 1)]
-    total = sum((F.coalesce(v, F.lit(0.0)) for v in vals), F.lit(0.0))
-    known = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in vals), F.lit(0))
-    return cur.select(*df.columns,
-                      sum(exists, F.lit(0)).cast("bigint").alias("cnt"),
-                      F.when(known > 0, total / known).alias("avg_temperature"))
+    before = [f"_before_{n}" for n in range(1, rows + 1)]
+    near = nearby_rows(df, keys, order, bucket, {"v": F.col(value)}, before)
+    frame = F.filter(F.array(F.struct(F.col(value).alias("v")), *before), lambda row: row.isNotNull())
+    known = F.filter(F.transform(frame, lambda row: row["v"]), lambda v: v.isNotNull())
+    total = F.aggregate(known, F.lit(0.0), lambda acc, v: acc + v)
+    return near.select(*df.columns, F.size(frame).cast("bigint").alias("cnt"),
+                       F.when(F.size(known) > 0, total / F.size(known)).alias("avg_temperature"))
 
 
 def count_windows(df: DataFrame, keys: Sequence[str], seq: str, bucket: Column, size: int
@@ -75,11 +70,16 @@ def rising_alerts(df: DataFrame, keys: Sequence[str], interval_s: int, bucket: C
     deadline are handled before it fires, so a fall at the deadline
     cancels. Fired timers clear, and a later rise can arm again.
 
-    Falls cut a key's readings into runs. Inside a run only the greedy
-    chain of arming rises matters (each next one strictly after the
-    previous deadline); every chain timer but the last has fired, and
-    the last fires only if the run's closing fall comes after it. The
-    chain is a short fold over the rises of one run.
+    Falls cut a key's readings into runs. Inside a run only the chain of
+    arming rises matters, each the first after the previous deadline; every
+    timer of it but the last has fired, and the last fires only if the run's
+    closing fall comes after it.
+
+    A run may be as long as the table, so its chain is followed day by day.
+    What a day does depends only on how far the last deadline reaches into
+    it, which has ``interval_s + 1`` cases. Each day is folded for every
+    case, the short list of a run's days gives the case that holds, and the
+    day's own chain follows from it.
     """
     prev = neighbour(df, keys, ["ts", "seq"], bucket, {"v": F.col(value)}, prefix="_prev_")
     marked = prev.select(*keys, "ts", "seq",
@@ -88,21 +88,41 @@ def rising_alerts(df: DataFrame, keys: Sequence[str], interval_s: int, bucket: C
     runs = running(marked, keys, ["ts", "seq"], bucket, {"_run": ("sum", F.col("_fall"))})
     closes = runs.filter(F.col("_fall") == 1).select(
         *keys, (F.col("_run") - 1).alias("_run"), F.col("ts").alias("_close_ts"))
-    rises = runs.filter(F.col("_rise")).groupBy(*keys, "_run").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("ts").alias("ts"), F.col("seq").alias("seq"))))
-        .alias("_rises"))
-    empty = F.array().cast("array<struct<ts:bigint,seq:bigint>>")
-    start = F.struct(F.lit(None).cast("bigint").alias("deadline"), empty.alias("armed"))
-
-    def step(acc, x):
-        arm = acc["deadline"].isNull() | (x["ts"] > acc["deadline"])
-        return F.when(arm, F.struct((x["ts"] + F.lit(interval_s)).alias("deadline"),
-                                    F.array_append(acc["armed"], x).alias("armed"))
-                      ).otherwise(acc)
-
-    chains = rises.select(*keys, "_run", F.aggregate("_rises", start, step)["armed"].alias("_a"))
-    armed = chains.select(*keys, "_run", F.explode("_a").alias("_x")).join(
-        closes, [*keys, "_run"], "left")
+    # At most one rise a second can arm, so a day's list is bounded.
+    days = (runs.filter(F.col("_rise")).groupBy(*keys, "_run", "ts").agg(F.min("seq").alias("seq"))
+            .groupBy(*keys, "_run", F.floor(F.col("ts") / DAY_SECONDS).alias("_day"))
+            .agg(F.array_sort(F.collect_list(F.struct("ts", "seq"))).alias("_rises")))
+    before_day = F.col("_day") * DAY_SECONDS - 1
+
+    def later_deadline(deadline: Column, rise: Column) -> Column:
+        return F.when(rise["ts"] > deadline, rise["ts"] + interval_s).otherwise(deadline)
+
+    cases = F.transform(F.sequence(F.lit(0), F.lit(interval_s)),
+                        lambda case: F.aggregate("_rises", before_day + case, later_deadline))
+    none = F.array().cast("array<struct<_day:bigint,deadline:bigint>>")
+    start = F.struct(F.lit(-(1 << 62)).alias("deadline"), none.alias("days"))
+
+    def next_day(acc: Column, day: Column) -> Column:
+        entry = F.greatest(acc["deadline"], day["before"])
+        return F.struct(F.get(day["cases"], (entry - day["before"]).cast("int")).alias("deadline"),
+                        F.array_append(acc["days"], F.struct(day["_day"].alias("_day"), entry.alias("deadline")))
+                        .alias("days"))
+
+    entries = (days.select(*keys, "_run", F.struct("_day", before_day.alias("before"), cases.alias("cases")).alias("_of"))
+               .groupBy(*keys, "_run").agg(F.array_sort(F.collect_list("_of")).alias("_days"))
+               .select(*keys, "_run", F.inline(F.aggregate("_days", start, next_day)["days"])))
+
+    none = F.array().cast("array<struct<ts:bigint,seq:bigint>>")
+
+    def arm(acc: Column, rise: Column) -> Column:
+        return F.when(rise["ts"] > acc["deadline"],
+                      F.struct((rise["ts"] + interval_s).alias("deadline"),
+                               F.array_append(acc["armed"], rise).alias("armed"))).otherwise(acc)
+
+    chains = days.join(entries, [*keys, "_run", "_day"]).select(
+        *keys, "_run", F.explode(F.aggregate("_rises", F.struct("deadline", none.alias("armed")), arm)["armed"])
+        .alias("_x"))
+    armed = chains.join(closes, [*keys, "_run"], "left")
     fired = armed.filter(F.col("_close_ts").isNull()
                          | (F.col("_x.ts") + F.lit(interval_s) < F.col("_close_ts")))
     return fired.select(*keys, F.col("_x.seq").alias("armed_seq"),

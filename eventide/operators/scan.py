@@ -19,9 +19,9 @@ parallel prefix scan instead:
    carry table moves again.
 
 Only associative, commutative aggregates are supported (sum, min, max),
-which covers counts, row numbers, running minima, arg-min by struct
-ordering, and previous / next row (max / min of a struct that starts
-with the order columns).
+which covers counts, row numbers, running minima and arg-min by struct
+ordering. Previous and next rows need no carry: only the rows at the edges
+of chunks are compared across chunks.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Default chunk widths. Arrival order: 2^20 offsets per chunk bounds the
@@ -103,24 +103,47 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     return joined.select(*df.columns, *out)
 
 
+def nearby_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                payload: Mapping[str, Column], names: Sequence[str], *,
+                following: bool = False) -> DataFrame:
+    """Attach one struct of ``payload`` for each of the nearest rows before
+    (or after) a row of the same key; null where there is no such row.
+
+    ``names`` gives the columns, nearest row first. Rows are looked up
+    within their chunk. Only the rows next to a chunk's edge can have
+    neighbours elsewhere, and those are at an edge too, so the edges alone
+    are looked up again across the whole key. Both parts read the same
+    shuffled rows. ``order`` must be a total order within a key.
+    """
+    count, step = len(names), F.lead if following else F.lag
+    packed = F.struct(*[expr.alias(name) for name, expr in payload.items()])
+    in_chunk = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    in_key = Window.partitionBy(*keys).orderBy(*order)
+
+    def looked_up(rows: DataFrame, window: WindowSpec, *more: Column) -> DataFrame:
+        return rows.select("*", *[step("_packed", n).over(window).alias(name)
+                                  for n, name in enumerate(names, 1)], *more)
+
+    local = looked_up(df.withColumn(_BUCKET, bucket).withColumn("_packed", packed), in_chunk,
+                      F.lag(F.lit(1), count).over(in_chunk).isNull().alias("_first"),
+                      F.lead(F.lit(1), count).over(in_chunk).isNull().alias("_last"))
+    open_end = F.col("_last" if following else "_first")
+    edges = local.filter("_first OR _last").drop(*names)
+    columns = [*df.columns, *names]
+    return local.filter(~open_end).select(*columns).unionByName(
+        looked_up(edges, in_key).filter(open_end).select(*columns))
+
+
 def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               bucket: Column, payload: Mapping[str, Column], *,
               following: bool = False, prefix: str = "prev_") -> DataFrame:
     """Attach fields of the previous (or next) row of the same key.
 
-    The previous row is the maximum, over the strictly earlier rows, of a
-    struct that starts with the order columns; the next row is the
-    minimum over the strictly later ones. ``payload`` names the fields to
-    carry; they appear as ``prefix + name`` (null for the first / last
-    row). ``order`` must be a total order within a key.
+    ``payload`` names the fields to carry; they appear as ``prefix + name``
+    (null for the first / last row).
     """
-    fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    fields += [expr.alias(name) for name, expr in payload.items()]
-    packed = F.struct(*fields)
-    kind = "min" if following else "max"
-    scanned = running(df, keys, order, bucket, {"_nb": (kind, packed)},
-                      exclusive=True, reverse=following)
-    return scanned.select(*df.columns, *[
+    found = nearby_rows(df, keys, order, bucket, payload, ["_nb"], following=following)
+    return found.select(*df.columns, *[
         F.col("_nb")[name].alias(prefix + name) for name in payload])
 
 

@@ -5,10 +5,13 @@ from collections import Counter, defaultdict
 
 import pytest
 from conftest import rows_of
+from pyspark.sql import functions as F
 
 from eventide.functions import udfs
 from eventide.functions.strings import (shortest_double_text, split_dropping_trailing_empty,
                                         utf16_length)
+from eventide.operators.rolling import rising_alerts
+from eventide.operators.scan import nearby_rows, seq_bucket, ts_bucket
 from eventide.plans import sensors
 from eventide.sources.tables import read_table
 
@@ -98,7 +101,6 @@ def test_split_udtf_equals_model(spark):
 @pytest.mark.parametrize("value,text", [(35.8, "35.8"), (10.0, "10.0"), (-3.5, "-3.5"),
                                         (0.1 + 0.2, "0.30000000000000004")])
 def test_shortest_double_text(spark, value, text):
-    from pyspark.sql import functions as F
     got = spark.createDataFrame([(value,)], "v double").select(
         shortest_double_text(F.col("v"))).first()[0]
     assert got == text
@@ -138,6 +140,30 @@ def test_rising_alert_matches_sequential_model(spark, request, folder):
     assert got == rising_model(rows)
 
 
+def test_rises_over_many_days_are_followed_day_by_day(spark):
+    made_up = spark.range(3 * 86_400 // 7).selectExpr(
+        "'s' id", "id * 7 + (id % 5) ts", "id seq", "cast(id - if(id % 9000 = 0, 50, 0) as double) temperature")
+    got = Counter((r.id, r.armed_seq, int(r.armed_ts.timestamp()))
+                  for r in rising_alerts(made_up, ["id"], 10, ts_bucket(width=5000)).collect())
+    assert got == rising_model(made_up.collect())
+
+
+@pytest.mark.parametrize("following", [False, True])
+@pytest.mark.parametrize("width", [1, 3, 100])
+def test_nearby_rows_across_chunks(spark, width, following):
+    rows = spark.range(60).selectExpr("id % 2 key", "id * id % 61 seq").distinct()
+    names = ["one", "two"]
+    got = {(r.key, r.seq): [r[n] and r[n].seq for n in names] for r in nearby_rows(
+        rows, ["key"], ["seq"], seq_bucket(width=width), {"seq": F.col("seq")}, names,
+        following=following).collect()}
+    want = {}
+    for key in (0, 1):
+        order = sorted((r.seq for r in rows.collect() if r.key == key), reverse=following)
+        for at, seq in enumerate(order):
+            want[key, seq] = [order[at - n] if at >= n else None for n in (1, 2)]
+    assert got == want
+
+
 def test_rich_map_runs_setup_and_teardown():
     import pandas as pd
     life = []
