@@ -207,6 +207,17 @@ def _links_by_key(keys: np.ndarray, prints: np.ndarray, max_bits: int) -> pa.Rec
                                       ["a", "b"])
 
 
+def _named_components(found: DataFrame, max_bits: int) -> DataFrame:
+    """``root`` and ``component_id`` of every ``fingerprint``; the root names a component that has no id too."""
+    prints = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    roots = components(fingerprint_links(prints.select("fingerprint"), max_bits)) \
+        .withColumnRenamed("node", "fingerprint")
+    members = prints.join(roots, "fingerprint", "left") \
+        .withColumn("root", F.coalesce("root", "fingerprint"))
+    named = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return members.join(named, "root").select("fingerprint", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     max_bits: int = MAX_BITS) -> DataFrame:
     """Component of near duplicates of every document.
@@ -220,14 +231,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     Other columns of ``docs`` are ignored. An empty table gives no rows.
     """
     found = fingerprints(docs, shingle_words).checkpoint()
-    prints = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = components(fingerprint_links(prints.select("fingerprint"), max_bits)) \
-        .withColumnRenamed("node", "fingerprint")
-    members = prints.join(roots, "fingerprint", "left") \
-        .withColumn("root", F.coalesce("root", "fingerprint"))
-    named = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    by_print = members.join(named, "root").select("fingerprint", "component_id")
-    return found.join(by_print, "fingerprint").select(
+    return found.join(_named_components(found, max_bits), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
@@ -240,8 +244,17 @@ def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                 max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` whose id names their component, all columns kept.
 
-    Of repeated rows of such an id, all stay.
+    Of repeated rows of such an id, all stay. Of a component whose rows all
+    have a null id, one row stays: one with the smallest hash of its text.
     """
-    kept = near_duplicates(docs, shingle_words, max_bits) \
-        .where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept.distinct(), docs["doc_id"] == F.col("_kept_id"), "left_semi")
+    named = _named_components(fingerprints(docs, shingle_words).checkpoint(), max_bits).checkpoint()
+    kept = named.where("component_id IS NOT NULL").select(F.col("component_id").alias("_kept_id")).distinct()
+
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    nameless = docs.where("doc_id IS NULL")
+    chosen = (fingerprints(nameless.select(text_hash.alias("doc_id"), "text"), shingle_words)
+              .join(named.where("component_id IS NULL"), "fingerprint")
+              .groupBy("root").agg(F.min("doc_id").alias("hash")).select("hash"))
+    without_id = (nameless.select(F.struct(*docs.columns).alias("row"), text_hash.alias("hash"))
+                  .join(chosen, "hash", "left_semi").dropDuplicates(["hash"]).select("row.*"))
+    return docs.join(kept, docs["doc_id"] == F.col("_kept_id"), "left_semi").unionByName(without_id)

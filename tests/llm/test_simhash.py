@@ -93,8 +93,20 @@ def test_components_equal_a_comparison_of_all_pairs(spark, documents):
     assert {r.doc_id for r in kept.collect()} == {c for _, _, c in want}
 
 
+def test_one_row_stays_of_each_component_without_an_id(documents):
+    text = " ".join(f"word{i}" for i in range(600))
+    near = text.replace("word7 ", "other ")
+    assert 0 < (plain_fingerprint(text) ^ plain_fingerprint(near)).bit_count() <= 3
+    rows = [(None, "unique text that has no id"), (None, text), (None, near), (None, near), (None, text),
+            (4, "a text with an id"), (None, "a text with an id"), (None, None), (None, "")]
+    kept = [tuple(r) for r in simhash.one_of_each(documents(rows)).collect()]
+    assert len(kept) == 4 and {(None, rows[0][1]), rows[5]} < set(kept)
+    assert len({(None, text), (None, near)} & set(kept)) == len({(None, None), (None, "")} & set(kept)) == 1
+
+
 def test_empty_table(documents):
     assert simhash.near_duplicates(documents([])).count() == 0
+    assert simhash.one_of_each(documents([])).count() == 0
 
 
 def test_components_of_a_long_path_and_a_star(spark):
