@@ -22,13 +22,18 @@ from pyspark.sql import functions as F
 
 from eventide.llm.common import corpus_table
 
-# Shorter lines are left alone: one edit makes a different line of them.
+# Shorter lines go only if an earlier line is equal: one edit makes a different line of them.
 MIN_CHARS = 20
 # Parts that a stretch is divided into, and the length from which it is divided.
 _PARTS, _SHORT = 16, 48
 _PLACE = ("doc_id", "line_no")
 
 
+def _blank(line: Column) -> Column:
+    """True for a line of white space only."""
+    return ~line.rlike(r"\S")
+
+
 def _around(text: Column, parts: int, longer: bool, n: Column) -> Column:
     """Part ``n`` of a text, with a key of what surrounds it.
 
@@ -102,9 +107,10 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     """``docs`` with every line removed that has an earlier equal or near copy.
 
     Earlier means a smaller ``doc_id``, then a smaller line number. A line
-    of ``min_chars`` or more goes if any earlier line of the corpus is
-    equal to it or differs by one inserted, deleted or replaced character,
-    whether or not that one stays. Shorter lines always stay.
+    goes if any earlier line of the corpus is equal to it, whether or not
+    that one stays. If both have ``min_chars`` or more, it also goes if
+    they differ by one inserted, deleted or replaced character. Blank lines
+    always stay.
 
     All rows and columns stay; only ``text`` changes. A document may be
     left with an empty text; a null text stays null. Rows with a null
@@ -113,15 +119,15 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     stays in all of them. An empty table gives no rows.
     """
     slim = docs.where("doc_id IS NOT NULL").select("doc_id", F.split("text", "\n").alias("lines"))
-    every = slim.select("doc_id", F.posexplode("lines").alias("line_no", "line")).where(F.length("line") >= min_chars)
+    every = slim.select("doc_id", F.posexplode("lines").alias("line_no", "line")).where(~_blank(F.col("line")))
     halves = [_around(F.col("line"), 2, longer, F.lit(n)) for longer in (False, True) for n in (0, 1)]
     # Two hashes name a line; its text stays behind.
     distinct = (every.select(F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"),
-                             F.struct(*_PLACE, *[half["key"].alias(f"half_{n}") for n, half in enumerate(halves)]).alias("first"))
+                             F.struct(*_PLACE, (F.length("line") >= min_chars).alias("long"), *[half["key"].alias(f"half_{n}") for n, half in enumerate(halves)]).alias("first"))
                 .groupBy("one", "two").agg(F.min("first").alias("first")).select("first.*").checkpoint())
 
     half = F.explode(F.array(*[F.struct(F.col(f"half_{n}").alias("key"), F.lit(n > 1).alias("longer")) for n in range(4)]))
-    suspects = _matched(distinct.select(F.struct(*_PLACE).alias("place"), half.alias("half")).select("place", "half.*")) \
+    suspects = _matched(distinct.where("long").select(F.struct(*_PLACE).alias("place"), half.alias("half")).select("place", "half.*")) \
         .select("place.*").groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
     texts = (slim.join(suspects, "doc_id")
              .select("doc_id", F.explode(F.transform("numbers", lambda n: F.struct(
@@ -132,8 +138,8 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
         .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_kept"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("_id"))
     lines = F.split("row.text", "\n")
-    short = F.filter(F.transform(lines, lambda line, n: F.when(F.length(line) < min_chars, n)), lambda n: n.isNotNull())
-    order = F.array_sort(F.concat(F.coalesce("_kept", F.array().cast("array<int>")), short))
+    blank = F.filter(F.transform(lines, lambda line, n: F.when(_blank(line), n)), lambda n: n.isNotNull())
+    order = F.array_sort(F.concat(F.coalesce("_kept", F.array().cast("array<int>")), blank))
     text = F.when(F.col("_id").isNull(), F.col("row.text")) \
         .otherwise(F.array_join(F.transform(order, lambda n: F.get("_lines", n)), "\n"))
     return rows.join(kept, "_id", "left").withColumn("_lines", lines) \

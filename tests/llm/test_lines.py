@@ -18,10 +18,10 @@ def plain(rows, min_chars):
     for i, text in sorted(((i, t) for i, t in rows if i is not None)):
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < min_chars or not any(within_one_edit(line, e) for e in earlier):
+            if not line.strip() or not any(line == e or min(len(line), len(e)) >= min_chars and within_one_edit(line, e)
+                                           for e in earlier):
                 kept.append(line)
-            if len(line) >= min_chars:
-                earlier.append(line)
+            earlier.append(line)
         out[i] = None if text is None else "\n".join(kept)
     return out
 
@@ -58,5 +58,10 @@ def test_lines_equal_a_comparison_of_all_pairs(spark, documents):
         assert r.text == want[r.doc_id], r.doc_id
 
 
+def test_short_lines_go_only_if_equal(documents):
+    docs = documents([(1, "Les.\n\n \nAnd so."), (2, "Les.\n\n \nLes!\nAnd so.")])
+    assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {1: "Les.\n\n \nAnd so.", 2: "\n \nLes!"}
+
+
 def test_empty_table(documents):
     assert without_repeated_lines(documents([])).count() == 0
