@@ -2,7 +2,7 @@
 the sample tables and on the small tables with nulls and repeated rows."""
 
 import pytest
-from conftest import assert_same
+from comparing import assert_same
 
 from eventide.plans import ads, logins, orders, traffic, weblog, words
 

@@ -4,7 +4,7 @@ order-dependent operators against short sequential models."""
 from collections import Counter, defaultdict
 
 import pytest
-from conftest import rows_of
+from comparing import rows_of
 from pyspark.sql import functions as F
 
 from eventide.functions import udfs

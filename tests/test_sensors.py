@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same, rows_of
+from comparing import assert_same, rows_of
 
 from eventide.plans import sensors
 

@@ -6,7 +6,7 @@ import os
 import uuid
 from collections import Counter
 
-from conftest import rows_of
+from comparing import rows_of
 from pyspark import cloudpickle
 
 

@@ -2,7 +2,7 @@
 from their checkpoints, and must end equal to the batch analyses."""
 
 import pytest
-from conftest import rows_of
+from comparing import rows_of
 from pyspark.sql import functions as F
 
 from eventide.plans import ads, logins, orders, sensors, traffic, weblog, words

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same
+from comparing import assert_same
 
 from eventide.plans import traffic
 
