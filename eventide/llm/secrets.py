@@ -197,7 +197,7 @@ def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     found = F.concat(*[_spans(F.col("text"), rule, n) if rule.kind not in queries else
                        F.when(F.array_contains("kinds", rule.kind), _spans(F.col("text"), rule, n)).otherwise(none)
                        for n, rule in enumerate(rules)])
-    return rows.select("doc_id", F.transform(F.array_sort(found), lambda s: F.struct(s["kind"], s["start"], s["end"])).alias("secrets"))
+    return rows.select("doc_id", F.transform(F.array_sort(found), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("secrets"))
 
 
 def _listed(spans: Column) -> Column:
@@ -208,6 +208,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of all ``documents``: how many of each basic kind, a hash of their spans, and all spans."""
     found = with_secrets(corpus_table(spark, data_dir, "documents"))
     kinds = [rule.kind for rule in BASE_RULES]
-    base = F.filter("secrets", lambda s: s["kind"].isin(kinds))
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
-    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+
+    def of(*wanted: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*wanted))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(_listed(of(*kinds)), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
