@@ -14,6 +14,13 @@ from eventide.operators.scan import nearby_rows, neighbour, row_number, running
 DAY_SECONDS = 86_400
 
 
+def count_changes(n: Column) -> Column:
+    """What a running count that reaches ``n`` changes: ``n - 1`` is retracted, unless ``n`` is 1, and ``n`` added."""
+    added = F.struct(F.lit("add").alias("op"), n.cast("bigint").alias("cnt"))
+    retracted = F.struct(F.lit("retract").alias("op"), (n - 1).cast("bigint").alias("cnt"))
+    return F.when(n == 1, F.array(added)).otherwise(F.array(retracted, added))
+
+
 def retract_changelog(df: DataFrame, keys: Sequence[str], seq: str, bucket: Column) -> DataFrame:
     """Retract-style changelog of the running row count per key.
 
@@ -21,12 +28,7 @@ def retract_changelog(df: DataFrame, keys: Sequence[str], seq: str, bucket: Colu
     ``('retract', n - 1)`` then ``('add', n)``.
     """
     n = row_number(df, keys, [seq], bucket, "_n")
-    changes = F.when(F.col("_n") == 1, F.array(F.struct(F.lit("add").alias("op"),
-                                                        F.col("_n").alias("cnt"))))\
-        .otherwise(F.array(F.struct(F.lit("retract").alias("op"), (F.col("_n") - 1).alias("cnt")),
-                           F.struct(F.lit("add").alias("op"), F.col("_n").alias("cnt"))))
-    return n.select(*keys, seq, F.inline(changes)).select(*keys, seq, "op",
-                                                          F.col("cnt").cast("bigint"))
+    return n.select(*keys, seq, F.inline(count_changes(F.col("_n"))))
 
 
 def over_last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
@@ -45,19 +47,25 @@ def over_last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], buc
                        F.when(F.size(known) > 0, total / F.size(known)).alias("avg_temperature"))
 
 
+def groups_of(numbered: DataFrame, keys: Sequence[str], size: int, *more: Column) -> DataFrame:
+    """Groups of ``size`` successive rows of a key, numbered from 1, by the rows' position ``_n``.
+
+    Each has ``min_temperature``, ``last_ts`` (of its last row) and ``more``
+    aggregates. A key's last group may be short.
+    """
+    window_no = (F.floor((F.col("_n") - 1) / F.lit(size)) + 1).cast("bigint").alias("window_no")
+    return numbered.groupBy(*keys, window_no).agg(
+        F.min("temperature").alias("min_temperature"), F.max_by("ts", "_n").alias("last_ts"), *more)
+
+
 def count_windows(df: DataFrame, keys: Sequence[str], seq: str, bucket: Column, size: int
                   ) -> DataFrame:
     """One row per full group of ``size`` successive rows of a key in
     ``seq`` order: minimum temperature and the ts of the group's last row.
     An incomplete last group emits nothing."""
-    n = row_number(df, keys, [seq], bucket, "_n")
-    grouped = n.withColumn("window_no", F.floor((F.col("_n") - 1) / F.lit(size)) + 1)
-    out = grouped.groupBy(*keys, "window_no").agg(
-        F.count(F.lit(1)).alias("_c"), F.min("temperature").alias("min_temperature"),
-        F.max_by("ts", "_n").alias("_last"))
-    return out.filter(F.col("_c") == size).select(
-        *keys, F.col("window_no").cast("bigint"), "min_temperature",
-        event_time("_last").alias("last_ts"))
+    groups = groups_of(row_number(df, keys, [seq], bucket, "_n"), keys, size, F.count(F.lit(1)).alias("_c"))
+    return groups.filter(F.col("_c") == size).select(
+        *keys, "window_no", "min_temperature", event_time("last_ts").alias("last_ts"))
 
 
 def rising_alerts(df: DataFrame, keys: Sequence[str], interval_s: int, bucket: Column,

@@ -14,10 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor
 
 from eventide.functions.time import event_time, local_day
 from eventide.sinks.upsert import UpsertTable
-from eventide.sources.replay import rows_where, with_event_time, without_marker
+from eventide.sources.replay import rows_where, with_event_time
 from eventide.sources.tables import read_table
-from eventide.streaming.processors import (CountChanges, CountWindow, CreateThenPay, DailyClickCap,
-                                           FailedLoginPairs, FailureRuns, LastRows, LastValueJump,
+from eventide.streaming.processors import (CreateThenPay, DailyClickCap, FailedLoginPairs, FailureRuns, LastRows,
                                            OrderStatus, RisingTimer)
 from eventide.streaming.runner import StreamWorkspace, run_replayed
 
@@ -26,9 +25,9 @@ ORDER_STATUS = T.StructType([T.StructField("order_id", T.LongType()), T.StructFi
 
 
 def _appended(rows: DataFrame, keys: list[str], processor: StatefulProcessor, schema: str, folder: str,
-              time_mode: str = "EventTime", by: str | None = None) -> DataStreamWriter:
+              by: str | None = None) -> DataStreamWriter:
     """Append a processor's output to ``folder``, a folder for each value of ``by`` if given."""
-    found = rows.groupBy(*keys).transformWithStateInPandas(processor, schema, "append", time_mode)
+    found = rows.groupBy(*keys).transformWithStateInPandas(processor, schema, "append", "EventTime")
     writer = found.writeStream.format("parquet").option("path", folder)
     return writer.partitionBy(by) if by else writer
 
@@ -174,57 +173,6 @@ def sensor_over_rows_stream(spark: SparkSession, data_dir: str, rows: int = 2,
     return spark.read.parquet(out).select("id", "seq", event_time("ts_s").alias("ts"), "cnt", "avg_temperature")
 
 
-def _known(readings: DataFrame) -> DataFrame:
-    return without_marker(readings).filter(F.col("temperature").isNotNull())
-
-
-def jump_alert_job(readings: DataFrame, folder: str, threshold: float = 10.0) -> DataStreamWriter:
-    """Jump alerts with the last reading per sensor in checkpointed state."""
-    return _appended(_known(readings).select("id", "seq", "temperature"), ["id"], LastValueJump(threshold),
-                     "id STRING, seq LONG, previous_temperature DOUBLE, temperature DOUBLE", folder, "None")
-
-
-def sensor_jump_alert_resumable(spark: SparkSession, data_dir: str, threshold: float = 10.0
-                                ) -> DataFrame:
-    """Jump alerts from the readings in arrival order; the job stops and
-    resumes after every slice."""
-    ws = StreamWorkspace(spark, "jump-alert-stream")
-    out = ws.output("alerts")
-    run_replayed(spark, read_table(spark, data_dir, "sensor_readings"), ws,
-                 lambda rows: jump_alert_job(rows, out, threshold))
-    return spark.read.parquet(out)
-
-
-def count_window_job(readings: DataFrame, folder: str, size: int = 10) -> DataStreamWriter:
-    """One row for every ``size`` known readings of a sensor, in order of arrival."""
-    return _appended(_known(readings).select("id", "seq", "ts", "temperature"), ["id"], CountWindow(size),
-                     "id STRING, window_no LONG, min_temperature DOUBLE, last_ts_s LONG", folder, "None")
-
-
-def sensor_count_window_stream(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
-    """Count windows per sensor, from the readings in arrival order."""
-    ws = StreamWorkspace(spark, "count-window-stream")
-    out = ws.output("windows")
-    run_replayed(spark, read_table(spark, data_dir, "sensor_readings"), ws,
-                 lambda rows: count_window_job(rows, out, size))
-    return spark.read.parquet(out).select("id", "window_no", "min_temperature", event_time("last_ts_s").alias("last_ts"))
-
-
-def count_changelog_job(readings: DataFrame, folder: str) -> DataStreamWriter:
-    """Retract-style changes of the running count of readings per sensor."""
-    return _appended(without_marker(readings).select("id", "seq"), ["id"], CountChanges(),
-                     "id STRING, seq LONG, op STRING, cnt LONG", folder, "None")
-
-
-def sensor_retract_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes of the running counts, from the readings in arrival order."""
-    ws = StreamWorkspace(spark, "changelog-stream")
-    out = ws.output("changes")
-    table = read_table(spark, data_dir, "sensor_readings").select("id", "seq")
-    run_replayed(spark, table, ws, lambda rows: count_changelog_job(rows, out))
-    return spark.read.parquet(out)
-
-
 def order_timeout_job(orders: DataFrame, target: UpsertTable, timeout_s: int = 900, delay: str = "2 hours",
                       horizon_s: int = 86400) -> DataStreamWriter:
     """Keep each order's latest status current in ``target`` (schema ``ORDER_STATUS``)."""

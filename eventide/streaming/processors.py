@@ -358,90 +358,3 @@ class OrderStatus(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class ArrivalFold(StatefulProcessor):
-    """Fold each key's rows in order of arrival: micro-batch by micro-batch,
-    and by ``seq`` inside one. A row is ``(seq, *columns)``."""
-
-    columns: list[str] = []
-    fold_schema = "x LONG"
-    output_columns: list[str] = []
-
-    def start(self) -> tuple:
-        raise NotImplementedError
-
-    def step(self, key, state: tuple, row: tuple, out: list) -> tuple:
-        raise NotImplementedError
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.fold = handle.getValueState("fold", self.fold_schema)
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = [r for pdf in rows for r in _plain_rows(pdf, ["seq", *self.columns])]
-        state = self.fold.get() or self.start()
-        out: list = []
-        for row in sorted(batch, key=lambda r: r[0]):
-            state = self.step(key, state, row, out)
-        self.fold.update(state)
-        return iter([pd.DataFrame(out, columns=self.output_columns)] if out else [])
-
-    def close(self) -> None:
-        pass
-
-
-class LastValueJump(ArrivalFold):
-    """A reading more than ``threshold`` away from the previous one alerts."""
-
-    columns = ["temperature"]
-    fold_schema = "v DOUBLE"
-    output_columns = ["id", "seq", "previous_temperature", "temperature"]
-
-    def __init__(self, threshold: float = 10.0):
-        self.threshold = threshold
-
-    def start(self):
-        return (None,)
-
-    def step(self, key, state, row, out):
-        if state[0] is not None and abs(row[1] - state[0]) > self.threshold:
-            out.append((key[0], row[0], state[0], row[1]))
-        return (row[1],)
-
-
-class CountWindow(ArrivalFold):
-    """One result for every ``size`` readings, when the last of them arrives."""
-
-    columns = ["temperature", "ts"]
-    fold_schema = "n LONG, low DOUBLE"
-    output_columns = ["id", "window_no", "min_temperature", "last_ts_s"]
-
-    def __init__(self, size: int = 10):
-        self.size = size
-
-    def start(self):
-        return (0, None)
-
-    def step(self, key, state, row, out):
-        n, low = state[0] + 1, row[1] if state[1] is None else min(state[1], row[1])
-        if n % self.size:
-            return (n, low)
-        out.append((key[0], n // self.size, low, row[2]))
-        return (n, None)
-
-
-class CountChanges(ArrivalFold):
-    """Changes of a running count: the old value is retracted, the new one added."""
-
-    fold_schema = "n LONG"
-    output_columns = ["id", "seq", "op", "cnt"]
-
-    def start(self):
-        return (0,)
-
-    def step(self, key, state, row, out):
-        n = state[0]
-        if n:
-            out.append((key[0], row[0], "retract", n))
-        out.append((key[0], row[0], "add", n + 1))
-        return (n + 1,)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import ads, logins, orders, sensors, traffic, weblog, words
 from eventide.sources.tables import read_table
-from eventide.streaming import alerts, keyed, windows
+from eventide.streaming import alerts, folds, keyed, windows
 from eventide.streaming.runner import run_available, use_rocksdb_state
 
 
@@ -23,14 +23,16 @@ PAIRS = [
     (keyed.payment_reconciliation_stream, orders.payment_reconciliation),
     (alerts.login_fail_alert_stream, logins.login_fail_alert),
     (alerts.sensor_rising_alert_stream, sensors.sensor_rising_alert),
-    (alerts.sensor_jump_alert_resumable, sensors.sensor_jump_alert),
+    (folds.sensor_jump_alert_resumable, sensors.sensor_jump_alert),
     (alerts.order_timeout_stream, orders.order_timeout),
     (alerts.click_blacklist_stream, ads.click_blacklist_alerts),
     (alerts.capped_clicks_stream, ads.capped_clicks),
     (alerts.login_fail_pattern_stream, logins.login_fail_pattern),
     (alerts.sensor_over_rows_stream, sensors.sensor_over_rows),
-    (alerts.sensor_count_window_stream, sensors.sensor_count_window),
-    (alerts.sensor_retract_changelog_stream, sensors.sensor_retract_changelog),
+    (folds.sensor_count_window_stream, sensors.sensor_count_window),
+    (folds.sensor_retract_changelog_stream, sensors.sensor_retract_changelog),
+    (folds.word_count_running, words.word_count_running),
+    (folds.word_count_running_nonempty, words.word_count_running_nonempty),
     (windows.ad_click_counts_stream, ads.ad_click_counts),
     (windows.hot_pages_stream, weblog.hot_pages),
 ]
