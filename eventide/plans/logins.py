@@ -1,5 +1,6 @@
 """Risk analyses over login attempts: failed-login pair alerts, repeated
-failure patterns and strictly consecutive failures."""
+failure patterns and strictly consecutive failures; and accounts that are
+linked by the addresses they log in from."""
 
 from __future__ import annotations
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import event_time
+from eventide.operators.graph import components
 from eventide.operators.patterns import with_recent
 from eventide.operators.scan import TS_CHUNK_SECONDS, running
 from eventide.sources.tables import read_table
@@ -74,6 +76,26 @@ def login_fail_strict_next(spark: SparkSession, data_dir: str, within_s: int = 3
                        event_time("prev_ts").alias("first_ts"), event_time("ts").alias("second_ts"))
 
 
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of users who share addresses they logged in from, directly or through others.
+
+    Each user is tied to the smallest user of every address, so an address
+    gives one link for each of its users, not one for each pair.
+    """
+    used = read_table(spark, data_dir, "logins").filter("event_type = 'success' AND ip != ''").select("user_id", "ip").distinct()
+    lowest = used.groupBy("ip").agg(F.min("user_id").alias("first"))
+    links = used.join(lowest, "ip").select(F.col("user_id").alias("a"), F.col("first").alias("b"))
+    roots = components(links).checkpoint()
+
+    def rooted(rows: DataFrame, user: str) -> DataFrame:
+        return rows.join(roots.withColumnRenamed("node", user), user, "left").withColumn("group_id", F.coalesce("root", user))
+
+    users = rooted(used.select("user_id").distinct(), "user_id").select("user_id", "group_id")
+    addresses = rooted(lowest, "first").groupBy("group_id").agg(F.count(F.lit(1)).alias("addresses"))
+    sizes = users.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).join(addresses, "group_id")
+    return users.join(sizes, "group_id").select("user_id", "group_id", "group_size", "addresses")
+
+
 # Independent SQL statement of each result (DuckDB dialect) over views named after the tables.
 LOGIN_FAIL_ALERT_SQL = """
 WITH f AS (

@@ -319,6 +319,21 @@ def parse_sensor_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
                                        output_dir or new_folder(spark, "sensor-lines"))[0]
 
 
+def level_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid water level with the latest temperature that its sensor had measured by then.
+
+    Both kinds of rows are laid along one time line, temperatures first where
+    times are equal, and the latest temperature so far is a running maximum.
+    """
+    levels = tag_sensor_lines(read_table(spark, data_dir, "sensor_lines")).filter(F.col("reason").isNull()) \
+        .select("id", "ts", F.lit(1).alias("kind"), "seq", "level", F.lit(None).cast("double").alias("temperature"))
+    known = known_readings(spark, data_dir).select("id", "ts", F.lit(0).alias("kind"), "seq", F.lit(None).cast("int").alias("level"), "temperature")
+    reading = F.when(F.col("kind") == 0, F.struct("ts", "seq", "temperature"))
+    rows = running(levels.unionByName(known), ["id"], ["ts", "kind"], _ts_bucket(), {"latest": ("max", reading)})
+    return rows.filter("kind = 1").select("seq", "id", "ts", "level", F.col("latest.temperature").alias("temperature"),
+                                          F.col("latest.ts").alias("reading_ts"))
+
+
 # Independent SQL statement of each result (DuckDB dialect) over views named after the tables.
 _SR = "sensor_readings"
 _KNOWN_PREFIXED = f"SELECT * FROM {_SR} WHERE temperature IS NOT NULL AND starts_with(id, 'sensor_1')"
@@ -458,3 +473,10 @@ WHERE len(f) >= 3 AND f[1] IS NOT NULL AND regexp_full_match(f[2], '[+-]?[0-9]+'
   AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
   AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL
 """
+
+LEVEL_WITH_TEMPERATURE_SQL = f"""
+WITH l AS ({PARSE_SENSOR_LINES_SQL}),
+     t AS (SELECT id, ts, max_by(temperature, seq) AS temperature FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY id, ts)
+SELECT l.seq, l.id, l.ts, l.level, t.temperature, t.ts AS reading_ts
+FROM l ASOF LEFT JOIN t ON l.id = t.id AND l.ts >= t.ts
+"""

@@ -4,7 +4,7 @@ the sample tables and on the small tables with nulls and repeated rows."""
 import pytest
 from comparing import assert_same
 
-from eventide.plans import ads, logins, orders, traffic, weblog, words
+from eventide.plans import ads, logins, orders, sensors, shopping, traffic, weblog, words
 
 CASES = [
     (ads.ad_click_counts, ads.AD_CLICK_COUNTS_SQL),
@@ -26,6 +26,9 @@ CASES = [
     (orders.order_pay_timeouts, orders.ORDER_PAY_TIMEOUTS_SQL),
     (orders.payment_reconciliation, orders.PAYMENT_RECONCILIATION_SQL),
     (orders.reconciliation_exceptions, orders.RECONCILIATION_EXCEPTIONS_SQL),
+    (shopping.also_bought_items, shopping.ALSO_BOUGHT_ITEMS_SQL),
+    (shopping.user_retention, shopping.USER_RETENTION_SQL),
+    (sensors.level_with_temperature, sensors.LEVEL_WITH_TEMPERATURE_SQL),
     (words.word_count_batch, words.WORD_COUNT_BATCH_SQL),
     (words.word_count_running, words.WORD_COUNT_RUNNING_SQL),
     (words.word_count_running_nonempty, words.WORD_COUNT_RUNNING_NONEMPTY_SQL),
