@@ -3,9 +3,16 @@ window, and requests with distinct client addresses per URL and hour."""
 
 from __future__ import annotations
 
+import hashlib
+import hmac
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.operators.resources import map_with_resource
 from eventide.operators.scan import neighbour, ts_bucket
 from eventide.operators.windows import per_window_rank, sliding_counts, tumbling
 from eventide.session import new_folder
@@ -39,6 +46,25 @@ def access_log_quarantine(spark: SparkSession, data_dir: str, zone: str = "UTC")
     return quarantined(tag_access_log(read_table(spark, data_dir, "access_log"), zone))
 
 
+def access_log_pseudonyms(spark: SparkSession, data_dir: str,
+                          key: Callable[[], AbstractContextManager[bytes]] = lambda: nullcontext(b"example-key")) -> DataFrame:
+    """The parsed log with keyed pseudonyms in place of addresses and user names.
+
+    A pseudonym is the HMAC-SHA-256 of the exact text in hexadecimal digits;
+    ``-`` and empty texts stay. ``key`` gives a context manager that each task
+    enters to get the key's bytes, so the key is in no plan or setting.
+    """
+    def hide(secret: bytes, rows: pd.DataFrame) -> pd.DataFrame:
+        def pseudonym(text: str) -> str:
+            return text if text in ("", "-") else hmac.digest(secret, text.encode(), hashlib.sha256).hex()
+
+        known = {text: pseudonym(text) for name in ("visitor", "account") for text in rows[name].unique()}
+        return rows.assign(visitor=rows["visitor"].map(known), account=rows["account"].map(known))
+
+    log = parsed_log(spark, data_dir).select("seq", F.col("ip").alias("visitor"), F.col("user_id").alias("account"), "ts", "method", "url")
+    return map_with_resource(log, key, hide, log.schema)
+
+
 def page_transitions(spark: SparkSession, data_dir: str, within_s: int = 1800) -> DataFrame:
     """How often visitors go straight from one page to the next.
 
