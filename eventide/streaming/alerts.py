@@ -13,10 +13,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor
 
 from eventide.functions.time import event_time, local_day
+from eventide.operators.scan import ts_bucket
 from eventide.sinks.upsert import UpsertTable
 from eventide.sources.replay import rows_where, with_event_time
 from eventide.sources.tables import read_table
-from eventide.streaming.processors import (CreateThenPay, DailyClickCap, FailedLoginPairs, FailureRuns, LastRows,
+from eventide.streaming.folds import carried_job, in_event_order, numbered, results
+from eventide.streaming.processors import (CreateThenPay, FailedLoginPairs, FailureRuns, LastRows,
                                            OrderStatus, RisingTimer)
 from eventide.streaming.runner import StreamWorkspace, run_replayed
 
@@ -103,13 +105,24 @@ def order_pay_pattern_stream(spark: SparkSession, data_dir: str, within_s: int =
 def click_cap_job(clicks: DataFrame, folder: str, cap: int = 100, delay: str = "2 hours",
                   zone: str = "UTC") -> DataStreamWriter:
     """Daily click cap: passed clicks and alerts, each appended below
-    ``folder`` to the output named by its ``kind``."""
-    day = F.datediff(local_day(F.col("ts"), zone), F.lit("1970-01-01").cast("date")).cast("long")
-    rows = with_event_time(clicks, delay).select("user_id", "ad_id", "province", "city", "ts", "seq", "event_ts",
-                                                 day.alias("day"))
-    return _appended(rows, ["user_id", "ad_id"], DailyClickCap(cap),
-                     "user_id LONG, ad_id LONG, province STRING, city STRING, ts LONG, seq LONG, day LONG, "
-                     "click_no INT, kind STRING", folder, by="kind")
+    ``folder`` to the output named by its ``kind``.
+
+    Clicks are numbered in order of time once the watermark has passed them.
+    Only a count for each user, ad and day is carried on.
+    """
+    keys = ["user_id", "ad_id", "day"]
+
+    def number(batch: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # Counts of days that are over aren't read again.
+        first = batch.agg(F.min("day")).first()[0]
+        places, totals = numbered(batch, keys, ["ts", "seq"], ts_bucket(), before.filter(F.col("day") >= F.lit(first)))
+        kind = F.when(F.col("n") <= cap, "passed").otherwise("alert")
+        found = places.filter(F.col("n") <= cap + 1).withColumn("click_no", F.col("n").cast("int")).withColumn("kind", kind)
+        return found.drop("n"), totals
+
+    rows = with_event_time(clicks.withColumn("day", local_day(F.col("ts"), zone)), delay)
+    rows = rows.select(*keys, "province", "city", "ts", "seq", "event_ts")
+    return carried_job(in_event_order(rows, keys), folder, keys, "user_id LONG, ad_id LONG, day DATE, n LONG", number, by=["kind"])
 
 
 def _capped(spark: SparkSession, data_dir: str, kind: str, cap: int, delay: str, zone: str) -> DataFrame:
@@ -117,8 +130,7 @@ def _capped(spark: SparkSession, data_dir: str, kind: str, cap: int, delay: str,
     out = ws.output("clicks")
     run_replayed(spark, read_table(spark, data_dir, "ad_clicks"), ws,
                  lambda rows: click_cap_job(rows, out, cap, delay, zone))
-    day = F.date_from_unix_date(F.col("day").cast("int"))
-    return spark.read.parquet(out).filter(F.col("kind") == kind).withColumn("day", day)
+    return results(spark, out).filter(F.col("kind") == kind)
 
 
 def click_blacklist_stream(spark: SparkSession, data_dir: str, cap: int = 100,

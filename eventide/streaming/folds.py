@@ -12,7 +12,7 @@ Rows are taken micro-batch by micro-batch, and by ``seq`` within one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,17 +33,19 @@ Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 _NEW, _ORDER = "_new", ["_new", "seq"]
 
 
-def carried_job(rows: DataFrame, folder: str, keys: list[str], carried: str, step: Step) -> DataStreamWriter:
+def carried_job(rows: DataFrame, folder: str, keys: list[str], carried: str, step: Step, by: Sequence[str] = ()
+                ) -> DataStreamWriter:
     """Append the results of ``step`` below ``folder``, where ``results`` reads them.
 
-    ``carried`` is the schema of what is kept for each of ``keys``.
+    ``carried`` is the schema of what is kept for each of ``keys``. Results
+    have a folder for each value of ``by``.
     """
     table = UpsertTable(f"{folder}/carried", keys, T.StructType.fromDDL(carried))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         found, kept = step(batch, table.current(batch.sparkSession, before_batch=batch_id))
-        found.write.mode("overwrite").parquet(f"{folder}/results/batch={batch_id}")
+        found.write.mode("overwrite").partitionBy(*by).parquet(f"{folder}/results/batch={batch_id}")
         table.write_batch(kept, batch_id)
         batch.unpersist()
 
@@ -54,14 +56,29 @@ def results(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/results").drop("batch")
 
 
-def _numbered(rows: DataFrame, key: str, order: list[str], before: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``n``, the position of each row among all of its key so far, and the new totals."""
+def in_event_order(rows: DataFrame, keys: Sequence[str], every: str = "1 minute") -> DataFrame:
+    """Hold rows back until the watermark on ``event_ts`` has passed their minute.
+
+    No micro-batch then has a row that belongs before one of an earlier
+    micro-batch. State holds one list for each key and minute.
+    """
+    others = [c for c in rows.columns if c not in keys and c != "event_ts"]
+    held = rows.groupBy(F.window("event_ts", every), *keys).agg(F.collect_list(F.struct(*others)).alias("_rows"))
+    return held.select(*keys, F.inline("_rows"))
+
+
+def numbered(rows: DataFrame, keys: list[str], order: list[str], bucket: Column, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``n``, the position of each row among all of its key so far, and the new totals.
+
+    ``before`` has the totals ``n`` of earlier batches; ``bucket`` cuts a key
+    into chunks along ``order``.
+    """
     earlier = F.coalesce("_before", F.lit(0))
     before = before.withColumnRenamed("n", "_before")
-    numbered = row_number(rows, [key], order, seq_bucket(), "_n").join(before, key, "left")
-    totals = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).join(before, key, "left")
-    return (numbered.select(*rows.columns, (F.col("_n") + earlier).alias("n")),
-            totals.select(key, (F.col("_n") + earlier).alias("n")))
+    places = row_number(rows, keys, order, bucket, "_n").join(before, keys, "left")
+    totals = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).join(before, keys, "left")
+    return (places.select(*rows.columns, (F.col("_n") + earlier).alias("n")),
+            totals.select(*keys, (F.col("_n") + earlier).alias("n")))
 
 
 def running_words_job(lines: DataFrame, folder: str, skip_empty: bool = False) -> DataStreamWriter:
@@ -71,8 +88,8 @@ def running_words_job(lines: DataFrame, folder: str, skip_empty: bool = False) -
         words = words.filter("word != ''")
 
     def count(batch: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
-        numbered, totals = _numbered(batch, "word", ["seq", "pos"], before)
-        return numbered.select("seq", "pos", "word", F.col("n").alias("cnt")), totals
+        places, totals = numbered(batch, ["word"], ["seq", "pos"], seq_bucket(), before)
+        return places.select("seq", "pos", "word", F.col("n").alias("cnt")), totals
 
     return carried_job(words, folder, ["word"], "word STRING, n LONG", count)
 
@@ -93,8 +110,8 @@ def word_count_running_nonempty(spark: SparkSession, data_dir: str) -> DataFrame
 def count_changelog_job(readings: DataFrame, folder: str) -> DataStreamWriter:
     """Retract-style changes of the running count of readings per sensor."""
     def change(batch: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
-        numbered, totals = _numbered(batch, "id", ["seq"], before)
-        return numbered.select("id", "seq", F.inline(count_changes(F.col("n")))), totals
+        places, totals = numbered(batch, ["id"], ["seq"], seq_bucket(), before)
+        return places.select("id", "seq", F.inline(count_changes(F.col("n")))), totals
 
     return carried_job(without_marker(readings).select("id", "seq"), folder, ["id"], "id STRING, n LONG", change)
 
@@ -156,8 +173,7 @@ def count_window_job(readings: DataFrame, folder: str, size: int = 10) -> DataSt
         carried = before.filter(~full).select("id", F.inline("last"))
         # Sensors without a new reading have nothing to add.
         carried = carried.join(batch.select("id").distinct(), "id", "left_semi")
-        numbered = row_number(_after(batch, carried), ["id"], _ORDER, _chunk(), "_n")
-        groups = groups_of(numbered, ["id"], size, F.collect_list(F.struct("seq", "ts", "temperature")).alias("rows")) \
+        groups = groups_of(row_number(_after(batch, carried), ["id"], _ORDER, _chunk(), "_n"), ["id"], size, F.collect_list(F.struct("seq", "ts", "temperature")).alias("rows")) \
             .join(done, "id", "left").withColumn("window_no", F.col("window_no") + F.coalesce("done", F.lit(0)))
         last = groups.groupBy("id").agg(F.max("window_no").alias("no"), F.max_by("rows", "window_no").alias("last"))
         return (groups.filter(F.size("rows") == size).select("id", "window_no", "min_temperature", "last_ts"),

@@ -1,22 +1,28 @@
 """Stateful processors for ``transformWithStateInPandas``.
 
 Spark does not order a key's rows inside or across micro-batches, so the
-order-dependent jobs share one pattern: rows are appended to a per-key
-list state, and when the watermark passes them (an event-time timer
-fires) the rows at or before the watermark are released in ``(ts, seq)``
-order and folded through the job's transition. A row that arrives after
-the watermark passed it is dropped by Spark as late. State lives in the
-checkpoint (RocksDB), so a stopped job resumes exactly where it was.
+order-dependent jobs share one pattern: rows wait in a map of each key, one
+entry for each minute, and when the watermark passes them (an event-time
+timer fires) the rows at or before the watermark are released in ``(ts,
+seq)`` order and folded through the job's transition. Entries of later
+minutes are left as they are. A row that arrives after the watermark passed
+it is dropped by Spark as late. State lives in the checkpoint (RocksDB), so a
+stopped job resumes exactly where it was.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
                                                       StatefulProcessorHandle, TimerValues)
 
+# Seconds of event time in one entry of a key's buffer.
+BUCKET_S = 60
+
+
 def _plain_rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     """Rows as tuples of plain Python values, with None for nulls."""
     picked = pdf[columns].astype(object)
@@ -39,7 +45,8 @@ class OrderedRelease(StatefulProcessor):
         fields = ["ts LONG", "seq LONG"] + [f.strip() for f in self.payload.split(",") if f]
         self.columns = [f.split()[0] for f in fields]
         self.handle = handle
-        self.buffer = handle.getListState("buffer", ", ".join(fields))
+        row = ", ".join(field.replace(" ", ": ", 1) for field in fields)
+        self.buffer = handle.getMapState("buffer", "minute LONG", f"rows ARRAY<STRUCT<{row}>>")
         self.fold = handle.getValueState("fold", self.fold_schema)
         self.timer = handle.getValueState("timer", "at LONG")
 
@@ -64,18 +71,15 @@ class OrderedRelease(StatefulProcessor):
     # -- plumbing ------------------------------------------------------------
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues
                         ) -> Iterator[pd.DataFrame]:
-        earliest = None
-        for pdf in rows:
-            fresh = _plain_rows(pdf, self.columns)
-            if fresh:
-                self.buffer.appendList(fresh)
-                first = min(r[0] for r in fresh)
-                earliest = first if earliest is None else min(earliest, first)
+        fresh = sorted((row for pdf in rows for row in _plain_rows(pdf, self.columns)), key=lambda row: row[0])
+        for minute, added in groupby(fresh, lambda row: row[0] // BUCKET_S):
+            waiting = self.buffer.getValue((minute,)) or ([],)
+            self.buffer.updateValue((minute,), ([*map(tuple, waiting[0]), *added],))
         armed = self.timer.get()
-        if earliest is not None and (armed is None or earliest < armed[0]):
+        if fresh and (armed is None or fresh[0][0] < armed[0]):
             if armed is not None:
                 self.handle.deleteTimer(armed[0] * 1000)
-            self._arm(earliest)
+            self._arm(fresh[0][0])
         return iter([])
 
     def _arm(self, at_s: int) -> None:
@@ -86,9 +90,21 @@ class OrderedRelease(StatefulProcessor):
                            ) -> Iterator[pd.DataFrame]:
         self.timer.clear()
         wm_s = timerValues.getCurrentWatermarkInMs() // 1000
-        rows = sorted(self.buffer.get(), key=lambda r: (r[0], r[1])) if self.buffer.exists() else []
-        due = [r for r in rows if r[0] <= wm_s]
-        keep = rows[len(due):]
+        minutes = sorted(minute for (minute,) in self.buffer.keys())
+        due, keep = [], []
+        for minute in minutes:
+            if minute * BUCKET_S > wm_s:
+                # The minute's first second is a safe time to look again.
+                keep.append(minute * BUCKET_S)
+                break
+            waiting = sorted(map(tuple, self.buffer.getValue((minute,))[0]), key=lambda r: (r[0], r[1]))
+            left = [r for r in waiting if r[0] > wm_s]
+            due += waiting[:len(waiting) - len(left)]
+            if left:
+                self.buffer.updateValue((minute,), (left,))
+                keep.append(left[0][0])
+            else:
+                self.buffer.removeKey((minute,))
         state = self.fold.get()
         if state is None:
             state = self.start()
@@ -96,11 +112,7 @@ class OrderedRelease(StatefulProcessor):
         for r in due:
             state = self.step(key, state, r, out)
         state = self.on_watermark(key, state, wm_s, out)
-        if due:
-            self.buffer.clear()
-            if keep:
-                self.buffer.put(keep)
-        wake = [keep[0][0]] if keep else []
+        wake = keep[:1]
         if self.is_over(state, wm_s):
             self.fold.clear()
         else:
@@ -201,38 +213,6 @@ class CreateThenPay(OrderedRelease):
         return not state[0]
 
 
-class DailyClickCap(OrderedRelease):
-    """Per (user, ad): clicks numbered per day pass up to ``cap``; click
-    ``cap + 1`` of a day raises one alert; later clicks that day drop. A
-    day's count is cleared once no click of that day can follow."""
-
-    DAY_AT_MOST_S = 25 * 3600
-
-    payload = "day LONG, province STRING, city STRING"
-    fold_schema = "day LONG, n LONG, ts LONG"
-    output_columns = ["user_id", "ad_id", "province", "city", "ts", "seq", "day", "click_no", "kind"]
-
-    def __init__(self, cap: int = 100):
-        self.cap = cap
-
-    def start(self):
-        return (None, 0, None)
-
-    def step(self, key, state, row, out):
-        ts, seq, day, province, city = row
-        n = state[1] + 1 if day == state[0] else 1
-        if n <= self.cap + 1:
-            kind = "passed" if n <= self.cap else "alert"
-            out.append((key[0], key[1], province, city, ts, seq, day, n, kind))
-        return (day, n, ts)
-
-    def next_wakeup(self, state):
-        return None if state[2] is None else state[2] + self.DAY_AT_MOST_S
-
-    def is_over(self, state, watermark_s):
-        return state[2] is None or state[2] + self.DAY_AT_MOST_S <= watermark_s
-
-
 class LastRows(OrderedRelease):
     """Count and mean temperature over each row and the ``rows`` before it."""
 
