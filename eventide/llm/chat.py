@@ -1,8 +1,8 @@
 """Training views of multi-party dialogues, one for each participant.
 
 In a participant's view they are the assistant and everyone else is a named
-user. Only the participant's own words are to be learned, so each view
-carries the character spans of those words.
+user. Only the participant's own words are to be learned, each with the mark
+that ends the turn, so each view carries the character spans of these.
 """
 
 from __future__ import annotations
@@ -20,6 +20,11 @@ UNNAMED = "unknown"
 _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>\n"
 
 
+def _plain(text: Column) -> Column:
+    """A text whose marks of turns are spaced out, so that it can't open or end a turn."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+
 def _header(speaker: Column, view: Column) -> Column:
     """What stands before a turn's text."""
     name = F.when(speaker == view, "assistant").when(speaker == NARRATOR, NARRATOR) \
@@ -33,7 +38,9 @@ def participant_views(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     ``turns`` has ``conv_id``, ``turn``, ``role`` (the speaker's name) and
     ``text``. Returns ``conv_id``, ``view`` (the participant), ``part``,
     ``text`` and ``learn``, the spans (``start``, ``end`` in characters of
-    ``text``, end excluded) of the participant's own words.
+    ``text``, end excluded) of the participant's own words and the mark after
+    them. Marks of turns within a name or text are spaced out, and line ends
+    in a name are spaces, so that no text can pass for another turn.
 
     A dialogue goes into parts by turn number, so that a very long one is
     rendered by many tasks; its parts in order are the whole view. Turns
@@ -44,10 +51,10 @@ def participant_views(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     only the narrator speaks has no participant and gives no row. Other
     columns are ignored.
     """
-    speaker = F.coalesce(F.nullif("role", F.lit("")), F.lit(UNNAMED))
+    speaker = _plain(F.translate(F.coalesce(F.nullif("role", F.lit("")), F.lit(UNNAMED)), "\r\n", "  "))
     said = turns.where("conv_id IS NOT NULL").select(
         "conv_id", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)).alias("part"),
-        F.struct("turn", speaker.alias("speaker"), F.coalesce("text", F.lit("")).alias("text")).alias("said"))
+        F.struct("turn", speaker.alias("speaker"), _plain(F.coalesce("text", F.lit(""))).alias("text")).alias("said"))
     parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
     views = said.select("conv_id", F.col("said.speaker").alias("view")).where(F.col("view") != NARRATOR).distinct()
 
@@ -58,7 +65,7 @@ def participant_views(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     def add(seen: Column, t: Column) -> Column:
         start = seen["at"] + F.length(_header(t["speaker"], view))
         end = start + F.length(t["text"])
-        own = F.array(F.struct(start.alias("start"), end.alias("end")))
+        own = F.array(F.struct(start.alias("start"), (end + len(_CLOSE.rstrip())).alias("end")))
         return F.struct((end + len(_CLOSE)).alias("at"),
                         F.when(t["speaker"] == view, F.concat(seen["spans"], own)).otherwise(seen["spans"]).alias("spans"))
 
