@@ -8,6 +8,8 @@ holding; ``eventide.sinks.stores`` writes them with a caller's client.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from eventide.functions.strings import shortest_double_text
 from eventide.plans.sensors import known_readings, reading_text
 from eventide.session import new_folder
 from eventide.sinks.files import write_csv, write_text_lines
+from eventide.sinks.stores import bulk_index
 from eventide.sources.tables import read_table, table_path
 
 
@@ -61,8 +64,16 @@ def sensor_kv_hash_sink(spark: SparkSession, data_dir: str, hash_key: str = "sen
                          shortest_double_text(F.col("temp")).alias("value"))
 
 
-def sensor_document_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One all-string document per reading for the ``sensor`` index."""
-    return known_readings(spark, data_dir).select(
+def sensor_document_index(spark: SparkSession, data_dir: str, client: Callable[[], object] | None = None,
+                          index: str = "sensor") -> DataFrame:
+    """One document per reading, with text fields id, temperature and ts.
+
+    With a ``client`` (see ``bulk_index``) they are appended to ``index``. The
+    returned rows also have the readings' ``seq``.
+    """
+    documents = known_readings(spark, data_dir).select(
         "seq", "id", shortest_double_text(F.col("temperature")).alias("temperature"),
         F.col("ts").cast("string").alias("ts"))
+    if client:
+        bulk_index(documents.drop("seq"), client, index)
+    return documents

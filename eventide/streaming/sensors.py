@@ -6,17 +6,14 @@ Each ``..._job`` takes a stream of readings and returns the writer to start.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from eventide.operators.lateness import classify_lateness, source_of
 from eventide.sinks.upsert import UpsertTable
-from eventide.sources.replay import rows_where, with_event_time, without_marker
+from eventide.sources.replay import without_marker
 from eventide.sources.tables import read_table
 from eventide.streaming.runner import StreamWorkspace, run_replayed
 
@@ -52,42 +49,45 @@ def sensor_processing_time_window(spark: SparkSession, data_dir: str, size_s: in
     return target.current(spark)
 
 
-def late_minima_job(readings: DataFrame, target: UpsertTable, size_s: int = 15, delay_s: int = 3,
-                    lateness_s: int = 60) -> DataStreamWriter:
-    """Window minima that accept late rows for ``lateness_s`` after the
-    watermark passes a window: the aggregate's own watermark is the delay
-    plus the lateness, so late rows update a window until then."""
-    known = rows_where(readings, F.col("temperature").isNotNull())
-    return _keep_minima(with_event_time(known, f"{delay_s + lateness_s} seconds"), "event_ts", size_s, target)
-
-
-def too_late_job(readings: DataFrame, folder: str, size_s: int = 15, delay_s: int = 3,
-                 lateness_s: int = 60) -> DataStreamWriter:
-    """Append the rows that arrive beyond the allowed lateness. The grouped
-    state function sees the watermark and keeps no state."""
-    def tag(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        watermark_s = state.getCurrentWatermarkMs() // 1000
-        for pdf in pdfs:
-            end = (pdf["ts"] // size_s + 1) * size_s
-            late = pdf[end + lateness_s <= watermark_s]
-            if len(late):
-                yield late[["seq", "id", "temperature", "ts"]]
-
-    known = with_event_time(rows_where(readings, F.col("temperature").isNotNull()), f"{delay_s} seconds")
-    late = known.select("id", "seq", "temperature", "ts", "event_ts").groupBy("id").applyInPandasWithState(
-        tag, "seq LONG, id STRING, temperature DOUBLE, ts LONG", "ts LONG", "append", GroupStateTimeout.NoTimeout)
-    return late.writeStream.format("parquet").option("path", folder)
-
-
-def sensor_late_data_stream(spark: SparkSession, data_dir: str, size_s: int = 15,
-                            delay_s: int = 3, lateness_s: int = 60) -> DataFrame:
-    """Window minima with allowed lateness, kept current in an upsert table;
-    rows later than that go to a side output. Both from the readings in
-    arrival order."""
+def late_data_job(readings: DataFrame, target: UpsertTable, folder: str, size_s: int = 15, delay_s: int = 3,
+                  lateness_s: int = 60) -> DataStreamWriter:
+    """Window minima that accept late readings for ``lateness_s``, and the readings that come later still.
+
+    Each micro-batch is classified once. Readings that are in time update the
+    minima in ``target`` (schema ``MINIMA``); the others are appended to
+    ``folder/too_late``. Every known reading thus goes to one of the two. The
+    largest event time seen of each source partition is carried on.
+    """
+    clock = UpsertTable(f"{folder}/clock", ["source"], T.StructType.fromDDL("source LONG, seen LONG"))
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        spark, batch = batch.sparkSession, batch.persist()
+        before = clock.current(spark, before_batch=batch_id)
+        rows = classify_lateness(batch, delay_s, size_s, lateness_s, before=before).persist()
+        rows.filter("class = 'too_late'").select("seq", "id", "temperature", "ts") \
+            .write.mode("overwrite").parquet(f"{folder}/too_late/batch={batch_id}")
+        fresh = rows.filter("class != 'too_late'").groupBy("id", "window_end").agg(F.min("temperature").alias("_new"))
+        # Windows that are over aren't read again.
+        first = rows.agg(F.min("window_end")).first()[0]
+        held = target.current(spark, before_batch=batch_id).filter(F.col("window_end") >= F.lit(first))
+        target.write_batch(fresh.join(held, ["id", "window_end"], "left").select(
+            "id", "window_end", F.least("min_temperature", "_new").alias("min_temperature")), batch_id)
+        latest = batch.groupBy(source_of().alias("source")).agg(F.max("ts").alias("_new")).join(before, "source", "left")
+        clock.write_batch(latest.select("source", F.greatest("seen", "_new").alias("seen")), batch_id)
+        rows.unpersist()
+        batch.unpersist()
+
+    known = without_marker(readings).filter(F.col("temperature").isNotNull())
+    return known.select("id", "ts", "temperature", "seq").writeStream.foreachBatch(split)
+
+
+def sensor_late_data_stream(spark: SparkSession, data_dir: str, size_s: int = 15, delay_s: int = 3, lateness_s: int = 60,
+                            folder: str | None = None) -> DataFrame:
+    """Window minima with allowed lateness from the readings in arrival
+    order. Those that come too late are below ``folder``, or a new one."""
     ws = StreamWorkspace(spark, "late-data-stream")
+    out = folder or ws.output("late")
     target = UpsertTable(ws.output("minima"), ["id", "window_end"], MINIMA)
-    too_late = ws.output("too_late")
     run_replayed(spark, read_table(spark, data_dir, "sensor_readings"), ws,
-                 lambda rows: late_minima_job(rows, target, size_s, delay_s, lateness_s),
-                 lambda rows: too_late_job(rows, too_late, size_s, delay_s, lateness_s))
+                 lambda rows: late_data_job(rows, target, out, size_s, delay_s, lateness_s))
     return target.current(spark)

@@ -119,12 +119,12 @@ class FakeBulkClient:
 
 def test_document_index_appends_every_reading(spark, sf001, tmp_path):
     folder = str(tmp_path)
-    docs = sensor_sinks.sensor_document_index(spark, sf001)
-    stores.bulk_index(docs, lambda: FakeBulkClient(folder), "sensor")
+    docs = sensor_sinks.sensor_document_index(spark, sf001, lambda: FakeBulkClient(folder))
     sent = [json.loads(line) for n in os.listdir(folder) for line in open(os.path.join(folder, n))]
     assert len(sent) == docs.count()
     assert all(a["_index"] == "sensor" and a["_id"] is None for a in sent)
-    assert all(isinstance(v, str) for a in sent for k, v in a["_source"].items() if k != "seq")
+    assert Counter(tuple(a["_source"].items()) for a in sent) == \
+        Counter((("id", r.id), ("temperature", r.temperature), ("ts", r.ts)) for r in docs.collect())
 
 
 # The fakes run inside Spark tasks; ship this module's classes by value.

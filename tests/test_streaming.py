@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.plans import ads, logins, orders, sensors, traffic, weblog, words
 from eventide.sources.tables import read_table
 from eventide.streaming import alerts, folds, keyed, windows
+from eventide.streaming import sensors as sensor_streams
 from eventide.streaming.runner import run_available, use_rocksdb_state
 
 
@@ -90,3 +91,19 @@ def test_job_follows_a_growing_folder(spark, tmp_path):
     got = spark.read.parquet(out).select(F.unix_seconds("window_end"), "rank", "item_id", "clicks")
     assert rows_of(got) == {(60, 1, 1, 1): 1, (120, 1, 1, 2): 1, (180, 1, 1, 1): 1, (240, 1, 3, 1): 1,
                             (960, 1, 4, 1): 1, (1020, 1, 4, 1): 1}
+
+
+def test_every_known_reading_is_in_time_or_too_late(spark, small, tmp_path):
+    minima = sensor_streams.sensor_late_data_stream(spark, small, folder=str(tmp_path))
+    assert rows_of(minima) == rows_of(sensors.sensor_window_min_late(spark, small).select("id", "window_end", "min_temperature"))
+    late = spark.read.parquet(f"{tmp_path}/too_late").select("seq", "id", "temperature", F.timestamp_seconds("ts"))
+    want = rows_of(sensors.sensor_too_late_rows(spark, small))
+    assert want and rows_of(late) == want
+
+
+def test_arrival_windows_hold_every_sensor(spark, small):
+    lowest = read_table(spark, small, "sensor_readings").where("temperature IS NOT NULL").groupBy("id").agg(F.min("temperature"))
+    found = sensor_streams.sensor_processing_time_window(spark, small)
+    assert rows_of(found.groupBy("id").agg(F.min("min_temperature"))) == rows_of(lowest)
+    # Rows are stamped as they arrive, long after the times they hold.
+    assert found.where("window_end < current_timestamp() - INTERVAL 1 HOUR").count() == 0
