@@ -34,8 +34,9 @@ COVERED_PERCENT = 80
 NO_LANGUAGE = "und"
 # Characters that end a piece all become the last one of these, which no word holds.
 _MARKS = bytes.maketrans(b".,:!?\n\v\f\r", b";" * 9)
-# Words and phrases that a task counts before it hands them on, and bytes of a text that are split at once.
-_COUNTED, _BLOCK = 1 << 21, 4 << 20
+# Phrases and words that a task counts before it hands them on, word numbers that it remembers,
+# and bytes of a text that are split at once.
+_COUNTED, _COUNTED_WORDS, _REMEMBERED, _BLOCK = 1 << 20, 1 << 18, 1 << 17, 4 << 20
 # Bits of the map that tells which phrases may be frequent, and bits in one row of it.
 _MAP_BITS, _PAGE_BITS = 1 << 26, 1 << 15
 
@@ -60,7 +61,7 @@ class WordIds(dict):
         self.start = lang.encode() + b"\0"
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > _COUNTED // 4:
+        if len(self) > _REMEMBERED:
             self.clear()
             self[b";"] = 0
         found = self[word] = xxh64_intdigest(self.start + word) >> 1 or 1
@@ -87,7 +88,7 @@ def vocabulary(docs: DataFrame) -> DataFrame:
                 of_lang = counts.setdefault(lang, Counter())
                 for words in _blocks(text.as_py()):
                     of_lang.update(words)
-                if sum(map(len, counts.values())) > _COUNTED // 4:
+                if sum(map(len, counts.values())) > _COUNTED_WORDS:
                     yield from counted()
         yield from counted()
 
@@ -95,13 +96,18 @@ def vocabulary(docs: DataFrame) -> DataFrame:
         .groupBy("id", "lang", "word").agg(F.sum("n").alias("n"))
 
 
-def _bits(phrases: np.ndarray) -> np.ndarray:
-    """Place of each phrase, a row of word numbers, in the map of frequent ones."""
+def _mixed(phrases: np.ndarray) -> np.ndarray:
+    """A hash of each phrase, a row of word numbers."""
     mixed = np.zeros(len(phrases), np.uint64)
     for word in phrases.T:
         mixed = (mixed ^ word.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return (mixed % np.uint64(_MAP_BITS)).astype(np.int64)
+    return mixed
+
+
+def _bits(phrases: np.ndarray) -> np.ndarray:
+    """Place of each phrase in the map of frequent ones."""
+    return (_mixed(phrases) % np.uint64(_MAP_BITS)).astype(np.int64)
 
 
 def frequent_map(phrases: DataFrame) -> np.ndarray:
@@ -193,33 +199,51 @@ def longer_phrases(relation: DataFrame, size: int, frequent: np.ndarray) -> Data
     return relation.mapInArrow(run, _RELATION)
 
 
-def _grouped(phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different phrases and how often each occurs."""
-    phrases = phrases[np.lexsort(phrases.T[::-1])]
+def _grouped(phrases: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different phrases and the sum of their ``times``.
+
+    Sorting by a hash brings equal ones together. If two phrases share a
+    hash, one of them may be listed several times.
+    """
+    order = np.argsort(_mixed(phrases))
+    phrases = phrases[order]
     first = np.flatnonzero(np.append(True, (phrases[1:] != phrases[:-1]).any(axis=1)))
-    return phrases[first], np.diff(np.append(first, len(phrases)))
+    return phrases[first], np.add.reduceat(times[order], first)
 
 
 def phrase_counts(relation: DataFrame, size: int) -> DataFrame:
-    """``words`` and ``n`` of the phrases of ``size`` words in a relation."""
+    """``words`` and ``n`` of the phrases of ``size`` words in a relation.
+
+    A task adds up what it has read again and again, and hands counts on
+    only when different phrases fill half of its room.
+    """
     names = [f"word_{n}" for n in range(size)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
+        waiting, held = [], 0
 
-        def counted() -> pa.RecordBatch:
-            phrases, times = _grouped(np.concatenate(waiting))
-            waiting.clear()
+        def counted(phrases: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c) for c in (*phrases.T.copy(), times)], [*names, "n"])
 
+        def added() -> tuple[np.ndarray, np.ndarray]:
+            phrases, times = (np.concatenate(parts) for parts in zip(*waiting))
+            waiting.clear()
+            return _grouped(phrases, times)
+
         for batch in batches:
             for words, starts in _occurrences(batch):
                 for at in range(0, len(starts), _COUNTED):
-                    waiting.append(_phrases(words, starts[at:at + _COUNTED], size))
-                    if sum(map(len, waiting)) >= _COUNTED:
-                        yield counted()
+                    phrases = _phrases(words, starts[at:at + _COUNTED], size)
+                    waiting.append((phrases, np.ones(len(phrases), np.int64)))
+                    held += len(phrases)
+                    if held >= _COUNTED:
+                        waiting.append(added())
+                        held = len(waiting[0][0])
+                        if held > _COUNTED // 2:
+                            yield counted(*waiting.pop())
+                            held = 0
         if waiting:
-            yield counted()
+            yield counted(*added())
 
     return relation.mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"])) \
         .groupBy(*names).agg(F.sum("n").alias("n")).select(F.array(*names).alias("words"), "n")

@@ -50,3 +50,10 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert c.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_blocks_of_a_text_join_up(monkeypatch):
+    text = "One two, three  four\tfive;six " * 20
+    whole = [word for block in c._blocks(text) for word in block]
+    monkeypatch.setattr(c, "_BLOCK", 7)
+    assert [word for block in c._blocks(text) for word in block] == whole and len(list(c._blocks(text))) > 9
