@@ -1,7 +1,9 @@
 """Remove lines that repeat an earlier line of the corpus, up to one edit.
 
-An edit puts in, takes out or replaces one character. Two texts are within
-one edit exactly when deleting the same position makes them equal, or when
+An edit puts in, takes out or replaces one character or, in a line of
+several words, one whole word. For the latter, a line is written with one
+character for each word, so that both kinds are found in the same way. Two
+texts are within one edit exactly when deleting the same position makes them equal, or when
 deleting one character of the longer gives the shorter. So a text gives a
 hashed key for each of its deletions, and texts with a key in common are
 near duplicates.
@@ -24,6 +26,8 @@ from eventide.llm.common import corpus_table
 
 # Shorter lines go only if an earlier line is equal: one edit makes a different line of them.
 MIN_CHARS = 20
+# In lines with fewer words, another word makes a different line.
+MIN_WORDS = 8
 # Parts that a stretch is divided into, and the length from which it is divided.
 _PARTS, _SHORT = 16, 48
 _PLACE = ("doc_id", "line_no")
@@ -34,6 +38,22 @@ def _blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
+def _word_signs(line: Column, seed: int = 0) -> Column:
+    """A line with each of its words, cut at spaces, as one character.
+
+    Different words may get the same of 40,960 characters, from U+1000 on;
+    another ``seed`` gives them others.
+    """
+    signs = F.transform(F.split(line, " "), lambda word: F.hex(F.pmod(F.xxhash64(F.lit(seed), word), F.lit(40960)) + 4096))
+    return F.decode(F.unhex(F.array_join(signs, "")), "UTF-16BE")
+
+
+def _forms(line: Column, min_chars: int, min_words: int) -> list[Column]:
+    """A line as characters and as words; null where it is too short for an edit of that kind."""
+    words = _word_signs(line)
+    return [F.when(F.length(line) >= min_chars, line), F.when(F.length(words) >= min_words, words)]
+
+
 def _around(text: Column, parts: int, longer: bool, n: Column) -> Column:
     """Part ``n`` of a text, with a key of what surrounds it.
 
@@ -79,9 +99,11 @@ def _deletions(part: Column) -> Column:
     return F.concat(F.array(whole), F.flatten(F.transform(every, less)))
 
 
-def near_repeats(lines: DataFrame) -> DataFrame:
+def near_repeats(lines: DataFrame, min_chars: int, min_words: int) -> DataFrame:
     """``doc_id`` and ``line_no`` of those distinct ``lines`` that are within one edit of an earlier one."""
-    stretches = lines.select(F.struct(*_PLACE).alias("place"), F.lit(0).cast("long").alias("key"), F.col("line").alias("part"))
+    forms = F.posexplode(F.array(*_forms(F.col("line"), min_chars, min_words))).alias("kind", "part")
+    stretches = lines.select(F.struct(*_PLACE).alias("place"), forms) \
+        .where("part IS NOT NULL").select("place", F.col("kind").cast("long").alias("key"), "part")
     longest = _SHORT + 1
     while longest > _SHORT:
         divided = stretches.select("place", F.col("key").alias("around"), F.explode(_surroundings(F.col("part"), _PARTS)).alias("inner")) \
@@ -98,19 +120,27 @@ def near_repeats(lines: DataFrame) -> DataFrame:
     partner = F.when(F.col("side") == 0, F.col("first_0")).when(F.col("side") == 1, F.col("first_2")).otherwise(F.col("first_1"))
     pairs = variants.join(earliest, "key").select("place", partner.alias("partner")).where("partner < place").distinct()
     texts = lines.select(F.struct(*_PLACE).alias("place"), "line")
+
+    def close(least: int, a: Column, b: Column) -> Column:
+        return (F.least(F.length(a), F.length(b)) >= least) & (F.levenshtein(a, b, 1) >= 0)
+
+    # Words are compared by other signs than before, so that words which shared one are told apart.
+    same = close(min_chars, F.col("line"), F.col("other")) \
+        | close(min_words, _word_signs(F.col("line"), 1), _word_signs(F.col("other"), 1))
     return (pairs.join(texts, "place")
             .join(texts.select(F.col("place").alias("partner"), F.col("line").alias("other")), "partner")
-            .where(F.levenshtein("line", "other", 1) >= 0).select("place.*").distinct())
+            .where(same).select("place.*").distinct())
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with every line removed that has an earlier equal or near copy.
 
     Earlier means a smaller ``doc_id``, then a smaller line number. A line
     goes if any earlier line of the corpus is equal to it, whether or not
     that one stays. If both have ``min_chars`` or more, it also goes if
-    they differ by one inserted, deleted or replaced character. Blank lines
-    always stay.
+    they differ by one inserted, deleted or replaced character; if both
+    have ``min_words`` or more, also if they differ by one such word. Words
+    are cut at spaces. Blank lines always stay.
 
     All rows and columns stay; only ``text`` changes. A document may be
     left with an empty text; a null text stays null. Rows with a null
@@ -120,30 +150,32 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     """
     slim = docs.where("doc_id IS NOT NULL").select("doc_id", F.split("text", "\n").alias("lines"))
     every = slim.select("doc_id", F.posexplode("lines").alias("line_no", "line")).where(~_blank(F.col("line")))
-    halves = [_around(F.col("line"), 2, longer, F.lit(n)) for longer in (False, True) for n in (0, 1)]
+    halves = [F.when(F.col(form).isNotNull(), F.xxhash64(F.lit(kind), _around(F.col(form), 2, longer, F.lit(n))["key"]))
+              for kind, form in enumerate(("chars", "words")) for longer in (False, True) for n in (0, 1)]
+    chars, words = _forms(F.col("line"), min_chars, min_words)
     # Two hashes name a line; its text stays behind.
-    distinct = (every.select(F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"),
-                             F.struct(*_PLACE, (F.length("line") >= min_chars).alias("long"), *[half["key"].alias(f"half_{n}") for n, half in enumerate(halves)]).alias("first"))
+    distinct = (every.select("*", chars.alias("chars"), words.alias("words")).select(F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"),
+                             F.struct(*_PLACE, *[half.alias(f"half_{n}") for n, half in enumerate(halves)]).alias("first"))
                 .groupBy("one", "two").agg(F.min("first").alias("first")).select("first.*").checkpoint())
 
-    half = F.explode(F.array(*[F.struct(F.col(f"half_{n}").alias("key"), F.lit(n > 1).alias("longer")) for n in range(4)]))
-    suspects = _matched(distinct.where("long").select(F.struct(*_PLACE).alias("place"), half.alias("half")).select("place", "half.*")) \
+    half = F.explode(F.array(*[F.struct(F.col(f"half_{n}").alias("key"), F.lit(n % 4 > 1).alias("longer")) for n in range(len(halves))]))
+    suspects = _matched(distinct.select(F.struct(*_PLACE).alias("place"), half.alias("half")).select("place", "half.*").where("key IS NOT NULL")) \
         .select("place.*").groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
     texts = (slim.join(suspects, "doc_id")
              .select("doc_id", F.explode(F.transform("numbers", lambda n: F.struct(
                  n.alias("line_no"), F.get("lines", n).alias("line")))).alias("of"))
              .select("doc_id", "of.*").where("line IS NOT NULL").dropDuplicates(list(_PLACE)).checkpoint())
 
-    kept = distinct.select(*_PLACE).join(near_repeats(texts), list(_PLACE), "left_anti") \
+    kept = distinct.select(*_PLACE).join(near_repeats(texts, min_chars, min_words), list(_PLACE), "left_anti") \
         .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_kept"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("_id"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"))
     lines = F.split("row.text", "\n")
     blank = F.filter(F.transform(lines, lambda line, n: F.when(_blank(line), n)), lambda n: n.isNotNull())
     order = F.array_sort(F.concat(F.coalesce("_kept", F.array().cast("array<int>")), blank))
     text = F.when(F.col("_id").isNull(), F.col("row.text")) \
         .otherwise(F.array_join(F.transform(order, lambda n: F.get("_lines", n)), "\n"))
     return rows.join(kept, "_id", "left").withColumn("_lines", lines) \
-        .select(*[text.alias(c) if c == "text" else F.col(f"row.{c}") for c in docs.columns])
+        .select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
