@@ -76,11 +76,43 @@ def _surroundings(text: Column, parts: int) -> Column:
 
 def _matched(rows: DataFrame) -> DataFrame:
     """Rows whose ``key`` another line has too, one of them being the shorter or both equally long."""
-    shared = rows.groupBy("key").agg(F.min("place").alias("a"), F.max("place").alias("b"),
-                                     F.bool_and("longer").alias("no_shorter")).where("a != b AND NOT no_shorter")
+    # No line has a key twice.
+    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("lines"), F.bool_and("longer").alias("no_shorter")) \
+        .where("lines > 1 AND NOT no_shorter")
     return rows.join(shared.select("key"), "key")
 
 
+def _half(size: Column) -> Column:
+    """At most half of ``size``, rounded down so that most neighbouring sizes have the same."""
+    step = F.pow(F.lit(2), F.greatest(F.floor(F.log2(size)) - 3, F.lit(0)))
+    return (F.floor(size / 2 / step) * step).cast("int")
+
+
+def _with_ends(lines: DataFrame, min_chars: int, min_words: int) -> DataFrame:
+    """``lines`` with ``ends``: keys of about half a line from either end, in characters and in words.
+
+    Two lines within one edit are equal in one of these halves. As their
+    sizes may differ by one, a line also has the halves of a line that is
+    one shorter, where those are others. Unused keys are null. With them are
+    the line's sizes, ``chars`` and ``words``.
+    """
+    sizes = {"chars": (F.length("line"), min_chars),
+             "words": (F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1, min_words)}
+    sized = lines.select("*", *[F.when(size >= least, size).alias(kind) for kind, (size, least) in sizes.items()])
+    halved = sized.select("*", *[_half(F.col(kind)).alias(f"{kind}_0") for kind in sizes],
+                          *[_half(F.col(kind) - 1).alias(f"{kind}_1") for kind in sizes])
+
+    def keys(kind: str, shorter: int) -> list[Column]:
+        half = F.col(f"{kind}_{shorter}")
+        ends = [F.left("line", half), F.right("line", half)] if kind == "chars" else \
+            [F.call_function("substring_index", F.col("line"), F.lit(" "), n) for n in (half, -half)]
+        needed = half.isNotNull() if not shorter else half != F.col(f"{kind}_0")
+        return [F.when(needed, F.xxhash64(F.lit(f"{kind} {side}"), half, end)) for side, end in enumerate(ends)]
+
+    every = [key for kind in sizes for shorter in (0, 1) for key in keys(kind, shorter)]
+    return halved.select(*lines.columns, F.struct(*sizes, *[key.alias(f"end_{n}") for n, key in enumerate(every)]).alias("ends"))
+
+
 def _deletions(part: Column) -> Column:
     """(variant, side) of all deletions of a short part.
 
@@ -150,17 +182,18 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_word
     """
     slim = docs.where("doc_id IS NOT NULL").select("doc_id", F.split("text", "\n").alias("lines"))
     every = slim.select("doc_id", F.posexplode("lines").alias("line_no", "line")).where(~_blank(F.col("line")))
-    halves = [F.when(F.col(form).isNotNull(), F.xxhash64(F.lit(kind), _around(F.col(form), 2, longer, F.lit(n))["key"]))
-              for kind, form in enumerate(("chars", "words")) for longer in (False, True) for n in (0, 1)]
-    chars, words = _forms(F.col("line"), min_chars, min_words)
     # Two hashes name a line; its text stays behind.
-    distinct = (every.select("*", chars.alias("chars"), words.alias("words")).select(F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"),
-                             F.struct(*_PLACE, *[half.alias(f"half_{n}") for n, half in enumerate(halves)]).alias("first"))
+    distinct = (_with_ends(every, min_chars, min_words)
+                .select(F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"), F.struct(*_PLACE, "ends.*").alias("first"))
                 .groupBy("one", "two").agg(F.min("first").alias("first")).select("first.*").checkpoint())
 
-    half = F.explode(F.array(*[F.struct(F.col(f"half_{n}").alias("key"), F.lit(n % 4 > 1).alias("longer")) for n in range(len(halves))]))
-    suspects = _matched(distinct.select(F.struct(*_PLACE).alias("place"), half.alias("half")).select("place", "half.*").where("key IS NOT NULL")) \
-        .select("place.*").groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
+    keys = [F.struct(F.col(f"end_{n}").alias("key"), F.col("chars" if n < 4 else "words").alias("size")) for n in range(8)]
+    ends = distinct.select(*_PLACE, F.inline(F.array(*keys))).where("key IS NOT NULL")
+    shared = ends.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    # Of the lines that share a half, only those matter whose sizes differ by one at most.
+    sized = ends.join(shared, "key", "left_semi").select(*_PLACE, F.inline(F.array(*[
+        F.struct(F.xxhash64("key", F.col("size") - longer).alias("key"), F.lit(bool(longer)).alias("longer")) for longer in (0, 1)])))
+    suspects = _matched(sized).groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
     texts = (slim.join(suspects, "doc_id")
              .select("doc_id", F.explode(F.transform("numbers", lambda n: F.struct(
                  n.alias("line_no"), F.get("lines", n).alias("line")))).alias("of"))
