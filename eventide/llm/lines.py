@@ -93,8 +93,7 @@ def _with_ends(lines: DataFrame, min_chars: int, min_words: int) -> DataFrame:
 
     Two lines within one edit are equal in one of these halves. As their
     sizes may differ by one, a line also has the halves of a line that is
-    one shorter, where those are others. Unused keys are null. With them are
-    the line's sizes, ``chars`` and ``words``.
+    one shorter, where those are others. Unused keys are null.
     """
     sizes = {"chars": (F.length("line"), min_chars),
              "words": (F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1, min_words)}
@@ -110,7 +109,7 @@ def _with_ends(lines: DataFrame, min_chars: int, min_words: int) -> DataFrame:
         return [F.when(needed, F.xxhash64(F.lit(f"{kind} {side}"), half, end)) for side, end in enumerate(ends)]
 
     every = [key for kind in sizes for shorter in (0, 1) for key in keys(kind, shorter)]
-    return halved.select(*lines.columns, F.struct(*sizes, *[key.alias(f"end_{n}") for n, key in enumerate(every)]).alias("ends"))
+    return halved.select(*lines.columns, F.struct(*[key.alias(f"end_{n}") for n, key in enumerate(every)]).alias("ends"))
 
 
 def _deletions(part: Column) -> Column:
@@ -187,13 +186,10 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_word
                 .select(F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"), F.struct(*_PLACE, "ends.*").alias("first"))
                 .groupBy("one", "two").agg(F.min("first").alias("first")).select("first.*").checkpoint())
 
-    keys = [F.struct(F.col(f"end_{n}").alias("key"), F.col("chars" if n < 4 else "words").alias("size")) for n in range(8)]
-    ends = distinct.select(*_PLACE, F.inline(F.array(*keys))).where("key IS NOT NULL")
+    ends = distinct.select(*_PLACE, F.explode(F.array(*[c for c in distinct.columns if c not in _PLACE])).alias("key")) \
+        .where("key IS NOT NULL")
     shared = ends.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    # Of the lines that share a half, only those matter whose sizes differ by one at most.
-    sized = ends.join(shared, "key", "left_semi").select(*_PLACE, F.inline(F.array(*[
-        F.struct(F.xxhash64("key", F.col("size") - longer).alias("key"), F.lit(bool(longer)).alias("longer")) for longer in (0, 1)])))
-    suspects = _matched(sized).groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
+    suspects = ends.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
     texts = (slim.join(suspects, "doc_id")
              .select("doc_id", F.explode(F.transform("numbers", lambda n: F.struct(
                  n.alias("line_no"), F.get("lines", n).alias("line")))).alias("of"))
