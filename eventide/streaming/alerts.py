@@ -7,7 +7,7 @@ these jobs over a stored table in arrival order and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor
@@ -18,8 +18,7 @@ from eventide.sinks.upsert import UpsertTable
 from eventide.sources.replay import rows_where, with_event_time
 from eventide.sources.tables import read_table
 from eventide.streaming.folds import carried_job, in_event_order, numbered, results
-from eventide.streaming.processors import (CreateThenPay, FailedLoginPairs, FailureRuns, LastRows,
-                                           OrderStatus, RisingTimer)
+from eventide.streaming.processors import FailedLoginPairs, FailureRuns, LastRows, OrderStatus, RisingTimer
 from eventide.streaming.runner import StreamWorkspace, run_replayed
 
 ORDER_STATUS = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType()),
@@ -79,15 +78,34 @@ def login_fail_pattern_stream(spark: SparkSession, data_dir: str, within_s: int
         event_time("last_ts_s").alias("last_ts"), "seqs")
 
 
-def order_pay_pattern_job(orders: DataFrame, folder: str, within_s: int = 900, delay: str = "2 hours"
-                          ) -> DataStreamWriter:
+def order_pay_pattern_job(orders: DataFrame, folder: str, within_s: int = 900, delay: str = "2 hours",
+                          block_s: int = 3600) -> DataStreamWriter:
     """Creates matched with their payment, and creates that timed out, each
-    appended below ``folder`` to the output named by its ``status``."""
-    events = with_event_time(rows_where(orders, F.col("event_type").isin("create", "pay")), delay)
-    return _appended(events.select("order_id", "ts", "seq", "event_type", "tx_id", "event_ts"), ["order_id"],
-                     CreateThenPay(within_s),
-                     "order_id LONG, status STRING, create_ts_s LONG, create_seq LONG, pay_ts_s LONG, "
-                     "pay_seq LONG, tx_id STRING", folder, by="status")
+    appended below ``folder`` to the output named by its ``status``.
+
+    Creates are decided in blocks of ``block_s`` seconds, once the watermark
+    is ``within_s`` past a block's end: by then every payment that can match
+    one is there. Only payments of those last seconds stand in two blocks.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("order_id", "_start", F.inline("_events"))
+        later = Window.partitionBy("order_id", "_start").orderBy("ts", "seq").rowsBetween(1, Window.unboundedFollowing)
+        pay = F.first(F.when(F.col("event_type") == "pay", F.struct("ts", "seq", "tx_id")), ignorenulls=True).over(later)
+        creates = rows.withColumn("_pay", pay).filter((F.col("event_type") == "create") & (F.col("ts") < F.col("_start") + block_s))
+        in_time = F.col("_pay.ts") - F.col("ts") < within_s
+        found = creates.withColumn("_pay", F.when(in_time, F.col("_pay"))).select(
+            "order_id", F.when(F.col("_pay").isNull(), "timeout").otherwise("matched").alias("status"),
+            F.col("ts").alias("create_ts_s"), F.col("seq").alias("create_seq"),
+            F.col("_pay.ts").alias("pay_ts_s"), F.col("_pay.seq").alias("pay_seq"), F.col("_pay.tx_id").alias("tx_id"))
+        found.write.mode("overwrite").partitionBy("status").parquet(f"{folder}/batch={batch_id}")
+
+    events = with_event_time(rows_where(orders, F.col("event_type").isin("create", "pay")), delay) \
+        .withColumn("_block", F.window("event_ts", f"{block_s + within_s} seconds", f"{block_s} seconds"))
+    in_block = F.col("ts") < F.unix_seconds("_block.start") + block_s
+    held = events.filter(in_block | (F.col("event_type") == "pay")).groupBy("_block", "order_id") \
+        .agg(F.collect_list(F.struct("ts", "seq", "event_type", "tx_id")).alias("_events"))
+    return held.select("order_id", F.unix_seconds("_block.start").alias("_start"), "_events") \
+        .writeStream.outputMode("append").foreachBatch(write)
 
 
 def order_pay_pattern_stream(spark: SparkSession, data_dir: str, within_s: int = 900,

@@ -175,44 +175,6 @@ class FailureRuns(OrderedRelease):
         return state[0] is None or watermark_s - state[0] >= self.within_s
 
 
-class CreateThenPay(OrderedRelease):
-    """Match each create with the first later pay of its order if that comes
-    less than ``within_s`` seconds later; otherwise the create times out, at
-    the latest when the watermark reaches its deadline."""
-
-    payload = "event_type STRING, tx_id STRING"
-    fold_schema = "open ARRAY<STRUCT<ts: LONG, seq: LONG>>"
-    output_columns = ["order_id", "status", "create_ts_s", "create_seq", "pay_ts_s", "pay_seq", "tx_id"]
-
-    def __init__(self, within_s: int = 900):
-        self.within_s = within_s
-
-    def start(self):
-        return ([],)
-
-    def step(self, key, state, row, out):
-        ts, seq, kind, tx_id = row
-        if kind == "create":
-            return ([*state[0], (ts, seq)],)
-        for c_ts, c_seq in state[0]:
-            if ts - c_ts < self.within_s:
-                out.append((key[0], "matched", c_ts, c_seq, ts, seq, tx_id))
-            else:
-                out.append((key[0], "timeout", c_ts, c_seq, None, None, None))
-        return ([],)
-
-    def on_watermark(self, key, state, watermark_s, out):
-        due = [c for c in state[0] if c[0] + self.within_s <= watermark_s]
-        out.extend((key[0], "timeout", c[0], c[1], None, None, None) for c in due)
-        return ([(c[0], c[1]) for c in state[0][len(due):]],)
-
-    def next_wakeup(self, state):
-        return state[0][0][0] + self.within_s if state[0] else None
-
-    def is_over(self, state, watermark_s):
-        return not state[0]
-
-
 class LastRows(OrderedRelease):
     """Count and mean temperature over each row and the ``rows`` before it."""
 

@@ -6,7 +6,7 @@ from comparing import rows_of
 from pyspark.sql import functions as F
 
 from eventide.plans import ads, logins, orders, sensors, traffic, weblog, words
-from eventide.sources.tables import read_table
+from eventide.sources.tables import SCHEMAS, read_table
 from eventide.streaming import alerts, folds, keyed, windows
 from eventide.streaming import sensors as sensor_streams
 from eventide.streaming.runner import run_available, use_rocksdb_state
@@ -78,6 +78,20 @@ def test_creates_are_matched_or_time_out(spark, small):
     assert rows_of(timeouts) == rows_of(orders.order_pay_timeouts(spark, small).drop("deadline_ts"))
 
 
+def test_payments_match_across_the_end_of_a_block(spark, tmp_path):
+    """Creates at 50 and 59 lie in the first block, their payments in later ones. Rows are made up."""
+    use_rocksdb_state(spark)
+    rows = [(1, "create", None, 50, 1), (1, "pay", "a", 169, 2), (2, "create", None, 59, 3), (2, "pay", "b", 179, 4),
+            (3, "create", None, 60, 5), (3, "pay", "c", 60, 6), (3, "pay", "d", 61, 7), (4, "create", None, 9000, 8)]
+    spark.createDataFrame(rows, "order_id LONG, event_type STRING, tx_id STRING, ts LONG, seq LONG").coalesce(1) \
+        .write.parquet(f"{tmp_path}/in")
+    live = spark.readStream.schema(SCHEMAS["order_events"]).parquet(f"{tmp_path}/in")
+    job = alerts.order_pay_pattern_job(live, f"{tmp_path}/out", within_s=120, delay="1 minute", block_s=60)
+    run_available(job, f"{tmp_path}/state")
+    found = spark.read.parquet(f"{tmp_path}/out").select("order_id", "status", "create_ts_s", "tx_id")
+    assert rows_of(found) == {(1, "matched", 50, "a"): 1, (2, "timeout", 59, None): 1, (3, "matched", 60, "c"): 1}
+
+
 def test_job_follows_a_growing_folder(spark, tmp_path):
     """A live stream has no end marker: windows appear as later rows close them. Rows are made up."""
     use_rocksdb_state(spark)
