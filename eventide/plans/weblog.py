@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.resources import map_with_resource
 from eventide.operators.scan import neighbour, ts_bucket
-from eventide.operators.windows import per_window_rank, sliding_counts, tumbling
+from eventide.operators.windows import sliding_leaders, tumbling
 from eventide.session import new_folder
 from eventide.sources.parsing import (ACCESS_LOG_COLUMNS, parsed, quarantined,
                                       tag_access_log, write_parsed_and_quarantine)
@@ -87,10 +87,7 @@ def hot_pages(spark: SparkSession, data_dir: str, n: int = 3, size_s: int = 600,
               slide_s: int = 5) -> DataFrame:
     """Top ``n`` URLs by requests per sliding window (10 min every 5 s)."""
     logs = parsed_log(spark, data_dir).select("ts", "url")
-    counts = sliding_counts(logs, "ts", size_s, slide_s, ["url"], "views")
-    ranked = per_window_rank(counts, ["window_end"],
-                             [F.col("views").desc(), F.col("url").asc()], n)
-    return ranked.select("window_end", F.col("rank").cast("int"), "url", "views")
+    return sliding_leaders(logs, "ts", size_s, slide_s, "url", "views", n)
 
 
 def page_unique_ips_hourly(spark: SparkSession, data_dir: str, size_s: int = HOUR) -> DataFrame:
