@@ -2,10 +2,13 @@
 
 from collections import Counter
 
+import pytest
 from comparing import rows_of
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import may_lead, sliding_leaders
+from eventide.plans import ads
+from eventide.sources.tables import SCHEMAS
 
 
 def test_leaders_of_each_window(spark):
@@ -23,3 +26,12 @@ def test_keys_that_cannot_lead_are_not_ranked(spark):
     stretches = [(0, "busy", 1, 9, 7), (0, "second", 1, 9, 5), (0, "tied", 3, 4, 5), (0, "quiet", 1, 9, 4), (1, "quiet", 10, 12, 4)]
     kept = may_lead(spark.createDataFrame(stretches, "_block long, url string, _first long, _last long, _n long"), 2)
     assert rows_of(kept.select("_block", "url")) == {(0, "busy"): 1, (0, "second"): 1, (0, "tied"): 1, (1, "quiet"): 1}
+
+
+@pytest.mark.parametrize("table,query", [
+    ("ad_clicks", ads.ad_click_counts_by_province),
+])
+def test_nothing_is_summed_for_each_window(spark, tmp_path, table, query):
+    spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    plan = query(spark, str(tmp_path))._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.index("Generate explode") < plan.index("Aggregate")
