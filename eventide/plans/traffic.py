@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import event_time
 from eventide.operators.joins import interval_join
 from eventide.operators.patterns import first_later
-from eventide.operators.windows import per_window_rank, sliding_counts, tumbling
+from eventide.operators.windows import sliding_counts, sliding_leaders, tumbling
 from eventide.sources.tables import read_table
 
 HOUR = 3600
@@ -61,10 +61,8 @@ def item_window_counts(spark: SparkSession, data_dir: str, size_s: int = HOUR,
 def hot_items(spark: SparkSession, data_dir: str, n: int = 3, size_s: int = HOUR,
               slide_s: int = 300) -> DataFrame:
     """Top ``n`` items by page views in each sliding window."""
-    counts = item_window_counts(spark, data_dir, size_s, slide_s)
-    ranked = per_window_rank(counts, ["window_end"],
-                             [F.col("clicks").desc(), F.col("item_id").asc()], n)
-    return ranked.select("window_end", F.col("rank").cast("int"), "item_id", "clicks")
+    pv = page_view_rows(spark, data_dir).select("ts", "item_id")
+    return sliding_leaders(pv, "ts", size_s, slide_s, "item_id", "clicks", n)
 
 
 def hot_categories(spark: SparkSession, data_dir: str, n: int = 3, size_s: int = HOUR,
@@ -72,10 +70,7 @@ def hot_categories(spark: SparkSession, data_dir: str, n: int = 3, size_s: int =
     """Top ``n`` categories by page views in each sliding window."""
     pv = (page_view_rows(spark, data_dir).filter(F.col("category_id").isNotNull())
           .select("ts", "category_id"))
-    counts = sliding_counts(pv, "ts", size_s, slide_s, ["category_id"], "views")
-    ranked = per_window_rank(counts, ["window_end"],
-                             [F.col("views").desc(), F.col("category_id").asc()], n)
-    return ranked.select("window_end", F.col("rank").cast("int"), "category_id", "views")
+    return sliding_leaders(pv, "ts", size_s, slide_s, "category_id", "views", n)
 
 
 def view_buy_interval_join(spark: SparkSession, data_dir: str, lower_s: int = 0,
