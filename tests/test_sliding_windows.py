@@ -31,6 +31,7 @@ def test_keys_that_cannot_lead_are_not_ranked(spark):
 @pytest.mark.parametrize("table,query", [
     ("ad_clicks", ads.ad_click_counts),
     ("ad_clicks", ads.ad_click_counts_by_province),
+    ("ad_clicks", ads.capped_click_counts),
 ])
 def test_nothing_is_summed_for_each_window(spark, tmp_path, table, query):
     spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
