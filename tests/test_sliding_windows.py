@@ -7,7 +7,7 @@ from comparing import rows_of
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import may_lead, sliding_leaders
-from eventide.plans import ads
+from eventide.plans import ads, traffic
 from eventide.sources.tables import SCHEMAS
 
 
@@ -32,6 +32,7 @@ def test_keys_that_cannot_lead_are_not_ranked(spark):
     ("ad_clicks", ads.ad_click_counts),
     ("ad_clicks", ads.ad_click_counts_by_province),
     ("ad_clicks", ads.capped_click_counts),
+    ("user_behavior", traffic.item_window_counts),
 ])
 def test_nothing_is_summed_for_each_window(spark, tmp_path, table, query):
     spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
