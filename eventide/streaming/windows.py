@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventide.operators.windows import per_window_rank
+from eventide.operators.windows import each_window, per_window_rank, window_stretches
 from eventide.sinks.upsert import UpsertTable
 from eventide.sources.parsing import quarantined, tag_access_log
 from eventide.sources.replay import rows_where, with_event_time, without_marker
@@ -39,7 +39,7 @@ def pane_counts(events: DataFrame, size_s: int, slide_s: int, keys: Sequence[str
     one count per key and pane in each of the two blocks that need it. A
     block is emitted once the watermark passes its end, so results come up to
     ``block_s`` after their window closed; a shorter block brings them earlier
-    and keeps more copies. ``sliding_from_panes`` builds the windows.
+    and keeps more copies. ``stretches_from_panes`` builds the windows.
     """
     block_s = block_s or size_s
     if size_s % slide_s or block_s % slide_s:
@@ -50,16 +50,14 @@ def pane_counts(events: DataFrame, size_s: int, slide_s: int, keys: Sequence[str
         .select(F.unix_seconds("_block.start").alias("_start"), "_pane", *keys, "_n")
 
 
-def sliding_from_panes(panes: DataFrame, size_s: int, slide_s: int, keys: Sequence[str], count_name: str,
-                       block_s: int | None = None) -> DataFrame:
-    """The sliding windows of the blocks in ``panes``, one micro-batch of ``pane_counts``."""
-    start, pane = F.col("_start"), F.col("_pane")
+def stretches_from_panes(panes: DataFrame, size_s: int, slide_s: int, keys: Sequence[str],
+                         block_s: int | None = None) -> DataFrame:
+    """Stretches of sliding windows with the same count, of the blocks in one micro-batch of ``pane_counts``."""
+    pane, start = F.col("_pane"), F.col("_block")
     first = F.greatest(pane, start + F.lit(size_s)) + F.lit(slide_s)
     last = F.least(pane, start + F.lit(block_s or size_s)) + F.lit(size_s)
-    ends = panes.withColumn("_first", first).withColumn("_last", last).filter("_first <= _last") \
-        .select(F.explode(F.sequence("_first", "_last", F.lit(slide_s).cast("bigint"))).alias("_end"), *keys, "_n")
-    return ends.groupBy("_end", *keys).agg(F.sum("_n").alias(count_name)) \
-        .select(F.timestamp_seconds("_end").alias("window_end"), *keys, count_name)
+    panes = panes.withColumnRenamed("_start", "_block").filter(first <= last)
+    return window_stretches(panes, keys, F.floor(first / slide_s), F.floor(last / slide_s))
 
 
 def _top_windows_job(events: DataFrame, folder: str, key: str, value: str, n: int, size_s: int, slide_s: int,
@@ -71,8 +69,9 @@ def _top_windows_job(events: DataFrame, folder: str, key: str, value: str, n: in
     overwrites its own folder, so a replayed batch writes the same rows again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = sliding_from_panes(batch, size_s, slide_s, [key], value, block_s)
-        ranked = per_window_rank(counts, ["window_end"], [F.col(value).desc(), F.col(key).asc()], n)
+        leading = stretches_from_panes(batch, size_s, slide_s, [key], block_s)
+        ranked = per_window_rank(each_window(leading, [key], slide_s, value), ["window_end"],
+                                 [F.col(value).desc(), F.col(key).asc()], n)
         ranked.select("window_end", F.col("rank").cast("int"), key, value) \
             .write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
@@ -102,7 +101,7 @@ def ad_click_counts_job(clicks: DataFrame, folder: str, size_s: int = 600, slide
     keys = ["user_id", "ad_id"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sliding_from_panes(batch, size_s, slide_s, keys, "clicks", block_s) \
+        each_window(stretches_from_panes(batch, size_s, slide_s, keys, block_s), keys, slide_s, "clicks") \
             .write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
     panes = pane_counts(with_event_time(clicks, delay), size_s, slide_s, keys, block_s)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventide.operators.windows import may_lead, sliding_leaders
 from eventide.plans import ads, traffic
 from eventide.sources.tables import SCHEMAS
+from eventide.streaming.windows import stretches_from_panes
 
 
 def test_leaders_of_each_window(spark):
@@ -38,3 +39,9 @@ def test_nothing_is_summed_for_each_window(spark, tmp_path, table, query):
     spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
     plan = query(spark, str(tmp_path))._jdf.queryExecution().analyzed().toString()
     assert 0 < plan.index("Generate explode") < plan.index("Aggregate")
+
+
+def test_panes_of_a_stream_become_stretches(spark):
+    panes = spark.createDataFrame([(0, 20, "a", 2), (0, 25, "a", 1), (0, 0, "b", 1)], "_start long, _pane long, url string, _n long")
+    found = stretches_from_panes(panes, 20, 5, ["url"]).select("url", "_first", "_last", "_n")
+    assert rows_of(found) == {("a", 5, 5, 2): 1, ("a", 6, 8, 3): 1}
