@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventide.operators.windows import each_window, per_window_rank, window_stretches
+from eventide.operators.windows import each_window, may_lead, per_window_rank, window_stretches
 from eventide.sinks.upsert import UpsertTable
 from eventide.sources.parsing import quarantined, tag_access_log
 from eventide.sources.replay import rows_where, with_event_time, without_marker
@@ -69,11 +69,13 @@ def _top_windows_job(events: DataFrame, folder: str, key: str, value: str, n: in
     overwrites its own folder, so a replayed batch writes the same rows again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        leading = stretches_from_panes(batch, size_s, slide_s, [key], block_s)
+        batch = batch.persist()
+        leading = may_lead(stretches_from_panes(batch, size_s, slide_s, [key], block_s), n)
         ranked = per_window_rank(each_window(leading, [key], slide_s, value), ["window_end"],
                                  [F.col(value).desc(), F.col(key).asc()], n)
         ranked.select("window_end", F.col("rank").cast("int"), key, value) \
             .write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        batch.unpersist()
 
     return pane_counts(events, size_s, slide_s, [key], block_s).writeStream.outputMode("append").foreachBatch(write)
 
