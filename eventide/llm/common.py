@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.session import configure
 from eventide.sources.tables import table_path
@@ -46,15 +50,29 @@ def hashed_sample(rows: DataFrame, key: str, most: int, count: int) -> DataFrame
     return rows if count <= most else rows.where(F.pmod(F.xxhash64(key), F.lit(count)) < most)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Column, most: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of about ``most`` labelled documents for training.
+def labelled(docs: DataFrame, labels: DataFrame, label: str, held_out: Column) -> DataFrame:
+    """The rows of ``docs`` for training, each with its ``label``.
 
     ``held_out`` is a condition on ``doc_id`` that excludes documents. An
-    id with both labels counts as 1. ``most`` bounds what is sent to every
-    task.
+    id with both labels counts as 1.
     """
     known = (labels.where(~held_out & F.col(label).isNotNull())
              .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("int").alias("label")))
-    chosen = hashed_sample(known, "doc_id", most, known.count())
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
-        .join(F.broadcast(chosen), "doc_id")
+    return docs.join(known, "doc_id")
+
+
+# Rows for a regression: ``features`` is a sparse vector.
+EXAMPLES = T.StructType([T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT())])
+_VECTOR = [pa.field("type", pa.int8(), False), pa.field("size", pa.int32()),
+           pa.field("indices", pa.list_(pa.field("element", pa.int32(), False))),
+           pa.field("values", pa.list_(pa.field("element", pa.float64(), False)))]
+
+
+def examples(labels: np.ndarray, size: int, counts: np.ndarray, places: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``EXAMPLES``, each with the next ``counts`` of the ascending ``places`` and their ``values``."""
+    ends = pa.array(np.append(0, np.cumsum(counts)), pa.int32())
+    vectors = pa.StructArray.from_arrays(
+        [pa.array(np.zeros(len(labels), np.int8)), pa.array(np.full(len(labels), size, np.int32)),
+         pa.ListArray.from_arrays(ends, pa.array(places, pa.int32()), _VECTOR[2].type),
+         pa.ListArray.from_arrays(ends, pa.array(values, pa.float64()), _VECTOR[3].type)], fields=_VECTOR)
+    return pa.RecordBatch.from_arrays([pa.array(labels, pa.float64()), vectors], ["label", "features"])

@@ -2,8 +2,8 @@
 
 A document's strength is a sum of weights over its features. The chance
 that one document is preferred to another is the logistic function of the
-difference of their strengths; training pairs a good document with a bad
-one. Features are shares and counts that describe a text's surface, such as
+difference of their strengths; training pairs every good document with a bad
+one and every bad one with a good one. Features are shares and counts that describe a text's surface, such as
 repetition, symbols and capitals. Each is cut into bands at its quantiles,
 and every band has a weight of its own, so that a feature may be suspicious
 at either end.
@@ -12,18 +12,20 @@ at either end.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import corpus_table, in_fold, labelled_sample
+from eventide.llm.common import EXAMPLES, corpus_table, examples, in_fold, labelled
 
-# Most labelled documents that the model is fitted on, and pairs drawn from them.
-TRAINING_ROWS, TRAINING_PAIRS = 20_000, 40_000
+# Least number of pairs to learn from; where there are fewer documents, each is in several pairs.
+TRAINING_PAIRS = 40_000
+# Documents that are paired among each other, and how many of the rarer side there should be.
+_GROUP, _RARER = 8192, 64
 # Score from which a document counts as good.
 THRESHOLD = 0.3
 _BANDS = 12
@@ -55,16 +57,22 @@ def text_features(text: str | None) -> list[float]:
             float(lengths.mean()), float((lengths <= 3).mean()), float(lengths.max()), len(set(lines)) / len(lines)]
 
 
+def surfaces(texts: pa.Array) -> np.ndarray:
+    """Features of many texts, to three digits, so that they have a limited number of values."""
+    features = np.array([text_features(t.as_py()) for t in texts]).reshape(-1, _FEATURES)
+    return np.minimum(features, 60_000).astype(np.float16).astype(np.float32)
+
+
 @dataclass
 class Ranking:
     """Band edges of each feature, weights of the bands, and the strength that separates good from bad."""
 
     edges: list[np.ndarray]
     weights: np.ndarray
-    cut: float
+    cut: float = 0.0
 
     def strengths(self, features: np.ndarray) -> np.ndarray:
-        return banded(features, self.edges) @ self.weights
+        return self.weights[banded(features, self.edges)].sum(axis=1)
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """From 0 to 1; the cut is at ``THRESHOLD``."""
@@ -73,65 +81,105 @@ class Ranking:
 
 
 def banded(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
-    """One column for each band of each feature, 1 where the value lies in it."""
-    out = np.zeros((len(features), sum(len(e) + 1 for e in edges)))
-    at = 0
-    for column, cuts in zip(features.T, edges):
-        out[np.arange(len(features)), at + np.searchsorted(cuts, column, side="right")] = 1
-        at += len(cuts) + 1
-    return out
-
-
-def fitted(features: np.ndarray, good: np.ndarray) -> Ranking:
-    """Learn from pairs of a good and a bad document; everything is good where there are no pairs."""
-    if good.all() or not good.any():
-        return Ranking([np.empty(0)] * features.shape[1], np.zeros(features.shape[1]), -10.0 if good.all() else 10.0)
-    # Quantiles of either side, so that the rarer one gets bands of its own.
-    levels = np.linspace(0, 1, _BANDS)[1:-1]
-    edges = [np.unique(np.concatenate([np.quantile(column[side], levels) for side in (good, ~good)]))
-             for column in features.T]
-    bands = banded(features, edges)
-    rng = np.random.default_rng(42)
-    pairs = bands[rng.choice(np.flatnonzero(good), TRAINING_PAIRS)] - bands[rng.choice(np.flatnonzero(~good), TRAINING_PAIRS)]
-    weights = np.zeros(pairs.shape[1])
-    for _ in range(12):
-        lost = 1 / (1 + np.exp(np.clip(pairs @ weights, -500, 500)))
-        slope = pairs.T @ lost - weights
-        curve = (pairs * (lost * (1 - lost))[:, None]).T @ pairs + np.eye(len(weights))
-        weights += np.linalg.solve(curve, slope)
-    strengths = np.sort(bands @ weights)
-    order = np.argsort(bands @ weights, kind="stable")
-    # Errors of a cut below each document in order of strength: good ones under it, bad ones over it.
-    errors = np.concatenate(([0], np.cumsum(good[order]) / good.sum())) \
-        + 1 - np.concatenate(([0], np.cumsum(~good[order]) / (~good).sum()))
+    """For each feature, the number of the band that the value lies in; bands are numbered throughout."""
+    starts = np.cumsum([0, *(len(e) + 1 for e in edges[:-1])])
+    return np.stack([at + np.searchsorted(cuts, column, side="right")
+                     for at, column, cuts in zip(starts, features.T, edges)], axis=1)
+
+
+def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.array(features.to_pylist(), np.float32).reshape(-1, _FEATURES)
+
+
+def pairs(rows: DataFrame, edges: list[np.ndarray], good: int, bad: int) -> DataFrame:
+    """Differences between the bands of a good and a bad document, in which each document takes part.
+
+    Documents are dealt into groups by their ids and paired within them. A
+    side with too few for all groups is in several.
+    """
+    groups = max(good, bad) // _GROUP + 1
+    partners = TRAINING_PAIRS // max(good, bad) + 1
+    copies = [min(groups, -(-_RARER * groups // n)) for n in (good, bad)]
+    size = sum(len(e) + 1 for e in edges)
+
+    def pair(group: pa.Table) -> pa.Table:
+        bands, is_good = banded(_matrix(group["features"]), edges), group["label"].to_numpy() == 1
+        ups, downs = bands[is_good], bands[~is_good]
+        if not len(ups) or not len(downs):
+            return pa.Table.from_batches([examples(np.zeros(0), size, *np.zeros((3, 0), int))])
+        most = max(len(ups), len(downs))
+        turn, at = np.divmod(np.arange(most * partners), most)
+        up, down = ups[(at + turn) % len(ups)], downs[at % len(downs)]
+        # Every other pair is turned round, so that both outcomes occur.
+        won = np.arange(len(at)) % 2
+        sign = np.where(up < down, 1.0, -1.0) * (2 * won - 1)[:, None]
+        differ = np.repeat(up != down, 2, axis=1)
+        places = np.stack([np.minimum(up, down), np.maximum(up, down)], axis=2).reshape(len(at), -1)
+        values = np.stack([sign, -sign], axis=2).reshape(len(at), -1)
+        return pa.Table.from_batches([examples(won, size, differ.sum(axis=1), places[differ], values[differ])])
+
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("label") == 1, copies[0]).otherwise(copies[1]) - 1))
+    dealt = rows.select("doc_id", "features", "label", copy.alias("_copy"))
+    return dealt.groupBy(F.pmod(F.xxhash64("doc_id") + F.col("_copy"), F.lit(groups)).alias("_group")) \
+        .applyInArrow(pair, EXAMPLES)
+
+
+def best_cut(strengths: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """Where to cut between ascending strengths, given how many good and bad documents have each.
+
+    Counts the share of good documents below the cut and of bad ones above.
+    """
+    errors = np.append(0, np.cumsum(good)) / good.sum() + 1 - np.append(0, np.cumsum(bad)) / bad.sum()
     best = np.flatnonzero(errors <= errors.min() + 1e-12)
-    at = best[len(best) // 2] / len(strengths)
-    return Ranking(edges, weights, float(np.quantile(strengths, at, method="hazen")))
+    at = best[len(best) // 2]
+    return float(strengths[max(0, at - 1):at + 1].mean())
+
+
+def trained(docs: DataFrame, labels: DataFrame, held_out: Column) -> Ranking:
+    """A ranking learned from all labelled documents (1: good) that aren't held out.
 
+    The driver gets quantiles, weights and counts of rounded strengths only.
+    """
+    @F.arrow_udf("array<float>")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array(list(surfaces(texts)), pa.list_(pa.float32()))
+
+    known = docs.where(~held_out).select(F.col("doc_id").cast("long"), features(F.col("text").cast("string")).alias("features"))
+    rows = labelled(known, labels, "quality", held_out).withColumn("label", (F.col("label") == 1).cast("int")).checkpoint()
+    # Quantiles of either side, so that the rarer one gets bands of its own.
+    levels = np.linspace(0, 1, _BANDS)[1:-1].tolist()
+    sides = rows.select("label", F.posexplode("features").alias("at", "value")).groupBy("at", "label") \
+        .agg(F.percentile("value", levels).alias("cuts"), F.count(F.lit(1)).alias("n")).collect()
+    counts = {side.label: side.n for side in sides}
+    if len(counts) < 2:
+        # Everything is good where nothing is known to be bad.
+        return Ranking([np.empty(0)] * _FEATURES, np.zeros(_FEATURES), 10.0 if 0 in counts else -10.0)
+    edges = [np.unique(np.concatenate([side.cuts for side in sides if side.at == at])) for at in range(_FEATURES)]
+    found = pairs(rows, edges, counts[1], counts[0])
+    fit = LogisticRegression(fitIntercept=False, standardization=False, maxIter=40,
+                             regParam=1 / max(TRAINING_PAIRS, *counts.values()))
+    ranking = Ranking(edges, fit.fit(found).coefficients.toArray())
 
-def trained(sample: DataFrame) -> Ranking:
-    """A ranking learned from rows of ``text`` and ``label`` (1: good), of which the driver gets the features."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features = [text_features(t.as_py()) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.float64())), batch["label"]],
-                                             ["features", "label"])
+    @F.arrow_udf("double")
+    def strength(lists: pa.Array) -> pa.Array:
+        return pa.array(ranking.strengths(_matrix(lists)))
 
-    rows = sample.select("text", "label").mapInArrow(run, "features array<double>, label int").collect()
-    return fitted(np.array([r.features for r in rows]).reshape(-1, _FEATURES), np.array([r.label == 1 for r in rows], bool))
+    levels = rows.groupBy(F.round(strength("features"), 2).alias("strength")) \
+        .agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad")).orderBy("strength").collect()
+    ranking.cut = best_cut(*np.array(levels, float).T)
+    return ranking
 
 
 def score_column(ranking: Ranking, text: Column) -> Column:
     """Score of each whole text."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        features = np.array([text_features(t.as_py()) for t in texts]).reshape(-1, _FEATURES)
-        return pa.array(ranking.scores(features))
+        return pa.array(ranking.scores(surfaces(texts)))
 
     return score(text.cast("string"))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, held_out: Column, training_rows: int = TRAINING_ROWS) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     """Quality score of every document, from its text alone.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good, 0: bad); those
@@ -144,16 +192,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out: Column, trainin
     ignored; an empty table gives no rows. If labels are all alike or
     missing, every document gets that label (good, if there are none).
     """
-    ranking = trained(labelled_sample(docs, labels, "quality", held_out, training_rows))
+    ranking = trained(docs, labels, held_out)
     scored = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"),
                          score_column(ranking, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def good_documents(docs: DataFrame, labels: DataFrame, held_out: Column,
-                   training_rows: int = TRAINING_ROWS) -> DataFrame:
+def good_documents(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     """The rows of ``docs`` that count as good, with all their columns."""
-    ranking = trained(labelled_sample(docs, labels, "quality", held_out, training_rows))
+    ranking = trained(docs, labels, held_out)
     return docs.where(score_column(ranking, F.col("text")) >= THRESHOLD)
 
 

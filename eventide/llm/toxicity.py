@@ -13,13 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import corpus_table, in_fold, labelled_sample
+from eventide.llm.common import EXAMPLES, corpus_table, examples, in_fold, labelled
 
-# Most labelled documents that the model is fitted on.
-TRAINING_ROWS = 20_000
 # Lengths of n-grams in bytes, numbers that they are hashed to, and n-grams in the model.
 LENGTHS, BUCKET_BITS, FEATURES = (4, 5, 6, 7), 20, 8192
 THRESHOLD = 0.5
@@ -45,11 +44,13 @@ def document_counts(texts: list[str | None]) -> np.ndarray:
     """Number of texts that hold each n-gram."""
     counts, seen = np.zeros(1 << BUCKET_BITS, np.int64), np.zeros(1 << BUCKET_BITS, bool)
     for text in texts:
+        found = []
         for buckets in ngram_buckets(text):
-            seen[buckets] = True
-        found = np.flatnonzero(seen)
-        counts[found] += 1
-        seen[found] = False
+            found.append(np.unique(buckets[~seen[buckets]]))
+            seen[found[-1]] = True
+            counts[found[-1]] += 1
+        for buckets in found:
+            seen[buckets] = False
     return counts
 
 
@@ -77,35 +78,11 @@ def log_count_ratios(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other
     return np.log((toxic + 1) / (n_toxic + 2)) - np.log((other + 1) / (n_other + 2))
 
 
-def regression(rows: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression on features scaled by their ratios.
-
-    ``rows`` has the places of each document's features.
-    """
-    if toxic.all() or not toxic.any():
-        return np.zeros(len(ratios)), 10.0 if len(toxic) and toxic.all() else -10.0
-    at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    where = np.concatenate(rows).astype(np.int64)
-    scale = ratios[where]
-    weights, intercept = np.zeros(len(ratios)), float(np.log((toxic.sum() + 1) / ((~toxic).sum() + 1)))
-    slope_mean, slope_square = np.zeros(len(ratios) + 1), np.zeros(len(ratios) + 1)
-    for step in range(1, steps + 1):
-        odds = intercept + np.bincount(at, weights[where] * scale, len(rows))
-        off = 1 / (1 + np.exp(-np.clip(odds, -500, 500))) - toxic
-        slope = np.append(np.bincount(where, off[at] * scale, len(ratios)) + 0.1 * weights, off.sum())
-        slope_mean = 0.9 * slope_mean + 0.1 * slope
-        slope_square = 0.99 * slope_square + 0.01 * slope**2
-        move = 0.03 * slope_mean / (1 - 0.9**step) / (np.sqrt(slope_square / (1 - 0.99**step)) + 1e-9)
-        weights -= move[:-1]
-        intercept -= float(move[-1])
-    return weights * ratios, intercept
-
-
 def trained(sample: DataFrame, features: int = FEATURES) -> Model:
     """A model learned from rows of ``text`` and ``label`` (1: toxic).
 
-    The driver gets the counts of the chosen n-grams and, for each row,
-    the places of those that it holds.
+    All rows are learned from. The driver gets the counts of the chosen
+    n-grams and their weights.
     """
     # A few large parts, as each sends on the counts of its own n-grams.
     sample = sample.select("text", "label").coalesce(sample.sparkSession.sparkContext.defaultParallelism)
@@ -126,8 +103,8 @@ def trained(sample: DataFrame, features: int = FEATURES) -> Model:
     counts = sample.mapInArrow(count, "ngram long, toxic long, other long").groupBy("ngram") \
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).checkpoint()
     documents = counts.where("ngram = -1").first()
-    if not documents or not documents.toxic + documents.other:
-        return Model(np.zeros(1 << BUCKET_BITS, np.uint16), np.zeros(1), -10.0)
+    if not documents or not documents.toxic or not documents.other:
+        return Model(np.zeros(1 << BUCKET_BITS, np.uint16), np.zeros(1), 10.0 if documents and documents.toxic else -10.0)
     n_toxic, n_other = documents.toxic, documents.other
     # Difference of the two shares in units of its chance variation.
     strength = F.abs(F.col("toxic") / max(1, n_toxic) - F.col("other") / max(1, n_other)) / F.sqrt(F.col("toxic") + F.col("other") + 1)
@@ -140,13 +117,13 @@ def trained(sample: DataFrame, features: int = FEATURES) -> Model:
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.features(t.as_py()).astype("<u2").tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch["label"]], ["places", "label"])
+            found = [model.features(t.as_py()) for t in batch["text"]]
+            places = np.concatenate(found).astype(np.int64)
+            yield examples(batch["label"].to_numpy() == 1, len(ratios), np.array(list(map(len, found))), places, ratios[places])
 
-    rows = sample.mapInArrow(hold, "places binary, label int").collect()
-    weights, intercept = regression([np.frombuffer(r.places, "<u2") for r in rows],
-                                    np.array([r.label == 1 for r in rows]), ratios)
-    return Model(places, weights, intercept)
+    fit = LogisticRegression(standardization=False, maxIter=40, regParam=0.1 / (n_toxic + n_other)) \
+        .fit(sample.mapInArrow(hold, EXAMPLES))
+    return Model(places, fit.coefficients.toArray() * ratios, fit.intercept)
 
 
 def score_column(model: Model, text: Column) -> Column:
@@ -158,7 +135,7 @@ def score_column(model: Model, text: Column) -> Column:
     return score(text.cast("string"))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column, training_rows: int = TRAINING_ROWS) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     """Toxicity score of every document, from its text alone.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0); those where
@@ -171,7 +148,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column, traini
     ignored; an empty table gives no rows. If labels are all alike or
     missing, every document gets that label (not toxic, if there are none).
     """
-    model = trained(labelled_sample(docs, labels, "toxic", held_out, training_rows))
+    texts = docs.where(~held_out).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    model = trained(labelled(texts, labels, "toxic", held_out))
     scored = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"),
                          score_column(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

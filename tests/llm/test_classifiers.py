@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +65,14 @@ def test_filter_keeps_all_columns_of_good_documents(spark):
     kept = quality.good_documents(docs, labels, F.expr(HELD_OUT))
     want = {r.doc_id for r in quality.quality_scores(docs, labels, F.expr(HELD_OUT)).where("predicted = 1").collect()}
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == want
+
+
+def test_every_labelled_document_is_in_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_GROUP", 50)
+    monkeypatch.setattr(quality, "TRAINING_PAIRS", 0)
+    # The first feature has a band for each document.
+    rest = quality._FEATURES - 1
+    rows = spark.createDataFrame([(i, [float(i)] + [0.0] * rest, int(i % 10 == 0)) for i in range(300)],
+                                 "doc_id long, features array<float>, label int")
+    found = quality.pairs(rows, [np.arange(1.0, 300.0)] + [np.empty(0)] * rest, 30, 270).collect()
+    assert {i for pair in found for i in pair.features.indices} == set(range(300))
