@@ -59,7 +59,9 @@ def window_stretches(panes: DataFrame, keys: Sequence[str], first: Column, last:
     but changes their count only twice, so this sorts two rows for each pane,
     however many windows overlap.
     """
-    placed = panes.repartition("_block", *keys)
+    # A pane is small but becomes many rows, so small partitions aren't merged, as they are without a number.
+    tasks = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = panes.repartition(tasks, "_block", *keys)
     return _levels(placed.select("_block", *keys, _up_and_down(first, last, F.col("_n"))), ["_block", *keys], "_n")
 
 

@@ -29,12 +29,17 @@ def test_keys_that_cannot_lead_are_not_ranked(spark):
     assert rows_of(kept.select("_block", "url")) == {(0, "busy"): 1, (0, "second"): 1, (0, "tied"): 1, (1, "quiet"): 1}
 
 
-@pytest.mark.parametrize("table,query", [
-    ("ad_clicks", ads.ad_click_counts),
-    ("ad_clicks", ads.ad_click_counts_by_province),
-    ("ad_clicks", ads.capped_click_counts),
-    ("user_behavior", traffic.item_window_counts),
-])
+COUNTS = [("ad_clicks", ads.ad_click_counts), ("ad_clicks", ads.ad_click_counts_by_province),
+          ("ad_clicks", ads.capped_click_counts), ("user_behavior", traffic.item_window_counts)]
+
+
+@pytest.mark.parametrize("table,query", COUNTS)
+def test_small_partitions_of_panes_are_not_merged(spark, tmp_path, table, query):
+    spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert "REPARTITION_BY_NUM" in query(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("table,query", COUNTS)
 def test_nothing_is_summed_for_each_window(spark, tmp_path, table, query):
     spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
     plan = query(spark, str(tmp_path))._jdf.queryExecution().analyzed().toString()
