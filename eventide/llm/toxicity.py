@@ -43,10 +43,15 @@ def ngram_buckets(text: str | None) -> Iterator[np.ndarray]:
 def document_counts(texts: list[str | None]) -> np.ndarray:
     """Number of texts that hold each n-gram."""
     counts, seen = np.zeros(1 << BUCKET_BITS, np.int64), np.zeros(1 << BUCKET_BITS, bool)
+    last = np.zeros(1 << BUCKET_BITS, np.int32)
     for text in texts:
         found = []
         for buckets in ngram_buckets(text):
-            found.append(np.unique(buckets[~seen[buckets]]))
+            fresh = buckets[~seen[buckets]]
+            # Of equal n-grams, only the last one finds its own place here.
+            places = np.arange(len(fresh), dtype=np.int32)
+            last[fresh] = places
+            found.append(fresh[last[fresh] == places])
             seen[found[-1]] = True
             counts[found[-1]] += 1
         for buckets in found:
