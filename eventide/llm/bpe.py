@@ -29,7 +29,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 _PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Encoded pieces that a worker remembers before it starts afresh, and the longest such piece.
-_REMEMBERED, _REMEMBERED_CHARS = 400_000, 64
+_REMEMBERED, _REMEMBERED_CHARS = 100_000, 64
 # Rows that a worker holds results for at a time.
 _BLOCK_ROWS = 512
 
