@@ -50,15 +50,19 @@ def hashed_sample(rows: DataFrame, key: str, most: int, count: int) -> DataFrame
     return rows if count <= most else rows.where(F.pmod(F.xxhash64(key), F.lit(count)) < most)
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str, held_out: Column) -> DataFrame:
-    """The rows of ``docs`` for training, each with its ``label``.
+def known_labels(labels: DataFrame, label: str, held_out: Column) -> DataFrame:
+    """``doc_id`` and ``label`` of the documents for training, each once.
 
     ``held_out`` is a condition on ``doc_id`` that excludes documents. An
     id with both labels counts as 1.
     """
-    known = (labels.where(~held_out & F.col(label).isNotNull())
-             .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("int").alias("label")))
-    return docs.join(known, "doc_id")
+    return (labels.where(~held_out & F.col(label).isNotNull())
+            .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("int").alias("label")))
+
+
+def labelled(docs: DataFrame, labels: DataFrame, label: str, held_out: Column) -> DataFrame:
+    """The rows of ``docs`` for training, each with its label from ``known_labels``."""
+    return docs.join(known_labels(labels, label, held_out), "doc_id")
 
 
 # Rows for a regression: ``features`` is a sparse vector.

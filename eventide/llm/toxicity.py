@@ -17,13 +17,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import EXAMPLES, corpus_table, examples, in_fold, labelled
+from eventide.llm.common import EXAMPLES, corpus_table, examples, in_fold, known_labels
+from eventide.session import new_folder
 
 # Lengths of n-grams in bytes, numbers that they are hashed to, and n-grams in the model.
 LENGTHS, BUCKET_BITS, FEATURES = (4, 5, 6, 7), 20, 8192
 THRESHOLD = 0.5
 # Bytes of a text that are read at once.
 _BLOCK = 1 << 20
+# Bits of the map that tells labels by ids, and bits in one row of it.
+_MAP_BITS, _PAGE_BITS = 1 << 25, 1 << 15
 
 
 def ngram_buckets(text: str | None) -> Iterator[np.ndarray]:
@@ -83,6 +86,34 @@ def log_count_ratios(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other
     return np.log((toxic + 1) / (n_toxic + 2)) - np.log((other + 1) / (n_other + 2))
 
 
+def labelled_texts(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``text`` and ``label`` of all ``docs`` whose ``doc_id`` has a ``label`` (0 or 1) in ``known``.
+
+    Ids are shuffled to their labels, but texts hardly are: a map of fixed
+    size tells which labels the documents have that share a hash of their
+    id. Only where that is more than one, or some have none, texts meet the
+    labels in a join.
+    """
+    docs = docs.where("doc_id IS NOT NULL")
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(_MAP_BITS))
+    page, place = F.floor(bit / _PAGE_BITS), bit % _PAGE_BITS
+    kinds = docs.select("doc_id").join(known, "doc_id", "left") \
+        .select(F.coalesce("label", F.lit(2)).alias("kind"), page.alias("page"), place.alias("place"))
+    names = ["other", "toxic", "unlabelled"]
+    pages = kinds.groupBy("page").agg(*[F.expr(f"bitmap_construct_agg(place) FILTER (WHERE kind = {kind})").alias(name)
+                                        for kind, name in enumerate(names)])
+
+    def held(name: str) -> Column:
+        byte = F.conv(F.hex(F.substring(name, F.floor(F.col("place") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        return F.getbit(byte, (F.col("place") % 8).cast("int")) == 1
+
+    told = docs.withColumns({"page": page, "place": place}).join(F.broadcast(pages), "page") \
+        .select("doc_id", "text", *[held(name).alias(name) for name in names])
+    several = told.where("(toxic AND other) OR (toxic AND unlabelled) OR (other AND unlabelled)")
+    return told.where("toxic != other AND NOT unlabelled").select("text", F.col("toxic").cast("int").alias("label")) \
+        .unionByName(several.join(known, "doc_id").select("text", "label"))
+
+
 def trained(sample: DataFrame, features: int = FEATURES) -> Model:
     """A model learned from rows of ``text`` and ``label`` (1: toxic).
 
@@ -90,7 +121,7 @@ def trained(sample: DataFrame, features: int = FEATURES) -> Model:
     n-grams and their weights.
     """
     # A few large parts, as each sends on the counts of its own n-grams.
-    sample = sample.select("text", "label").coalesce(sample.sparkSession.sparkContext.defaultParallelism)
+    parts = sample.coalesce(sample.sparkSession.sparkContext.defaultParallelism)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, rows = np.zeros((2, 1 << BUCKET_BITS), np.int64), np.zeros(2, np.int64)
@@ -105,7 +136,7 @@ def trained(sample: DataFrame, features: int = FEATURES) -> Model:
         yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(counts[1, found], rows[1])),
                                           pa.array(np.append(counts[0, found], rows[0]))], ["ngram", "toxic", "other"])
 
-    counts = sample.mapInArrow(count, "ngram long, toxic long, other long").groupBy("ngram") \
+    counts = parts.mapInArrow(count, "ngram long, toxic long, other long").groupBy("ngram") \
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).checkpoint()
     documents = counts.where("ngram = -1").first()
     if not documents or not documents.toxic or not documents.other:
@@ -122,15 +153,27 @@ def trained(sample: DataFrame, features: int = FEATURES) -> Model:
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.features(t.as_py()) for t in batch["text"]]
+            found = [np.frombuffer(p.as_py(), "<u2") for p in batch["places"]]
             places = np.concatenate(found).astype(np.int64)
             yield examples(batch["label"].to_numpy() == 1, len(ratios), np.array(list(map(len, found))), places, ratios[places])
 
+    # The regression reads its rows several times.
+    folder = new_folder(sample.sparkSession, "ngrams")
+    sample.select(places_column(model, F.col("text")).alias("places"), "label").write.parquet(folder)
     fit = LogisticRegression(standardization=False, maxIter=40, regParam=0.1 / (n_toxic + n_other)) \
-        .fit(sample.mapInArrow(hold, EXAMPLES))
+        .fit(sample.sparkSession.read.parquet(folder).mapInArrow(hold, EXAMPLES))
     return Model(places, fit.coefficients.toArray() * ratios, fit.intercept)
 
 
+def places_column(model: Model, text: Column) -> Column:
+    """Places of the model's n-grams that each whole text holds, as packed 16-bit numbers."""
+    @F.arrow_udf("binary")
+    def places(texts: pa.Array) -> pa.Array:
+        return pa.array([model.features(t.as_py()).astype("<u2").tobytes() for t in texts], pa.binary())
+
+    return places(text)
+
+
 def score_column(model: Model, text: Column) -> Column:
     """Score of each whole text."""
     @F.arrow_udf("double")
@@ -154,7 +197,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out: Column) -> Dat
     missing, every document gets that label (not toxic, if there are none).
     """
     texts = docs.where(~held_out).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    model = trained(labelled(texts, labels, "toxic", held_out))
+    model = trained(labelled_texts(texts, known_labels(labels, "toxic", held_out)))
     scored = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"),
                          score_column(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

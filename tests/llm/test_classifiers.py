@@ -76,3 +76,17 @@ def test_every_labelled_document_is_in_a_pair(spark, monkeypatch):
                                  "doc_id long, features array<float>, label int")
     found = quality.pairs(rows, [np.arange(1.0, 300.0)] + [np.empty(0)] * rest, 30, 270).collect()
     assert {i for pair in found for i in pair.features.indices} == set(range(300))
+
+
+@pytest.mark.parametrize("bits", [toxicity._PAGE_BITS, toxicity._MAP_BITS])
+def test_texts_get_their_labels_without_a_shuffle(spark, monkeypatch, bits):
+    """In a small map, many ids share a place with others."""
+    monkeypatch.setattr(toxicity, "_MAP_BITS", bits)
+    docs = spark.range(20000).selectExpr("IF(id = 7, NULL, id) AS doc_id", "concat('text ', id) AS text")
+    known = spark.range(0, 30000, 2).selectExpr("id AS doc_id", "CAST(id % 3 = 0 AS INT) AS label")
+    found = toxicity.labelled_texts(docs.union(docs.where("doc_id = 4")), known)
+    want = [(f"text {i}", int(i % 3 == 0)) for i in [*range(0, 20000, 2), 4]]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    # Most texts only meet the map, which is broadcast.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan[plan.index("Union"):].split("Join")[1]
