@@ -3,7 +3,7 @@ to provider-receipt reconciliation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import event_time
@@ -12,6 +12,14 @@ from eventide.operators.patterns import first_later
 from eventide.sources.tables import read_table
 
 
+def payment_status(create: str, pay: str, timeout_s: int) -> Column:
+    """Status of an order from its earliest create and earliest pay, in epoch seconds."""
+    return (F.when(F.col(create).isNull(), F.lit("missing_create"))
+            .when(F.col(pay).isNull(), F.lit("unpaid"))
+            .when(F.col(pay) - F.col(create) <= F.lit(timeout_s), F.lit("paid"))
+            .otherwise(F.lit("paid_late")))
+
+
 def order_timeout(spark: SparkSession, data_dir: str, timeout_s: int = 900) -> DataFrame:
     """Status per order from its earliest create and earliest pay.
 
@@ -25,11 +33,7 @@ def order_timeout(spark: SparkSession, data_dir: str, timeout_s: int = 900) -> D
     per = ev.groupBy("order_id").agg(
         F.min(F.when(F.col("event_type") == "create", F.col("ts"))).alias("c"),
         F.min(F.when(F.col("event_type") == "pay", F.col("ts"))).alias("p"))
-    status = (F.when(F.col("c").isNull(), F.lit("missing_create"))
-              .when(F.col("p").isNull(), F.lit("unpaid"))
-              .when(F.col("p") - F.col("c") <= F.lit(timeout_s), F.lit("paid"))
-              .otherwise(F.lit("paid_late")))
-    return per.select("order_id", status.alias("status"), event_time("c").alias("create_ts"),
+    return per.select("order_id", payment_status("c", "p", timeout_s).alias("status"), event_time("c").alias("create_ts"),
                       event_time("p").alias("pay_ts"))
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,10 +38,15 @@ def _numbered(spark: SparkSession, folder: str, prefix: str = "", complete: bool
 
 
 class UpsertTable:
-    """Rows by key below ``path``; compacted before every batch whose id is a multiple of ``compact_every``."""
+    """Rows by key below ``path``; compacted before every batch whose id is a multiple of ``compact_every``.
 
-    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, compact_every: int = 20):
+    Keys whose latest row doesn't satisfy ``keep`` are left out, also when the table is compacted.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType, compact_every: int = 20,
+                 keep: Column | None = None):
         self.path, self.keys, self.schema, self.compact_every = path.rstrip("/"), list(keys), schema, compact_every
+        self.keep = keep
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if batch_id and batch_id % self.compact_every == 0:
@@ -77,5 +82,6 @@ class UpsertTable:
         others = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = versions.groupBy(*self.keys).agg(
             F.max_by(F.struct(*others), F.col(BATCH)).alias("_row"))
-        return latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in others]) \
+        rows = latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in others]) \
             .select(*self.schema.fieldNames())
+        return rows if self.keep is None else rows.where(self.keep)

@@ -65,6 +65,11 @@ def without_marker(stream: DataFrame) -> DataFrame:
     return stream.filter(~F.col(EOS)).drop(EOS) if EOS in stream.columns else stream
 
 
+def seconds_or_end(stream: DataFrame) -> Column:
+    """The event time in ``ts``, in epoch seconds; the far future for the end marker of a replay."""
+    return F.when(F.col(EOS), F.lit(END_OF_INPUT_SECONDS)).otherwise(F.col("ts")) if EOS in stream.columns else F.col("ts")
+
+
 def with_event_time(stream: DataFrame, delay: str, event_ts: Column | None = None,
                     name: str = "event_ts") -> DataFrame:
     """Add the event time (epoch seconds in ``ts`` by default) with its watermark.

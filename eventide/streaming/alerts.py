@@ -14,11 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter, StatefulProcessor
 
 from eventide.functions.time import event_time, local_day
 from eventide.operators.scan import ts_bucket
+from eventide.plans.orders import payment_status
 from eventide.sinks.upsert import UpsertTable
-from eventide.sources.replay import rows_where, with_event_time
+from eventide.sources.replay import rows_where, seconds_or_end, with_event_time
 from eventide.sources.tables import read_table
 from eventide.streaming.folds import carried_job, in_event_order, numbered, results
-from eventide.streaming.processors import FailedLoginPairs, FailureRuns, LastRows, OrderStatus, RisingTimer
+from eventide.streaming.processors import FailedLoginPairs, FailureRuns, LastRows, RisingTimer
 from eventide.streaming.runner import StreamWorkspace, run_replayed
 
 ORDER_STATUS = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("status", T.StringType()),
@@ -205,18 +206,40 @@ def sensor_over_rows_stream(spark: SparkSession, data_dir: str, rows: int = 2,
 
 def order_timeout_job(orders: DataFrame, target: UpsertTable, timeout_s: int = 900, delay: str = "2 hours",
                       horizon_s: int = 86400) -> DataStreamWriter:
-    """Keep each order's latest status current in ``target`` (schema ``ORDER_STATUS``)."""
+    """Keep each order's latest status current in ``target`` (schema ``ORDER_STATUS``).
+
+    An order gets its status when its create and its payment are both known,
+    or when the watermark, ``delay`` before the latest event, reaches the
+    order's deadline, ``timeout_s`` after its first event. Later events
+    supersede that. Each order's earliest times are carried from one
+    micro-batch to the next, and forgotten ``horizon_s`` after the deadline.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("order_id").agg(
-            F.max_by(F.struct("status", "create_ts", "pay_ts"), "version").alias("r"))
-        target.write_batch(latest.select("order_id", "r.*"), batch_id)
-
-    events = with_event_time(rows_where(orders, F.col("event_type").isin("create", "pay")), delay)
-    statuses = events.select("order_id", "event_type", "ts", "event_ts").groupBy("order_id") \
-        .transformWithStateInPandas(
-            OrderStatus(timeout_s, horizon_s),
-            "order_id LONG, status STRING, create_ts LONG, pay_ts LONG, version LONG", "append", "EventTime")
-    return statuses.writeStream.outputMode("append").foreachBatch(write)
+        spark = batch.sparkSession
+        progress = UpsertTable(f"{target.path}/_watermark", [], T.StructType.fromDDL("passed LONG"))
+        before = progress.current(spark, batch_id).agg(F.coalesce(F.max("passed"), F.lit(-2**60))).first()[0]
+        behind = F.timestamp_seconds(F.max(seconds_or_end(batch))) - F.expr(f"INTERVAL {delay}")
+        passed = batch.agg(F.greatest(F.unix_seconds(behind), F.lit(before))).first()[0]
+        progress.write_batch(spark.range(1).select(F.lit(passed).alias("passed")), batch_id)
+
+        deadline = F.least("create_ts", "pay_ts") + timeout_s
+        schema = T.StructType.fromDDL("order_id LONG, create_ts LONG, pay_ts LONG, decided BOOLEAN")
+        carried = UpsertTable(f"{target.path}/_carried", ["order_id"], schema,
+                              keep=~F.col("decided") | (deadline + horizon_s > before))
+        known = carried.current(spark, batch_id).select(
+            "*", F.col("create_ts").alias("_create"), F.col("pay_ts").alias("_pay"), F.col("decided").alias("_decided"))
+        events = batch.select("order_id", *[F.when(F.col("event_type") == kind, F.col("ts")).alias(f"{kind}_ts")
+                                            for kind in ("create", "pay")]).where("create_ts IS NOT NULL OR pay_ts IS NOT NULL")
+        merged = events.unionByName(known.drop("decided"), allowMissingColumns=True).groupBy("order_id").agg(
+            *[F.min(c).alias(c) for c in ("create_ts", "pay_ts", "_create", "_pay")], F.bool_or("_decided").alias("_decided"))
+        decided = (F.col("create_ts") + F.col("pay_ts")).isNotNull() | (deadline <= passed)
+        changed = merged.withColumn("decided", decided).where(
+            "NOT (create_ts <=> _create AND pay_ts <=> _pay AND decided <=> _decided)").persist()
+        carried.write_batch(changed, batch_id)
+        target.write_batch(changed.where("decided").withColumn("status", payment_status("create_ts", "pay_ts", timeout_s)), batch_id)
+        changed.unpersist()
+
+    return orders.writeStream.foreachBatch(write)
 
 
 def order_timeout_stream(spark: SparkSession, data_dir: str, timeout_s: int = 900,

@@ -235,68 +235,3 @@ class RisingTimer(OrderedRelease):
 
     def next_wakeup(self, state):
         return state[3] + self.interval_s if state[2] else None
-
-
-class OrderStatus(StatefulProcessor):
-    """Earliest create and pay per order; ``paid`` / ``paid_late`` once both
-    are known, ``unpaid`` / ``missing_create`` when the watermark passes
-    the deadline (first event + timeout) with one missing. A later event
-    supersedes a provisional status; state is cleared ``horizon_s`` after
-    the deadline. Each emission carries a per-order version number."""
-
-    output_columns = ["order_id", "status", "create_ts", "pay_ts", "version"]
-
-    def __init__(self, timeout_s: int = 900, horizon_s: int = 86400):
-        self.timeout_s, self.horizon_s = timeout_s, horizon_s
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState(
-            "order", "c LONG, p LONG, first LONG, status STRING, version LONG")
-
-    def _status(self, c, p, final: bool):
-        if c is not None and p is not None:
-            return "paid" if p - c <= self.timeout_s else "paid_late"
-        if final:
-            return "unpaid" if c is not None else "missing_create"
-        return None
-
-    def handleInputRows(self, key, rows, timerValues):
-        cur = self.state.get() or (None, None, None, None, 0)
-        c, p, first, status, version = cur
-        for pdf in rows:
-            for kind, ts in zip(pdf["event_type"], pdf["ts"]):
-                ts = int(ts)
-                if kind == "create":
-                    c = ts if c is None else min(c, ts)
-                elif kind == "pay":
-                    p = ts if p is None else min(p, ts)
-                first = ts if first is None else min(first, ts)
-        wm_s = timerValues.getCurrentWatermarkInMs() // 1000
-        deadline = first + self.timeout_s
-        new = self._status(c, p, final=deadline <= wm_s)
-        out = []
-        if new is not None and (new, c, p) != (status, cur[0], cur[1]):
-            version += 1
-            out.append((key[0], new, c, p, version))
-            status = new
-        for t in self.handle.listTimers():
-            self.handle.deleteTimer(t)
-        self.handle.registerTimer((deadline if status is None else deadline + self.horizon_s) * 1000)
-        self.state.update((c, p, first, status, version))
-        return iter([pd.DataFrame(out, columns=self.output_columns)] if out else [])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        c, p, first, status, version = self.state.get()
-        deadline = first + self.timeout_s
-        if status is None:
-            status = self._status(c, p, final=True)
-            version += 1
-            self.state.update((c, p, first, status, version))
-            self.handle.registerTimer((deadline + self.horizon_s) * 1000)
-            yield pd.DataFrame([(key[0], status, c, p, version)], columns=self.output_columns)
-        else:
-            self.state.clear()
-
-    def close(self) -> None:
-        pass

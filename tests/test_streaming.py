@@ -6,6 +6,7 @@ from comparing import rows_of
 from pyspark.sql import functions as F
 
 from eventide.plans import ads, logins, orders, sensors, traffic, weblog, words
+from eventide.sinks.upsert import UpsertTable
 from eventide.sources.tables import SCHEMAS, read_table
 from eventide.streaming import alerts, folds, keyed, windows
 from eventide.streaming import sensors as sensor_streams
@@ -92,6 +93,23 @@ def test_payments_match_across_the_end_of_a_block(spark, tmp_path):
     assert rows_of(found) == {(1, "matched", 50, "a"): 1, (2, "timeout", 59, None): 1, (3, "matched", 60, "c"): 1}
 
 
+def test_order_statuses_follow_a_growing_folder(spark, tmp_path):
+    """A payment supersedes a provisional status, also if the watermark passed it. Rows are made up."""
+    source, schema = f"{tmp_path}/in", "order_id LONG, event_type STRING, ts LONG"
+    target = UpsertTable(f"{tmp_path}/status", ["order_id"], alerts.ORDER_STATUS)
+    found = []
+    for rows in ([(1, "create", 100), (2, "create", 110), (2, "pay", 120)], [(3, "pay", 1100)], [(1, "pay", 150), (1, "pay", 160)],
+                 [(4, "create", 1120)], [(5, "other", 9000)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        live = spark.readStream.schema(schema).parquet(source)
+        run_available(alerts.order_timeout_job(live, target, delay="1 minute"), f"{tmp_path}/state")
+        found.append({(r.order_id, r.status, r.create_ts, r.pay_ts) for r in target.current(spark).collect()})
+    paid = (2, "paid", 110, 120)
+    assert found[:2] == [{paid}, {paid, (1, "unpaid", 100, None)}]
+    assert found[2] == found[3] == {paid, (1, "paid", 100, 150)}
+    assert found[4] == found[3] | {(3, "missing_create", None, 1100), (4, "unpaid", 1120, None)}
+
+
 def test_job_follows_a_growing_folder(spark, tmp_path):
     """A live stream has no end marker: windows appear as later rows close them. Rows are made up."""
     use_rocksdb_state(spark)
